@@ -72,6 +72,11 @@ class LandedTables:
     def silver_transactions(self) -> DataFrame:
         return silver.silver_transactions(self.bronze_transactions, self.bronze_codes)
 
+    @cached_property
+    def silver_transactions_numbered(self) -> DataFrame:
+        """Silver transactions that also keep the bronze ``_source_row_number``."""
+        return silver.silver_transactions(self.bronze_transactions, self.bronze_codes, keep_row_number=True)
+
     @cached_property
     def silver_accounts(self) -> DataFrame:
         return silver.silver_accounts(self.bronze_accounts)

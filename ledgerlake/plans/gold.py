@@ -78,10 +78,12 @@ def week_start(date_col) -> "F.Column":
     return F.trunc(date_col, "week")
 
 
-def weekly_activity(silver: DataFrame) -> DataFrame:
+def weekly_activity(silver: DataFrame, with_net_flow: bool = False) -> DataFrame:
     """Per account and Monday-to-Sunday week of resolvable rows: the weekly measures.
 
-    NULL dates form one row per account with NULL week dates.  Grouping is
+    NULL dates form one row per account with NULL week dates.  With
+    ``with_net_flow`` the net of all types (NULL/NaN skipped, 0 if none) is
+    added as ``net_flow``.  Grouping is
     partially aggregated on the map side, so a hot account costs one row per
     map task and week, not a hot partition.
     """
@@ -99,8 +101,10 @@ def weekly_activity(silver: DataFrame) -> DataFrame:
             F.sum(F.when(typ == "PAYMENT", money).otherwise(zero)).alias("__payments"),
             F.sum(F.when(typ == "FEE", money).otherwise(zero)).alias("__fees"),
             F.sum(F.when(typ == "INTEREST", money).otherwise(zero)).alias("__interest"),
+            F.sum(money).alias("__net"),
         )
     )
+    extra = [F.coalesce(F.col("__net"), zero).cast("double").alias("net_flow")] if with_net_flow else []
     return weekly.select(
         "account_id",
         "week_start_date",
@@ -113,6 +117,7 @@ def weekly_activity(silver: DataFrame) -> DataFrame:
         F.col("__payments").cast("double").alias("total_payments"),
         F.col("__fees").cast("double").alias("total_fees"),
         F.col("__interest").cast("double").alias("total_interest"),
+        *extra,
     )
 
 

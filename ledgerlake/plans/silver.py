@@ -71,13 +71,16 @@ def code_lookup(bronze_codes: DataFrame) -> DataFrame:
     return bounded_broadcast(codes, CODE_LIST_BROADCAST_ROWS)
 
 
-def silver_transactions(bronze_transactions: DataFrame, bronze_codes: DataFrame) -> DataFrame:
+def silver_transactions(
+    bronze_transactions: DataFrame, bronze_codes: DataFrame, keep_row_number: bool = False
+) -> DataFrame:
     """Typed and signed transactions, one row per bronze row and matching code row.
 
     The lookup is an exact left join on the code text, so a code listed
     twice doubles its transactions and an unknown code keeps one row with
     NULL code fields.  Credits are positive and debits negative; any other
-    indicator leaves the signed amount NULL.  Nothing is dropped.
+    indicator leaves the signed amount NULL.  Nothing is dropped.  With
+    ``keep_row_number`` the bronze ``_source_row_number`` is kept as well.
     """
     codes = code_lookup(bronze_codes)
     joined = bronze_transactions.join(codes, bronze_transactions["transaction_code"] == codes["__code"], "left")
@@ -96,4 +99,5 @@ def silver_transactions(bronze_transactions: DataFrame, bronze_codes: DataFrame)
         F.col("__code").isNotNull().alias("_is_resolvable"),
         *schemas.LINEAGE,
         schemas.PARTITION,
+        *([schemas.ROW_NUMBER] if keep_row_number else []),
     )
