@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import delivery_date_of
+from ledgerlake.functions import delivery_date_of, normalize_name
 from ledgerlake.landed import LandedTables
-from ledgerlake.plans import accounts, activity, delivery, gold, quality
+from ledgerlake.operators import sketches
+from ledgerlake.plans import accounts, activity, delivery, gold, links, models, quality
 
 
 def silver_transaction_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,3 +241,67 @@ def late_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def header_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed headers against expected columns."""
     return delivery.header_drift_check(LandedTables(spark, tables_dir).landing_files)
+
+
+# --- approximate, sampled and learned --------------------------------------
+
+def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active accounts per transaction date (1% relative error)."""
+    s = LandedTables(spark, tables_dir).silver_transactions
+    return (
+        s.where(F.col("_is_resolvable") & F.col("transaction_date").isNotNull())
+        .groupBy("transaction_date")
+        .agg(sketches.approx_distinct(F.col("account_id"), 0.01).alias("active_accounts"))
+    )
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of parsed amounts per transaction type."""
+    s = LandedTables(spark, tables_dir).silver_transactions
+    finite = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.abs("amount") != float("inf"))
+    q = sketches.approx_quantiles(F.col("amount"), [0.5, 0.9, 0.99], rank_error=0.001)
+    return (
+        s.where(F.col("_is_resolvable") & finite)
+        .groupBy("transaction_type")
+        .agg(F.count(F.lit(1)).alias("rows"), q.alias("__q"))
+        .select("transaction_type", "rows", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99"))
+    )
+
+
+def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants holding at least one percent of purchase records, counted in one pass."""
+    s = LandedTables(spark, tables_dir).silver_transactions
+    purchases = s.where(F.col("_is_resolvable") & (F.col("transaction_type") == "PURCHASE")).select(
+        normalize_name(F.col("merchant_name")).alias("merchant")
+    )
+    purchases = purchases.where(F.col("merchant").isNotNull() & (F.col("merchant") != ""))
+    hits = sketches.heavy_hitters(purchases, "merchant", min_share=0.01)
+    return hits.select(F.col("item").alias("merchant"), F.col("estimate").alias("estimated_rows"))
+
+
+AUDIT_SAMPLE_RATE = 0.01
+AUDIT_SAMPLE_SEED = 20240101
+
+
+def stratified_sample_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of the records of every delivery file."""
+    records = LandedTables(spark, tables_dir).txn_records
+    sample = sketches.bernoulli_sample(records, ["delivery_file", "record_no"], AUDIT_SAMPLE_RATE, AUDIT_SAMPLE_SEED)
+    return sample.dropDuplicates(["delivery_file", "record_no"])
+
+
+def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts linked through a shared holder name or a shared transaction id."""
+    t = LandedTables(spark, tables_dir)
+    return links.linked_account_groups(t.account_records, t.txn_records)
+
+
+def delinquency_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Modelled risk that each account's next version is delinquent or suspended."""
+    t = LandedTables(spark, tables_dir)
+    return models.delinquency_risk_scores(t.silver_transactions, t.silver_accounts)
+
+
+def spending_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account-days with unusual purchase spend."""
+    return models.spending_anomaly_flags(LandedTables(spark, tables_dir).silver_transactions)
