@@ -295,3 +295,30 @@ def quarantine_bad_transactions(bronze: DataFrame, codes: DataFrame) -> DataFram
         )
         .dropDuplicates(["_source_file", schemas.ROW_NUMBER])
     )
+
+
+def bronze_row_count_check(bronze_files: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per delivered file: records the sender delivered against rows found in bronze.
+
+    ``bronze_files`` has a ``_source_file`` column (the union of the bronze
+    tables); ``expected`` has ``file_name`` and ``source_records`` (0 for a
+    header-only file).  A file never loaded has ``bronze_rows`` 0.
+    """
+    got = bronze_files.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("bronze_rows"))
+    zero = F.lit(0).cast("bigint")
+    return expected.join(got, "file_name", "left").select(
+        "file_name",
+        F.col("source_records").cast("bigint").alias("source_records"),
+        F.coalesce("bronze_rows", zero).alias("bronze_rows"),
+        (F.col("source_records") == F.coalesce("bronze_rows", zero)).alias("ok"),
+    )
+
+
+def enforce_row_counts(report: DataFrame, on_violation: str = "raise") -> int:
+    """Raise naming both counts of the first mismatching files, unless reporting."""
+    bad = report.where(~F.col("ok"))
+    shown = bad.limit(5).collect()
+    if shown and on_violation == "raise":
+        detail = "; ".join(f"{r['file_name']}: source={r['source_records']} bronze={r['bronze_rows']}" for r in shown)
+        raise CheckFailed(f"bronze row count mismatch: {detail}")
+    return len(shown)

@@ -99,3 +99,23 @@ RUN_LOG_COLUMNS = [
     "records_written",
     "error_message",
 ]
+
+
+def _strings(names):
+    from pyspark.sql.types import StringType, StructField
+
+    return [StructField(n, StringType(), True) for n in names]
+
+
+def bronze_schema(fields: list[str], partitioned: bool = True, optional_leading: list[str] | None = None):
+    """The bronze table schema for an entity's payload fields."""
+    from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
+
+    cols = [StructField(ROW_NUMBER, LongType(), True)]
+    cols += _strings((optional_leading or []) + fields)
+    cols += _strings(["_source_file"])
+    cols += [StructField("_ingested_at", TimestampType(), True)]
+    cols += _strings(["_pipeline_run_id"])
+    if partitioned:
+        cols += [StructField(PARTITION, DateType(), True)]
+    return StructType(cols)
