@@ -84,7 +84,7 @@ class Lake:
 
     @property
     def watermark(self) -> str:
-        return self._p("control", "watermark")
+        return self._p("control", "watermark.json")
 
     @property
     def processed_dates(self) -> str:
@@ -98,10 +98,17 @@ class Lake:
         return f"{self.landing.rstrip('/')}/{name}"
 
 
-def read_partitioned(spark: SparkSession, table: str) -> DataFrame | None:
-    """A date-partitioned table with its ``date`` column, columns merged by name; None if absent."""
+def read_partitioned(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """A date-partitioned table with its ``date`` column; None if absent.
+
+    With a ``schema`` (the table's full column set, ``date`` last) no file
+    footers are read to find the columns, and columns a partition lacks read
+    as NULL.  Without one, the partitions' schemas are merged by name.
+    """
     if not storage.exists(spark, table) or not storage.list_names(spark, table, f"{schemas.PARTITION}=*"):
         return None
+    if schema is not None:
+        return spark.read.schema(schema).parquet(table)
     return spark.read.option("mergeSchema", True).parquet(table)
 
 
@@ -174,10 +181,44 @@ def log_entry(
     )
 
 
+_PENDING: list[list[tuple]] = []
+
+
+class deferred_log:
+    """Collect run log rows of a multi-step run and append them in one write on exit.
+
+    Rows are written even when the run fails, so the failing step's row is
+    kept.  Nested uses join the outermost collection.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.spark, self.lake = spark, lake
+
+    def __enter__(self):
+        _PENDING.append([])
+        return self
+
+    def __exit__(self, *exc):
+        entries = _PENDING.pop()
+        if _PENDING:
+            _PENDING[-1].extend(entries)
+        elif entries:
+            _append_log(self.spark, self.lake, entries)
+        return False
+
+
+def _append_log(spark: SparkSession, lake: Lake, entries: list[tuple]) -> None:
+    storage.append(spark.createDataFrame(entries, RUN_LOG_SCHEMA).coalesce(1), lake.run_log)
+
+
 def log_steps(spark: SparkSession, lake: Lake, entries: list[tuple]) -> None:
-    """Append several audit rows in one write."""
-    if entries:
-        storage.append(spark.createDataFrame(entries, RUN_LOG_SCHEMA).coalesce(1), lake.run_log)
+    """Append audit rows (buffered while a :class:`deferred_log` is open)."""
+    if not entries:
+        return
+    if _PENDING:
+        _PENDING[-1].extend(entries)
+    else:
+        _append_log(spark, lake, entries)
 
 
 def run_log(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -11,6 +11,8 @@ row to the run log.  Only file names, dates and counts reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterable
@@ -19,7 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.jobs.lake import Lake, log_entry, log_step, log_steps, read_partitioned, read_table, utc_now
+from ledgerlake.jobs.lake import (
+    Lake,
+    deferred_log,
+    log_entry,
+    log_step,
+    log_steps,
+    read_partitioned,
+    read_table,
+    utc_now,
+)
 from ledgerlake.plans import gold, quality, silver
 from ledgerlake.session import checkpoint_root
 from ledgerlake.sinks import storage
@@ -43,6 +54,17 @@ ENTITIES = {
 }
 
 
+def _batched_log(fn):
+    """Write all run log rows of one job call with a single append."""
+
+    @functools.wraps(fn)
+    def run(spark, lake, *args, **kwargs):
+        with deferred_log(spark, lake):
+            return fn(spark, lake, *args, **kwargs)
+
+    return run
+
+
 def _date_of(name: str) -> dt.date | None:
     m = FILE_DATE.search(name)
     if not m:
@@ -116,11 +138,13 @@ def load_bronze_dates(
     rows = rows.withColumn(schemas.PARTITION, F.to_date(F.regexp_extract("_source_file", r"(\d{4}-\d{2}-\d{2})", 1)))
     staging = f"{table.rstrip('/')}/.load-{uuid.uuid4().hex[:12]}"
     try:
-        rows.write.partitionBy(schemas.PARTITION).parquet(staging)
-        staged = spark.read.parquet(staging) if storage.list_names(spark, staging, f"{schemas.PARTITION}=*") else None
+        ingested = storage._write_counted(rows, staging, partition_by=[schemas.PARTITION])
         counts = {}
-        if staged is not None:
+        if storage.list_names(spark, staging, f"{schemas.PARTITION}=*"):
+            staged = spark.read.schema(rows.schema).parquet(staging)
             counts = {r[0]: r[1] for r in staged.groupBy(schemas.PARTITION).count().collect()}
+        if sum(counts.values()) != ingested:
+            raise AssertionError(f"row count mismatch: parquet={sum(counts.values())} expected={ingested}")
         empty_schema = rows.drop(schemas.PARTITION).schema
         for d in dates:
             leaf = storage.partition_path(table, schemas.PARTITION, d.isoformat())
@@ -130,17 +154,6 @@ def load_bronze_dates(
             else:
                 storage.write_once(_empty(spark, empty_schema), leaf)
             counts.setdefault(d, 0)
-        # Read back what was published (one pruned scan) and compare with what was staged.
-        published = read_partitioned(spark, table)
-        found = {}
-        if published is not None:
-            found = {
-                r[0]: r[1]
-                for r in published.where(F.col(schemas.PARTITION).isin(dates)).groupBy(schemas.PARTITION).count().collect()
-            }
-        for d in dates:
-            if found.get(d, 0) != counts[d]:
-                raise AssertionError(f"row count mismatch for {d}: parquet={found.get(d, 0)} expected={counts[d]}")
         return counts
     finally:
         storage.delete(spark, staging)
@@ -171,16 +184,18 @@ def load_bronze_codes(spark: SparkSession, lake: Lake, run_id: str, ingested_at:
     return _logged(spark, lake, run_id, "bronze_transaction_codes", "bronze", None, run)
 
 
+BRONZE_TXN_SCHEMA = schemas.bronze_schema(schemas.TRANSACTION_FIELDS)
+BRONZE_ACCOUNT_SCHEMA = schemas.bronze_schema(schemas.ACCOUNT_FIELDS, optional_leading=schemas.OPTIONAL_ACCOUNT_FIELDS)
+
+
 def bronze_transactions(spark: SparkSession, lake: Lake) -> DataFrame:
-    found = read_partitioned(spark, lake.bronze_transactions)
-    return found if found is not None else _empty(spark, schemas.bronze_schema(schemas.TRANSACTION_FIELDS))
+    found = read_partitioned(spark, lake.bronze_transactions, BRONZE_TXN_SCHEMA)
+    return found if found is not None else _empty(spark, BRONZE_TXN_SCHEMA)
 
 
 def bronze_accounts(spark: SparkSession, lake: Lake) -> DataFrame:
-    found = read_partitioned(spark, lake.bronze_accounts)
-    return found if found is not None else _empty(
-        spark, schemas.bronze_schema(schemas.ACCOUNT_FIELDS, optional_leading=schemas.OPTIONAL_ACCOUNT_FIELDS)
-    )
+    found = read_partitioned(spark, lake.bronze_accounts, BRONZE_ACCOUNT_SCHEMA)
+    return found if found is not None else _empty(spark, BRONZE_ACCOUNT_SCHEMA)
 
 
 def bronze_codes(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -190,6 +205,7 @@ def bronze_codes(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # --- silver ----------------------------------------------------------------
 
+@_batched_log
 def run_silver_static(spark: SparkSession, lake: Lake, run_id: str, on_violation: str = "raise") -> dict:
     """Rebuild silver codes and accounts from bronze, then check the code indicators.
 
@@ -256,10 +272,19 @@ def update_silver_accounts(spark: SparkSession, lake: Lake, run_id: str) -> int:
     return written
 
 
+_SILVER_SCHEMA = []
+
+
 def _silver_schema(spark: SparkSession):
-    empty_bronze = _empty(spark, schemas.bronze_schema(schemas.TRANSACTION_FIELDS))
-    empty_codes = _empty(spark, schemas.bronze_schema(schemas.CODE_FIELDS, partitioned=False))
-    return silver.silver_transactions(empty_bronze, empty_codes).drop(schemas.PARTITION).schema
+    """The silver transaction schema without ``date`` (derived once from the plan)."""
+    if not _SILVER_SCHEMA:
+        empty_bronze = _empty(spark, schemas.bronze_schema(schemas.TRANSACTION_FIELDS))
+        empty_codes = _empty(spark, schemas.bronze_schema(schemas.CODE_FIELDS, partitioned=False))
+        _SILVER_SCHEMA.append(silver.silver_transactions(empty_bronze, empty_codes).drop(schemas.PARTITION).schema.json())
+    from pyspark.sql.types import StructType
+    import json
+
+    return StructType.fromJson(json.loads(_SILVER_SCHEMA[0]))
 
 
 def run_silver_dates(
@@ -324,10 +349,9 @@ def run_silver_day(spark: SparkSession, lake: Lake, target_date: dt.date, run_id
 
 
 def silver_transactions(spark: SparkSession, lake: Lake) -> DataFrame:
-    found = read_partitioned(spark, lake.silver_transactions)
-    if found is None:
-        return _empty(spark, _silver_schema(spark)).withColumn(schemas.PARTITION, F.lit(None).cast("date"))
-    return found
+    schema = _silver_schema(spark).add(schemas.PARTITION, "date")
+    found = read_partitioned(spark, lake.silver_transactions, schema)
+    return found if found is not None else _empty(spark, schema)
 
 
 # --- gold ------------------------------------------------------------------
@@ -388,6 +412,7 @@ def _log_loads(spark, lake, run_id, entity, counts, started) -> None:
     log_steps(spark, lake, [log_entry(run_id, model, "bronze", d, started, done, "SUCCESS", n) for d, n in sorted(counts.items())])
 
 
+@_batched_log
 def full_lake_build(
     spark: SparkSession,
     lake: Lake,
@@ -413,6 +438,7 @@ def _bronze_dates(spark: SparkSession, table: str) -> set[dt.date]:
     return {d for d in (_date_of(n) for n in storage.list_names(spark, table, f"{schemas.PARTITION}=*")) if d}
 
 
+@_batched_log
 def historical_backfill(
     spark: SparkSession,
     lake: Lake,
@@ -484,11 +510,8 @@ def _control(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def read_watermark(spark: SparkSession, lake: Lake, initial: dt.date | None = None) -> dt.date | None:
     """The stored watermark, or ``initial`` (by default the day before the first delivery)."""
-    found = read_table(spark, lake.watermark)
-    if found is not None:
-        row = found.first()
-        if row is not None:
-            return row["watermark"]
+    if storage.exists(spark, lake.watermark):
+        return dt.date.fromisoformat(json.loads(storage.read_first_line(spark, lake.watermark))["watermark"])
     if initial is not None:
         return initial
     dates = landed_files(spark, lake, "transactions")
@@ -496,9 +519,14 @@ def read_watermark(spark: SparkSession, lake: Lake, initial: dt.date | None = No
 
 
 def _store_watermark(spark: SparkSession, lake: Lake, day: dt.date) -> None:
-    storage.publish(spark.createDataFrame([(day, utc_now())], "watermark date, set_at timestamp").coalesce(1), lake.watermark)
+    """Replace the watermark record (a one-line JSON file) with a write and a rename."""
+    record = json.dumps({"watermark": day.isoformat(), "set_at": utc_now().isoformat()})
+    staged = f"{lake.watermark}.{uuid.uuid4().hex[:12]}.tmp"
+    storage.write_text(spark, staged, record + "\n")
+    storage._swap_in(spark, staged, lake.watermark)
 
 
+@_batched_log
 def run_incremental(
     spark: SparkSession, lake: Lake, run_id: str, computed_at: dt.datetime | None = None, ingested_at: dt.datetime | None = None
 ) -> dt.date | None:
@@ -522,16 +550,18 @@ def run_incremental(
         leaf = storage.partition_path(_bronze_table(lake, entity), schemas.PARTITION, day.isoformat())
         if files and not storage.exists(spark, leaf):
             load_bronze_day(spark, lake, entity, day, run_id, ingested_at)
-    results = run_silver_dates(spark, lake, [day], run_id, on_violation="report")
+    run_silver_dates(spark, lake, [day], run_id, on_violation="report")
+    bronze_leaf = storage.partition_path(lake.bronze_transactions, schemas.PARTITION, day.isoformat())
+    bronze_rows = spark.read.schema(BRONZE_TXN_SCHEMA).parquet(bronze_leaf).count()
     update_silver_accounts(spark, lake, run_id)
     run_gold(spark, lake, run_id, computed_at)
-    control = _control(spark, lake)
-    previous = control.where(F.col("delivery_date") == F.lit(day)).first()
-    order = previous["run_order"] if previous else (control.agg(F.max("run_order")).first()[0] or 0) + 1
-    replayed = previous is not None
-    row = spark.createDataFrame([(day, results[day]["rows"], order, replayed, run_id)], CONTROL_SCHEMA)
-    updated = control.where(F.col("delivery_date") != F.lit(day)).unionByName(row)
-    storage.publish(updated.coalesce(1), lake.processed_dates)
+    # The control table has one row per delivery date, so it is small enough to rewrite whole.
+    control = [r.asDict() for r in _control(spark, lake).collect()]
+    previous = next((r for r in control if r["delivery_date"] == day), None)
+    order = previous["run_order"] if previous else max((r["run_order"] for r in control), default=0) + 1
+    kept = [tuple(r[c] for c in ("delivery_date", "transaction_rows", "run_order", "replayed", "run_id")) for r in control if r["delivery_date"] != day]
+    row = (day, bronze_rows, order, previous is not None, run_id)
+    storage.publish(spark.createDataFrame(kept + [row], CONTROL_SCHEMA).coalesce(1), lake.processed_dates)
     _store_watermark(spark, lake, day)
     return day
 
@@ -553,6 +583,7 @@ def processed_dates(spark: SparkSession, lake: Lake) -> DataFrame:
 LOADED_SCHEMA = "file_name string, run_date date, delivery_date date, late boolean"
 
 
+@_batched_log
 def scheduled_run(
     spark: SparkSession,
     lake: Lake,

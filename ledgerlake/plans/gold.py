@@ -25,6 +25,30 @@ def _stamp(run_id: str, computed_at: dt.datetime) -> list:
     ]
 
 
+def daily_fine(silver: DataFrame) -> DataFrame:
+    """Silver reduced to one row per (date, resolvable, type): counts, exact sums, channel counts.
+
+    This is the mergeable state of the daily summary: two of these add up
+    key by key, which is what the streaming summary keeps between batches.
+    """
+    return silver.groupBy("transaction_date", "_is_resolvable", "transaction_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(exact_money("_signed_amount")).alias("signed"),
+        F.count_if(F.col("channel") == "ONLINE").alias("online"),
+        F.count_if(F.col("channel") == "IN_STORE").alias("instore"),
+    )
+
+
+def merge_fine(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Add two :func:`daily_fine` tables key by key."""
+    return a.unionByName(b).groupBy("transaction_date", "_is_resolvable", "transaction_type").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.sum("signed").cast("decimal(38,4)").alias("signed"),
+        F.sum("online").cast("bigint").alias("online"),
+        F.sum("instore").cast("bigint").alias("instore"),
+    )
+
+
 def daily_summary(silver: DataFrame, run_id: str, computed_at: dt.datetime) -> DataFrame:
     """One row per transaction date that has a resolvable row.
 
@@ -37,20 +61,19 @@ def daily_summary(silver: DataFrame, run_id: str, computed_at: dt.datetime) -> D
     silver to a handful of rows per day, then a second tiny aggregate rolls
     them up by date; the period bounds are a window over that result.
     """
+    return daily_from_fine(daily_fine(silver), run_id, computed_at)
+
+
+def daily_from_fine(fine: DataFrame, run_id: str, computed_at: dt.datetime) -> DataFrame:
+    """The daily summary rolled up from its (date, resolvable, type) state."""
     resolvable = F.col("_is_resolvable")
-    fine = silver.groupBy("transaction_date", "_is_resolvable", "transaction_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(exact_money("_signed_amount")).alias("signed"),
-        F.count_if(F.col("channel") == "ONLINE").alias("online"),
-        F.count_if(F.col("channel") == "IN_STORE").alias("instore"),
-    )
     zero = F.lit(0).cast("bigint")
     daily = (
         fine.groupBy("transaction_date")
         .agg(
             F.sum(F.when(resolvable, F.col("n"))).alias("total_transactions"),
             F.sum(F.when(resolvable, F.col("signed"))).cast("decimal(38,4)").alias("total_signed_amount"),
-            count_map(F.when(resolvable, F.col("transaction_type")), F.col("n")).alias("by_type"),
+            count_map(F.when(resolvable, F.col("transaction_type")), F.col("n").cast("bigint")).alias("by_type"),
             F.sum(F.when(resolvable, F.col("online"))).alias("online_transactions"),
             F.sum(F.when(resolvable, F.col("instore"))).alias("instore_transactions"),
             F.coalesce(F.sum(F.when(~resolvable, F.col("n"))), zero).alias("unresolvable"),
@@ -66,7 +89,7 @@ def daily_summary(silver: DataFrame, run_id: str, computed_at: dt.datetime) -> D
         F.when(dated, F.col("by_type")).alias("transactions_by_type"),
         F.col("online_transactions").cast("bigint").alias("online_transactions"),
         F.col("instore_transactions").cast("bigint").alias("instore_transactions"),
-        F.when(dated, F.col("unresolvable")).otherwise(zero).alias("unresolvable_count"),
+        F.when(dated, F.col("unresolvable")).otherwise(zero).cast("bigint").alias("unresolvable_count"),
         *_stamp(run_id, computed_at),
         F.min("transaction_date").over(everything).alias("_source_period_start"),
         F.max("transaction_date").over(everything).alias("_source_period_end"),

@@ -91,6 +91,11 @@ def _sibling(path: str, tag: str) -> str:
     return f"{head}/.{leaf}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
+def hidden_name(path: str) -> bool:
+    """Whether the last part of a path is hidden from table scans ('.' or '_' prefix)."""
+    return path.rstrip("/").rpartition("/")[2][:1] in (".", "_")
+
+
 def _write_counted(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write."""
     obs = Observation()
