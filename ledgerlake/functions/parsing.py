@@ -46,11 +46,7 @@ def parse_amount(c) -> Column:
 def parse_date(c) -> Column:
     """Text to date: ``YYYY-MM-DD`` or ``YYYY/MM/DD`` naming a real day, else NULL."""
     c = _col(c)
-    year = F.regexp_extract(c, DATE_PATTERN, 1)
-    month = F.regexp_extract(c, DATE_PATTERN, 3)
-    day = F.regexp_extract(c, DATE_PATTERN, 4)
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(year != "", F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(F.translate(c, "/", "-"), "yyyy-MM-dd"))
 
 
 def parse_rounded_int(c) -> Column:
