@@ -17,7 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
@@ -140,7 +140,11 @@ def load_bronze_dates(
     try:
         ingested = storage._write_counted(rows, staging, partition_by=[schemas.PARTITION])
         counts = {}
-        if storage.list_names(spark, staging, f"{schemas.PARTITION}=*"):
+        if len(dates) == 1:
+            # One date: every staged row belongs to it, so the write's own count is the date's count.
+            found = storage.list_names(spark, staging, f"{schemas.PARTITION}=*")
+            counts = {dates[0]: ingested} if found else {}
+        elif storage.list_names(spark, staging, f"{schemas.PARTITION}=*"):
             staged = spark.read.schema(rows.schema).parquet(staging)
             counts = {r[0]: r[1] for r in staged.groupBy(schemas.PARTITION).count().collect()}
         if sum(counts.values()) != ingested:
@@ -307,9 +311,14 @@ def run_silver_dates(
     schema = _silver_schema(spark)
     results: dict[dt.date, dict] = {}
     try:
-        rows.write.partitionBy(schemas.PARTITION).parquet(staging)
+        obs = Observation()
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_signed_amount").isNull()).alias("bad"))
+        observed.write.partitionBy(schemas.PARTITION).parquet(staging)
         stats = {}
-        if storage.list_names(spark, staging, f"{schemas.PARTITION}=*"):
+        if len(dates) == 1:
+            # One date: the counts observed during the write are that date's counts.
+            stats = {dates[0]: (int(obs.get["rows"]), int(obs.get["bad"]))}
+        elif storage.list_names(spark, staging, f"{schemas.PARTITION}=*"):
             stats = {
                 r[0]: (r[1], r[2])
                 for r in spark.read.parquet(staging)
