@@ -70,6 +70,14 @@ class Lake:
     def silver_codes(self) -> str:
         return self._p("silver", "transaction_codes")
 
+    @property
+    def silver_clean(self) -> str:
+        return self._p("silver", "transactions_clean")
+
+    @property
+    def quarantine(self) -> str:
+        return self._p("silver", "quarantine")
+
     @property
     def gold_daily(self) -> str:
         return self._p("gold", "daily_summary")

@@ -730,3 +730,32 @@ def merge_weekly_report(
         keep_on = [published["account_id"] == touched["account_id"], published["week_start_date"].eqNullSafe(touched["week_start_date"])]
         merged = published.join(touched, keep_on, "left_anti").unionByName(fresh)
     return storage.publish(merged, lake.gold_weekly)
+
+
+# --- quarantine ---------------------------------------------------------------------
+
+def run_quarantine(spark: SparkSession, lake: Lake, run_id: str) -> dict:
+    """Split silver into a clean table and a quarantine table with reasons, both published whole.
+
+    Reasons are derived per bronze record with a broadcast per-code summary,
+    then the clean silver rows are those of records without any reason
+    (a left-anti join on the record key).  Clean plus quarantined records
+    equal all records.
+    """
+    bronze = bronze_transactions(spark, lake)
+    codes = bronze_codes(spark, lake)
+    bad = quality.quarantine_bad_transactions(bronze, codes)
+    q_rows = storage.publish(bad, lake.quarantine)
+    keys = spark.read.parquet(lake.quarantine).select("_source_file", schemas.ROW_NUMBER)
+    numbered = silver.silver_transactions(bronze, codes, keep_row_number=True)
+    clean = numbered.join(keys, ["_source_file", schemas.ROW_NUMBER], "left_anti").drop(schemas.ROW_NUMBER)
+    c_rows = storage.publish(clean, lake.silver_clean, partition_by=[schemas.PARTITION])
+    log_steps(
+        spark,
+        lake,
+        [
+            log_entry(run_id, "quarantine_bad_transactions", "silver", None, utc_now(), utc_now(), "SUCCESS", q_rows),
+            log_entry(run_id, "silver_transactions_clean", "silver", None, utc_now(), utc_now(), "SUCCESS", c_rows),
+        ],
+    )
+    return {"quarantined_records": q_rows, "clean_rows": c_rows}
