@@ -466,10 +466,9 @@ def historical_backfill(
     """
     if not storage.exists(spark, lake.bronze_codes):
         load_bronze_codes(spark, lake, run_id, ingested_at)
-    in_range = lambda files: {d: n for d, n in files.items() if start <= d <= end}
     status = {}
     for entity in ("transactions", "accounts"):
-        files = in_range(landed_files(spark, lake, entity))
+        files = {d: n for d, n in landed_files(spark, lake, entity).items() if start <= d <= end}
         existing = _bronze_dates(spark, _bronze_table(lake, entity))
         todo = {d: n for d, n in files.items() if d not in existing}
         started = utc_now()

@@ -35,6 +35,11 @@ RISK_FEATURES = [
 ]
 
 
+def _zero_if_missing(c: "F.Column") -> "F.Column":
+    """Null or NaN feature values become 0.0 so the assembler accepts every row."""
+    return F.when(F.isnan(c) | c.isNull(), F.lit(0.0)).otherwise(c)
+
+
 def version_behaviour(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per account version: its state and the behaviour while it was in force.
 
@@ -77,15 +82,14 @@ def version_behaviour(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     span_end = F.coalesce(F.col("next_valid_from"), F.date_add("valid_from", 7))
     weeks = F.greatest(F.datediff(span_end, "valid_from") / 7.0, F.lit(1.0))
     limit = F.col("credit_limit")
-    usable = lambda c: F.when(F.isnan(c) | c.isNull(), F.lit(0.0)).otherwise(c)
     return joined.select(
         "account_id",
         "valid_from",
         "status",
         (F.col("status") == "DELINQUENT").cast("double").alias("is_delinquent"),
         (F.col("status") == "SUSPENDED").cast("double").alias("is_suspended"),
-        usable(F.when(limit > 0, F.col("current_balance") / limit)).alias("utilization"),
-        usable(F.log1p(F.greatest(limit, F.lit(0.0)))).alias("log_limit"),
+        _zero_if_missing(F.when(limit > 0, F.col("current_balance") / limit)).alias("utilization"),
+        _zero_if_missing(F.log1p(F.greatest(limit, F.lit(0.0)))).alias("log_limit"),
         weeks.alias("weeks"),
         (F.col("purchases") / weeks).alias("purchases_per_week"),
         (F.col("purchase_spend") / weeks).alias("purchase_spend_per_week"),
