@@ -82,6 +82,11 @@ class Lake:
     def gold_daily(self) -> str:
         return self._p("gold", "daily_summary")
 
+    @property
+    def gold_daily_state(self) -> str:
+        """Per delivery date: that date's silver rows reduced to the daily summary's mergeable state."""
+        return self._p("gold", "daily_state")
+
     @property
     def gold_weekly(self) -> str:
         return self._p("gold", "weekly_account_summary")

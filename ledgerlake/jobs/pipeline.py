@@ -308,6 +308,7 @@ def run_silver_dates(
     source = bronze_transactions(spark, lake).where(F.col(schemas.PARTITION).isin(dates))
     rows = silver.silver_transactions(source, codes)
     staging = f"{lake.silver_transactions.rstrip('/')}/.build-{uuid.uuid4().hex[:12]}"
+    state_staging = f"{lake.gold_daily_state.rstrip('/')}/.build-{uuid.uuid4().hex[:12]}"
     schema = _silver_schema(spark)
     results: dict[dt.date, dict] = {}
     try:
@@ -326,13 +327,27 @@ def run_silver_dates(
                 .agg(F.count(F.lit(1)), F.count_if(F.col("_signed_amount").isNull()))
                 .collect()
             }
+        if stats:
+            staged = spark.read.schema(_silver_schema(spark).add(schemas.PARTITION, "date")).parquet(staging)
+            gold.daily_fine(staged, by=[schemas.PARTITION]).write.partitionBy(schemas.PARTITION).parquet(state_staging)
         for d in dates:
             leaf = storage.partition_path(lake.silver_transactions, schemas.PARTITION, d.isoformat())
             src = storage.partition_path(staging, schemas.PARTITION, d.isoformat())
+            # The date's daily state is moved aside before its silver changes and put back after,
+            # so a stop in between leaves it missing (recomputed by gold), never stale.
+            state_leaf = storage.partition_path(lake.gold_daily_state, schemas.PARTITION, d.isoformat())
+            state_old = storage.set_aside(spark, state_leaf)
             if storage.exists(spark, src):
                 storage._swap_in(spark, src, leaf)
             else:
                 storage.publish(_empty(spark, schema), leaf)
+            state_src = storage.partition_path(state_staging, schemas.PARTITION, d.isoformat())
+            if storage.exists(spark, state_src):
+                storage.rename(spark, state_src, state_leaf)
+            else:
+                storage.make_dir(spark, state_leaf)
+            if state_old is not None:
+                storage.delete(spark, state_old)
             n, bad = stats.get(d, (0, 0))
             results[d] = {"rows": n, "violations": bad}
         done = utc_now()
@@ -343,6 +358,7 @@ def run_silver_dates(
         )
     finally:
         storage.delete(spark, staging)
+        storage.delete(spark, state_staging)
     failing = {d: r["violations"] for d, r in results.items() if r["violations"]}
     if failing:
         total = sum(failing.values())
@@ -368,9 +384,46 @@ def silver_transactions(spark: SparkSession, lake: Lake) -> DataFrame:
 GOLD_MODELS = ["gold_daily_summary", "gold_weekly_account_summary"]
 
 
+def daily_state(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The daily summary's mergeable state over every silver delivery date.
+
+    Silver rebuilds keep one small state partition per delivery date.  Any
+    delivery date whose state is missing (a new lake, or a rebuild stopped
+    half way) is computed here from just those silver partitions, in one
+    job.  The gold daily report then reads this state, not all of silver.
+    """
+    silver_dates = sorted({d for d in (_date_of(n) for n in storage.list_names(spark, lake.silver_transactions, f"{schemas.PARTITION}=*")) if d})
+    have = {d for d in (_date_of(n) for n in storage.list_names(spark, lake.gold_daily_state, f"{schemas.PARTITION}=*")) if d}
+    missing = [d for d in silver_dates if d not in have]
+    if missing:
+        staging = f"{lake.gold_daily_state.rstrip('/')}/.fill-{uuid.uuid4().hex[:12]}"
+        try:
+            rows = silver_transactions(spark, lake).where(F.col(schemas.PARTITION).isin(missing))
+            gold.daily_fine(rows, by=[schemas.PARTITION]).write.partitionBy(schemas.PARTITION).parquet(staging)
+            for d in missing:
+                leaf = storage.partition_path(lake.gold_daily_state, schemas.PARTITION, d.isoformat())
+                src = storage.partition_path(staging, schemas.PARTITION, d.isoformat())
+                if storage.exists(spark, leaf):
+                    continue
+                if storage.exists(spark, src):
+                    storage.rename(spark, src, leaf)
+                else:
+                    storage.make_dir(spark, leaf)
+        finally:
+            storage.delete(spark, staging)
+    schema = _daily_state_schema(spark)
+    if not silver_dates:
+        return _empty(spark, schema)
+    return spark.read.schema(schema).parquet(lake.gold_daily_state).where(F.col(schemas.PARTITION).isin(silver_dates))
+
+
+def _daily_state_schema(spark: SparkSession):
+    return gold.daily_fine(_empty(spark, _silver_schema(spark).add(schemas.PARTITION, "date")), by=[schemas.PARTITION]).schema
+
+
 def _gold_builders(spark: SparkSession, lake: Lake, run_id: str, computed_at: dt.datetime):
     def daily():
-        return gold.daily_summary(silver_transactions(spark, lake), run_id, computed_at)
+        return gold.daily_from_fine(gold.combine_fine(daily_state(spark, lake)), run_id, computed_at)
 
     def weekly():
         return gold.weekly_account_summary(

@@ -25,13 +25,17 @@ def _stamp(run_id: str, computed_at: dt.datetime) -> list:
     ]
 
 
-def daily_fine(silver: DataFrame) -> DataFrame:
+FINE_KEYS = ["transaction_date", "_is_resolvable", "transaction_type"]
+
+
+def daily_fine(silver: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Silver reduced to one row per (date, resolvable, type): counts, exact sums, channel counts.
 
     This is the mergeable state of the daily summary: two of these add up
-    key by key, which is what the streaming summary keeps between batches.
+    key by key, which is what the streaming summary keeps between batches
+    and what the lake keeps per delivery date (``by=["date"]``).
     """
-    return silver.groupBy("transaction_date", "_is_resolvable", "transaction_type").agg(
+    return silver.groupBy(*(by or []), *FINE_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(exact_money("_signed_amount")).alias("signed"),
         F.count_if(F.col("channel") == "ONLINE").alias("online"),
@@ -39,9 +43,9 @@ def daily_fine(silver: DataFrame) -> DataFrame:
     )
 
 
-def merge_fine(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Add two :func:`daily_fine` tables key by key."""
-    return a.unionByName(b).groupBy("transaction_date", "_is_resolvable", "transaction_type").agg(
+def combine_fine(fine: DataFrame) -> DataFrame:
+    """Add up :func:`daily_fine` rows that share a (date, resolvable, type) key."""
+    return fine.groupBy(*FINE_KEYS).agg(
         F.sum("n").cast("bigint").alias("n"),
         F.sum("signed").cast("decimal(38,4)").alias("signed"),
         F.sum("online").cast("bigint").alias("online"),
@@ -49,6 +53,11 @@ def merge_fine(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def merge_fine(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Add two :func:`daily_fine` tables key by key."""
+    return combine_fine(a.unionByName(b))
+
+
 def daily_summary(silver: DataFrame, run_id: str, computed_at: dt.datetime) -> DataFrame:
     """One row per transaction date that has a resolvable row.
 

@@ -53,6 +53,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a directory (and its parents); an empty partition directory holds no rows."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """File names (not paths) in ``folder`` matching a glob, sorted."""
     fs, p = _fs(spark, folder)
@@ -122,6 +128,18 @@ def _swap_in(spark: SparkSession, staged: str, target: str) -> None:
         delete(spark, backup)
 
 
+def set_aside(spark: SparkSession, path: str) -> str | None:
+    """Move ``path`` to a hidden sibling and return that name (None if absent).
+
+    The caller deletes the sibling once the replacement is in place.
+    """
+    if not exists(spark, path):
+        return None
+    hidden = _sibling(path, "previous")
+    rename(spark, path, hidden)
+    return hidden
+
+
 def write_once(df: DataFrame, target: str, verify: bool = True) -> int:
     """Write a new table or partition directory; raise :class:`TargetExists` if it is there.
 

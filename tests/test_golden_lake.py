@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -176,3 +177,46 @@ def test_bronze_is_write_once(spark, lake):
 def test_missing_source_file_raises(spark, lake):
     with pytest.raises(FileNotFoundError):
         pipeline.load_bronze_day(spark, lake, "transactions", D(2024, 2, 1), RUN)
+
+
+def _daily_rows(df):
+    rows = [r.asDict() for r in df.collect()]
+    return sorted(rows, key=lambda r: (r["transaction_date"] is None, r["transaction_date"] or D(1, 1, 1)))
+
+
+def test_daily_report_from_kept_state_equals_a_rebuild_from_silver(spark):
+    from ledgerlake.plans import gold
+    from ledgerlake.sinks import storage
+
+    root = tempfile.mkdtemp(prefix="ledgerlake-state-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for name, text in FILES.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    lk = Lake(root=os.path.join(root, "lake"), landing=landing)
+    pipeline.full_lake_build(spark, lk, RUN, AT, AT)
+
+    def direct():
+        return gold.daily_summary(pipeline.silver_transactions(spark, lk), RUN, AT)
+
+    assert _daily_rows(spark.read.parquet(lk.gold_daily)) == _daily_rows(direct())
+    state_dates = storage.list_names(spark, lk.gold_daily_state, "date=*")
+    assert state_dates == ["date=2024-01-01", "date=2024-01-07", "date=2024-01-08"]
+
+    # A stop between a silver swap and its state leaves that state missing; gold computes it again.
+    shutil.rmtree(os.path.join(lk.gold_daily_state, "date=2024-01-08"))
+    pipeline.run_gold(spark, lk, RUN, AT)
+    assert _daily_rows(spark.read.parquet(lk.gold_daily)) == _daily_rows(direct())
+    assert "date=2024-01-08" in storage.list_names(spark, lk.gold_daily_state, "date=*")
+
+    # A late file for an already built date: its silver and state are rebuilt together.
+    with open(os.path.join(landing, "transactions_2024-01-07_late.csv"), "w", encoding="utf-8") as fh:
+        fh.write(FILES["transactions_2024-01-07.csv"].splitlines()[0] + "\nT13,A1,2024-01-01,1.00,PUR,Cafe,ONLINE\n")
+    pipeline.add_bronze_files(spark, lk, "transactions", D(2024, 1, 7), ["transactions_2024-01-07_late.csv"], RUN)
+    pipeline.run_silver_dates(spark, lk, [D(2024, 1, 7)], RUN, on_violation="report")
+    pipeline.run_gold(spark, lk, RUN, AT)
+    after = _daily_rows(spark.read.parquet(lk.gold_daily))
+    assert after == _daily_rows(direct())
+    assert next(r for r in after if r["transaction_date"] == D(2024, 1, 1))["total_transactions"] == 5
+    assert [n for n in os.listdir(lk.gold_daily_state) if n.startswith(".")] == []
