@@ -87,6 +87,11 @@ class Lake:
         """Per delivery date: that date's silver rows reduced to the daily summary's mergeable state."""
         return self._p("gold", "daily_state")
 
+    @property
+    def gold_weekly_state(self) -> str:
+        """Per delivery date: that date's resolvable silver rows reduced to weekly sums per account-week."""
+        return self._p("gold", "weekly_state")
+
     @property
     def gold_weekly(self) -> str:
         return self._p("gold", "weekly_account_summary")

@@ -308,7 +308,7 @@ def run_silver_dates(
     source = bronze_transactions(spark, lake).where(F.col(schemas.PARTITION).isin(dates))
     rows = silver.silver_transactions(source, codes)
     staging = f"{lake.silver_transactions.rstrip('/')}/.build-{uuid.uuid4().hex[:12]}"
-    state_staging = f"{lake.gold_daily_state.rstrip('/')}/.build-{uuid.uuid4().hex[:12]}"
+    state_staging = {table: f"{table.rstrip('/')}/.build-{uuid.uuid4().hex[:12]}" for table in _state_tables(lake)}
     schema = _silver_schema(spark)
     results: dict[dt.date, dict] = {}
     try:
@@ -329,25 +329,23 @@ def run_silver_dates(
             }
         if stats:
             staged = spark.read.schema(_silver_schema(spark).add(schemas.PARTITION, "date")).parquet(staging)
-            gold.daily_fine(staged, by=[schemas.PARTITION]).write.partitionBy(schemas.PARTITION).parquet(state_staging)
+            for table, build in _state_tables(lake).items():
+                build(staged).write.partitionBy(schemas.PARTITION).parquet(state_staging[table])
         for d in dates:
             leaf = storage.partition_path(lake.silver_transactions, schemas.PARTITION, d.isoformat())
             src = storage.partition_path(staging, schemas.PARTITION, d.isoformat())
-            # The date's daily state is moved aside before its silver changes and put back after,
-            # so a stop in between leaves it missing (recomputed by gold), never stale.
-            state_leaf = storage.partition_path(lake.gold_daily_state, schemas.PARTITION, d.isoformat())
-            state_old = storage.set_aside(spark, state_leaf)
+            # The date's gold states are moved aside before its silver changes and put back after,
+            # so a stop in between leaves them missing (recomputed by gold), never stale.
+            aside = [storage.set_aside(spark, storage.partition_path(t, schemas.PARTITION, d.isoformat())) for t in state_staging]
             if storage.exists(spark, src):
                 storage._swap_in(spark, src, leaf)
             else:
                 storage.publish(_empty(spark, schema), leaf)
-            state_src = storage.partition_path(state_staging, schemas.PARTITION, d.isoformat())
-            if storage.exists(spark, state_src):
-                storage.rename(spark, state_src, state_leaf)
-            else:
-                storage.make_dir(spark, state_leaf)
-            if state_old is not None:
-                storage.delete(spark, state_old)
+            for table, table_staging in state_staging.items():
+                _place_state(spark, table_staging, table, d)
+            for old in aside:
+                if old is not None:
+                    storage.delete(spark, old)
             n, bad = stats.get(d, (0, 0))
             results[d] = {"rows": n, "violations": bad}
         done = utc_now()
@@ -358,7 +356,8 @@ def run_silver_dates(
         )
     finally:
         storage.delete(spark, staging)
-        storage.delete(spark, state_staging)
+        for table_staging in state_staging.values():
+            storage.delete(spark, table_staging)
     failing = {d: r["violations"] for d, r in results.items() if r["violations"]}
     if failing:
         total = sum(failing.values())
@@ -384,41 +383,60 @@ def silver_transactions(spark: SparkSession, lake: Lake) -> DataFrame:
 GOLD_MODELS = ["gold_daily_summary", "gold_weekly_account_summary"]
 
 
-def daily_state(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The daily summary's mergeable state over every silver delivery date.
+def _state_tables(lake: Lake) -> dict:
+    """Gold's kept states: table path -> builder from silver rows carrying ``date``."""
+    return {
+        lake.gold_daily_state: lambda rows: gold.daily_fine(rows, by=[schemas.PARTITION]),
+        lake.gold_weekly_state: lambda rows: gold.weekly_partial(rows, by=[schemas.PARTITION]),
+    }
+
+
+def _place_state(spark: SparkSession, staging: str, table: str, d: dt.date) -> None:
+    """Move one date's staged state into place; a date without rows gets an empty folder."""
+    leaf = storage.partition_path(table, schemas.PARTITION, d.isoformat())
+    src = storage.partition_path(staging, schemas.PARTITION, d.isoformat())
+    if storage.exists(spark, src):
+        storage.rename(spark, src, leaf)
+    else:
+        storage.make_dir(spark, leaf)
 
-    Silver rebuilds keep one small state partition per delivery date.  Any
-    delivery date whose state is missing (a new lake, or a rebuild stopped
-    half way) is computed here from just those silver partitions, in one
-    job.  The gold daily report then reads this state, not all of silver.
+
+def gold_state(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """One of gold's kept states over every silver delivery date.
+
+    Silver rebuilds keep one small state partition per delivery date for
+    each report.  Any delivery date whose state is missing (a new lake, or a
+    rebuild stopped half way) is computed here from just those silver
+    partitions, in one job.  Gold then reads the state, not all of silver.
     """
+    build = _state_tables(lake)[table]
     silver_dates = sorted({d for d in (_date_of(n) for n in storage.list_names(spark, lake.silver_transactions, f"{schemas.PARTITION}=*")) if d})
-    have = {d for d in (_date_of(n) for n in storage.list_names(spark, lake.gold_daily_state, f"{schemas.PARTITION}=*")) if d}
+    have = {d for d in (_date_of(n) for n in storage.list_names(spark, table, f"{schemas.PARTITION}=*")) if d}
     missing = [d for d in silver_dates if d not in have]
     if missing:
-        staging = f"{lake.gold_daily_state.rstrip('/')}/.fill-{uuid.uuid4().hex[:12]}"
+        staging = f"{table.rstrip('/')}/.fill-{uuid.uuid4().hex[:12]}"
         try:
             rows = silver_transactions(spark, lake).where(F.col(schemas.PARTITION).isin(missing))
-            gold.daily_fine(rows, by=[schemas.PARTITION]).write.partitionBy(schemas.PARTITION).parquet(staging)
+            build(rows).write.partitionBy(schemas.PARTITION).parquet(staging)
             for d in missing:
-                leaf = storage.partition_path(lake.gold_daily_state, schemas.PARTITION, d.isoformat())
-                src = storage.partition_path(staging, schemas.PARTITION, d.isoformat())
-                if storage.exists(spark, leaf):
-                    continue
-                if storage.exists(spark, src):
-                    storage.rename(spark, src, leaf)
-                else:
-                    storage.make_dir(spark, leaf)
+                if not storage.exists(spark, storage.partition_path(table, schemas.PARTITION, d.isoformat())):
+                    _place_state(spark, staging, table, d)
         finally:
             storage.delete(spark, staging)
-    schema = _daily_state_schema(spark)
+    schema = build(_empty(spark, _silver_schema(spark).add(schemas.PARTITION, "date"))).schema
     if not silver_dates:
         return _empty(spark, schema)
-    return spark.read.schema(schema).parquet(lake.gold_daily_state).where(F.col(schemas.PARTITION).isin(silver_dates))
+    return spark.read.schema(schema).parquet(table).where(F.col(schemas.PARTITION).isin(silver_dates))
+
+
+def daily_state(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The daily summary's mergeable state over every silver delivery date."""
+    return gold_state(spark, lake, lake.gold_daily_state)
 
 
-def _daily_state_schema(spark: SparkSession):
-    return gold.daily_fine(_empty(spark, _silver_schema(spark).add(schemas.PARTITION, "date")), by=[schemas.PARTITION]).schema
+def weekly_state(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The weekly report's per-account-week sums over every silver delivery date."""
+    return gold_state(spark, lake, lake.gold_weekly_state)
 
 
 def _gold_builders(spark: SparkSession, lake: Lake, run_id: str, computed_at: dt.datetime):
@@ -426,9 +444,8 @@ def _gold_builders(spark: SparkSession, lake: Lake, run_id: str, computed_at: dt
         return gold.daily_from_fine(gold.combine_fine(daily_state(spark, lake)), run_id, computed_at)
 
     def weekly():
-        return gold.weekly_account_summary(
-            silver_transactions(spark, lake), silver_accounts(spark, lake), run_id, computed_at
-        )
+        activity = gold.weekly_from_partial(weekly_state(spark, lake))
+        return gold.weekly_summary_from_activity(activity, silver_accounts(spark, lake), run_id, computed_at)
 
     return {"gold_daily_summary": (daily, lake.gold_daily), "gold_weekly_account_summary": (weekly, lake.gold_weekly)}
 

@@ -184,7 +184,12 @@ def _daily_rows(df):
     return sorted(rows, key=lambda r: (r["transaction_date"] is None, r["transaction_date"] or D(1, 1, 1)))
 
 
-def test_daily_report_from_kept_state_equals_a_rebuild_from_silver(spark):
+def _weekly_rows(df):
+    rows = [r.asDict() for r in df.collect()]
+    return sorted(rows, key=lambda r: (r["account_id"], r["week_start_date"] is None, r["week_start_date"] or D(1, 1, 1)))
+
+
+def test_gold_from_kept_state_equals_a_rebuild_from_silver(spark):
     from ledgerlake.plans import gold
     from ledgerlake.sinks import storage
 
@@ -200,14 +205,23 @@ def test_daily_report_from_kept_state_equals_a_rebuild_from_silver(spark):
     def direct():
         return gold.daily_summary(pipeline.silver_transactions(spark, lk), RUN, AT)
 
+    def direct_weekly():
+        return gold.weekly_account_summary(pipeline.silver_transactions(spark, lk), pipeline.silver_accounts(spark, lk), RUN, AT)
+
+    def weekly_matches():
+        return _weekly_rows(spark.read.parquet(lk.gold_weekly)) == _weekly_rows(direct_weekly())
+
     assert _daily_rows(spark.read.parquet(lk.gold_daily)) == _daily_rows(direct())
-    state_dates = storage.list_names(spark, lk.gold_daily_state, "date=*")
-    assert state_dates == ["date=2024-01-01", "date=2024-01-07", "date=2024-01-08"]
+    assert weekly_matches()
+    for table in (lk.gold_daily_state, lk.gold_weekly_state):
+        assert storage.list_names(spark, table, "date=*") == ["date=2024-01-01", "date=2024-01-07", "date=2024-01-08"]
 
     # A stop between a silver swap and its state leaves that state missing; gold computes it again.
     shutil.rmtree(os.path.join(lk.gold_daily_state, "date=2024-01-08"))
+    shutil.rmtree(os.path.join(lk.gold_weekly_state, "date=2024-01-01"))
     pipeline.run_gold(spark, lk, RUN, AT)
     assert _daily_rows(spark.read.parquet(lk.gold_daily)) == _daily_rows(direct())
+    assert weekly_matches()
     assert "date=2024-01-08" in storage.list_names(spark, lk.gold_daily_state, "date=*")
 
     # A late file for an already built date: its silver and state are rebuilt together.
@@ -218,5 +232,7 @@ def test_daily_report_from_kept_state_equals_a_rebuild_from_silver(spark):
     pipeline.run_gold(spark, lk, RUN, AT)
     after = _daily_rows(spark.read.parquet(lk.gold_daily))
     assert after == _daily_rows(direct())
+    assert weekly_matches()
     assert next(r for r in after if r["transaction_date"] == D(2024, 1, 1))["total_transactions"] == 5
-    assert [n for n in os.listdir(lk.gold_daily_state) if n.startswith(".")] == []
+    for table in (lk.gold_daily_state, lk.gold_weekly_state):
+        assert [n for n in os.listdir(table) if n.startswith(".")] == []
