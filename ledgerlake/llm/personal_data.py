@@ -32,7 +32,7 @@ _NONE = len(KINDS)
 SAMPLE_DOCUMENTS = 2_000
 
 #: Potentials: of what a pattern found, of no pattern, of equal labels at a skip and at a neighbour.
-FOUND, NOT_FOUND, SKIP, NEIGHBOUR = 12.0, 5.0, 6.0, 0.2
+FOUND, NOT_FOUND, SKIP, NEIGHBOUR = 20.0, 7.0, 13.0, 0.2
 
 #: Probability from which a mention without a pattern is reported.
 REPORT_FROM = 0.7
@@ -43,7 +43,7 @@ _DOTTED = re.compile(r"[0-9][0-9.]*+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"[0-9](?:[ ().-]{0,3}[0-9]){6,}+")
+_NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,3}[0-9]){6,}+")
 _SPELLED = re.compile(r"([A-Za-z0-9._%+-]++) ?[(\[]at[)\]] ?([A-Za-z0-9-]++(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]++)++)")
 _NAME = re.compile(r"[A-Za-z0-9._%+-]{5,}+")
 
