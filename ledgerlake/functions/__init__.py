@@ -8,6 +8,7 @@ from ledgerlake.functions.parsing import (
     normalize_name,
     parse_amount,
     parse_date,
+    parse_number,
     parse_rounded_int,
     parse_strict_bool,
     skip_nan,

@@ -34,13 +34,13 @@ def parse_amount(c) -> Column:
     and ``''`` give NULL.  Spark's own cast would accept suffixes, so the
     text is matched against a strict pattern first.
     """
-    c = _col(c)
-    digits = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    return (
-        F.when(digits != "", digits.cast("double"))
-        .when(c.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    return F.when(_col(c).rlike(NAN_PATTERN), F.lit(float("nan"))).otherwise(parse_number(c))
+
+
+def parse_number(c) -> Column:
+    """Text to double: a plain number, else NULL (``NaN`` too)."""
+    digits = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
+    return F.when(digits != "", digits.cast("double"))
 
 
 def parse_date(c) -> Column:
@@ -100,8 +100,10 @@ def skip_nan(c) -> Column:
 
 
 def exact_money(c) -> Column:
-    """A double amount as an exact 4-place decimal (NaN and NULL give NULL).
+    """A double amount as an exact 4-place decimal.
+
+    NaN, NULL and amounts beyond 34 digits before the point give NULL.
 
     Sums of these are exact; the result is cast back to double only at the end.
     """
-    return skip_nan(c).cast("decimal(38,4)")
+    return skip_nan(c).try_cast("decimal(38,4)")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +89,6 @@ class Lake:
         """Per delivery date: that date's silver rows reduced to the daily summary's mergeable state."""
         return self._p("gold", "daily_state")
 
-    @property
-    def gold_weekly_state(self) -> str:
-        """Per delivery date: that date's resolvable silver rows reduced to weekly sums per account-week."""
-        return self._p("gold", "weekly_state")
-
     @property
     def gold_weekly(self) -> str:
         return self._p("gold", "weekly_account_summary")
@@ -130,14 +127,6 @@ def read_partitioned(spark: SparkSession, table: str, schema=None) -> DataFrame
     return spark.read.option("mergeSchema", True).parquet(table)
 
 
-def read_partition(spark: SparkSession, table: str, day: dt.date) -> DataFrame | None:
-    """One ``date=`` partition read directly (no listing of the whole table), or None."""
-    leaf = storage.partition_path(table, schemas.PARTITION, day.isoformat())
-    if not storage.exists(spark, leaf):
-        return None
-    return spark.read.parquet(leaf).withColumn(schemas.PARTITION, F.lit(day))
-
-
 def read_table(spark: SparkSession, table: str) -> DataFrame | None:
     if not storage.exists(spark, table):
         return None
@@ -199,47 +188,29 @@ def log_entry(
     )
 
 
-_PENDING: list[list[tuple]] = []
-
-
-class deferred_log:
-    """Collect run log rows of a multi-step run and append them in one write on exit.
-
-    Rows are written even when the run fails, so the failing step's row is
-    kept.  Nested uses join the outermost collection.
-    """
-
-    def __init__(self, spark: SparkSession, lake: Lake):
-        self.spark, self.lake = spark, lake
-
-    def __enter__(self):
-        _PENDING.append([])
-        return self
-
-    def __exit__(self, *exc):
-        entries = _PENDING.pop()
-        if _PENDING:
-            _PENDING[-1].extend(entries)
-        elif entries:
-            _append_log(self.spark, self.lake, entries)
-        return False
-
-
-def _append_log(spark: SparkSession, lake: Lake, entries: list[tuple]) -> None:
-    storage.append(spark.createDataFrame(entries, RUN_LOG_SCHEMA).coalesce(1), lake.run_log)
+def append_record_file(spark: SparkSession, folder: str, name: str, records: list[dict]) -> None:
+    """Store control records as one small JSON file, whole as soon as this returns; no Spark job is needed."""
+    lines = "".join(json.dumps(r, default=str) + "\n" for r in records)
+    staged = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    storage.write_text(spark, staged, lines)
+    storage.swap_in(spark, staged, f"{folder}/{name}.json")
 
 
 def log_steps(spark: SparkSession, lake: Lake, entries: list[tuple]) -> None:
-    """Append audit rows (buffered while a :class:`deferred_log` is open)."""
-    if not entries:
-        return
-    if _PENDING:
-        _PENDING[-1].extend(entries)
-    else:
-        _append_log(spark, lake, entries)
+    """Append audit rows as soon as their step has ended; earlier rows are never rewritten."""
+    if entries:
+        rows = [dict(zip(RUN_LOG_SCHEMA.names, e)) for e in entries]
+        append_record_file(spark, lake.run_log, f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}", rows)
 
 
 def run_log(spark: SparkSession, lake: Lake) -> DataFrame:
     """The run log table (empty if no step ran yet)."""
-    found = read_table(spark, lake.run_log)
-    return found if found is not None else spark.createDataFrame([], RUN_LOG_SCHEMA)
+    if not storage.exists(spark, lake.run_log):
+        return spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return spark.read.schema(RUN_LOG_SCHEMA).json(lake.run_log)
+
+
+def recover_lake(spark: SparkSession, lake: Lake) -> None:
+    """Finish table swaps that a stopped job left half done."""
+    for folder in ("silver", "silver/transactions", "silver/accounts", "gold", "control", "control/processed_dates"):
+        storage.recover(spark, f"{lake.root.rstrip('/')}/{folder}")

@@ -11,7 +11,6 @@ row to the run log.  Only file names, dates and counts reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import json
 import re
 import uuid
@@ -23,12 +22,13 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.jobs.lake import (
     Lake,
-    deferred_log,
+    append_record_file,
     log_entry,
     log_step,
     log_steps,
     read_partitioned,
     read_table,
+    recover_lake,
     utc_now,
 )
 from ledgerlake.plans import gold, quality, silver
@@ -54,17 +54,6 @@ ENTITIES = {
 }
 
 
-def _batched_log(fn):
-    """Write all run log rows of one job call with a single append."""
-
-    @functools.wraps(fn)
-    def run(spark, lake, *args, **kwargs):
-        with deferred_log(spark, lake):
-            return fn(spark, lake, *args, **kwargs)
-
-    return run
-
-
 def _date_of(name: str) -> dt.date | None:
     m = FILE_DATE.search(name)
     if not m:
@@ -138,17 +127,12 @@ def load_bronze_dates(
     rows = rows.withColumn(schemas.PARTITION, F.to_date(F.regexp_extract("_source_file", r"(\d{4}-\d{2}-\d{2})", 1)))
     staging = f"{table.rstrip('/')}/.load-{uuid.uuid4().hex[:12]}"
     try:
-        ingested = storage._write_counted(rows, staging, partition_by=[schemas.PARTITION])
+        ingested = storage.write_counted(rows, staging, partition_by=[schemas.PARTITION])
         counts = {}
-        if len(dates) == 1:
-            # One date: every staged row belongs to it, so the write's own count is the date's count.
-            found = storage.list_names(spark, staging, f"{schemas.PARTITION}=*")
-            counts = {dates[0]: ingested} if found else {}
-        elif storage.list_names(spark, staging, f"{schemas.PARTITION}=*"):
+        if storage.list_names(spark, staging, f"{schemas.PARTITION}=*"):
             staged = spark.read.schema(rows.schema).parquet(staging)
             counts = {r[0]: r[1] for r in staged.groupBy(schemas.PARTITION).count().collect()}
-        if sum(counts.values()) != ingested:
-            raise AssertionError(f"row count mismatch: parquet={sum(counts.values())} expected={ingested}")
+        storage.check_count(staging, sum(counts.values()), ingested)
         empty_schema = rows.drop(schemas.PARTITION).schema
         for d in dates:
             leaf = storage.partition_path(table, schemas.PARTITION, d.isoformat())
@@ -169,7 +153,7 @@ def load_bronze_day(
     """Land every ``<entity>_<date>*.csv`` of one delivery date; no file is an error."""
     names = landed_files(spark, lake, entity).get(target_date, [])
     if not names:
-        raise FileNotFoundError(f"Source file not found: {lake.landing_file(f'{entity}_{target_date.isoformat()}_*.csv')}")
+        raise FileNotFoundError(f"nothing was delivered under {lake.landing_file(f'{entity}_{target_date.isoformat()}_*.csv')}")
     model = ENTITIES[entity]["model"]
     return _logged(
         spark, lake, run_id, model, "bronze", target_date,
@@ -209,7 +193,6 @@ def bronze_codes(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # --- silver ----------------------------------------------------------------
 
-@_batched_log
 def run_silver_static(spark: SparkSession, lake: Lake, run_id: str, on_violation: str = "raise") -> dict:
     """Rebuild silver codes and accounts from bronze, then check the code indicators.
 
@@ -248,32 +231,33 @@ def silver_accounts(spark: SparkSession, lake: Lake) -> DataFrame:
     return found.select(*schemas.SILVER_ACCOUNT_COLUMNS)
 
 
-def update_silver_accounts(spark: SparkSession, lake: Lake, run_id: str) -> int:
-    """Add versions from account deliveries not yet in silver; never rewrite older versions.
+def update_silver_accounts(spark: SparkSession, lake: Lake, run_id: str, restate: Iterable[dt.date] = ()) -> int:
+    """Bring silver accounts up to date with bronze, one effective date at a time.
 
-    Only bronze partitions whose delivery date has no silver folder are read.
-    Their versions are written to a hidden staging folder, then each
-    effective date's folder is moved into place on its own, so a stopped run
-    leaves whole dates only and the next run completes the rest.
+    Built are the dates that silver lacks, and those in ``restate``, whose
+    bronze partition received more files; versions of other dates are never
+    rewritten.  Each date's folder is written to a hidden staging folder, then
+    moved into place on its own, so a stopped run leaves whole dates only and
+    the next run completes the rest.
     """
     have = {d for d in (_date_of(n) for n in storage.list_names(spark, lake.silver_accounts, f"{ACCOUNT_VERSION}=*")) if d}
-    new_dates = sorted(_bronze_dates(spark, lake.bronze_accounts) - have)
+    landed = _bronze_dates(spark, lake.bronze_accounts)
+    new_dates = sorted((landed - have) | (landed & set(restate)))
     if not new_dates:
         return 0
-    started = utc_now()
-    source = bronze_accounts(spark, lake).where(F.col(schemas.PARTITION).isin(new_dates))
-    versions = silver.silver_accounts(source)
-    staging = f"{lake.silver_accounts.rstrip('/')}/.add-{uuid.uuid4().hex[:12]}"
-    try:
-        written = storage._write_counted(versions, staging, partition_by=[ACCOUNT_VERSION])
-        for name in storage.list_names(spark, staging, f"{ACCOUNT_VERSION}=*"):
-            target = f"{lake.silver_accounts.rstrip('/')}/{name}"
-            if not storage.exists(spark, target):
-                storage.rename(spark, f"{staging}/{name}", target)
-    finally:
-        storage.delete(spark, staging)
-    log_step(spark, lake, run_id, "silver_accounts", "silver", None, started, utc_now(), "SUCCESS", records_written=written)
-    return written
+
+    def build() -> int:
+        source = bronze_accounts(spark, lake).where(F.col(schemas.PARTITION).isin(new_dates))
+        staging = f"{lake.silver_accounts.rstrip('/')}/.add-{uuid.uuid4().hex[:12]}"
+        try:
+            written = storage.write_counted(silver.silver_accounts(source), staging, partition_by=[ACCOUNT_VERSION])
+            for name in storage.list_names(spark, staging, f"{ACCOUNT_VERSION}=*"):
+                storage.swap_in(spark, f"{staging}/{name}", f"{lake.silver_accounts.rstrip('/')}/{name}")
+        finally:
+            storage.delete(spark, staging)
+        return written
+
+    return _logged(spark, lake, run_id, "silver_accounts", "silver", None, build)
 
 
 _SILVER_SCHEMA = []
@@ -294,16 +278,36 @@ def _silver_schema(spark: SparkSession):
 def run_silver_dates(
     spark: SparkSession, lake: Lake, dates: Iterable[dt.date], run_id: str, on_violation: str = "raise"
 ) -> dict[dt.date, dict]:
+    """Rebuild the silver partitions of ``dates`` and log each, or one failure for the whole job."""
+    started = utc_now()
+    try:
+        results = _build_silver_dates(spark, lake, dates)
+    except Exception as exc:
+        message = f"{type(exc).__name__}: {exc}"
+        log_step(spark, lake, run_id, "silver_transactions", "silver", None, started, utc_now(), "FAILED", error_message=message)
+        raise
+    done = utc_now()
+    log_steps(
+        spark,
+        lake,
+        [log_entry(run_id, "silver_transactions", "silver", d, started, done, "SUCCESS", r["rows"]) for d, r in results.items()],
+    )
+    failing = {d: r["violations"] for d, r in results.items() if r["violations"]}
+    if failing:
+        total = sum(failing.values())
+        quality.enforce("silver_transactions", total, on_violation, f"with NULL _signed_amount over {len(failing)} date(s)")
+    return results
+
+
+def _build_silver_dates(spark: SparkSession, lake: Lake, dates: Iterable[dt.date]) -> dict[dt.date, dict]:
     """Rebuild the silver partitions of ``dates`` from bronze with one job, replacing only those.
 
     Each date's partition is swapped in on its own; a date without bronze
-    rows gets an empty partition.  Afterwards NULL signed amounts are counted
-    per date; with 'raise' any violation raises after the write.
+    rows gets an empty partition.  Returns rows and NULL signed amounts per date.
     """
     dates = sorted(set(dates))
     if not dates:
         return {}
-    started = utc_now()
     codes = bronze_codes(spark, lake)
     source = bronze_transactions(spark, lake).where(F.col(schemas.PARTITION).isin(dates))
     rows = silver.silver_transactions(source, codes)
@@ -338,7 +342,7 @@ def run_silver_dates(
             # so a stop in between leaves them missing (recomputed by gold), never stale.
             aside = [storage.set_aside(spark, storage.partition_path(t, schemas.PARTITION, d.isoformat())) for t in state_staging]
             if storage.exists(spark, src):
-                storage._swap_in(spark, src, leaf)
+                storage.swap_in(spark, src, leaf)
             else:
                 storage.publish(_empty(spark, schema), leaf)
             for table, table_staging in state_staging.items():
@@ -348,20 +352,10 @@ def run_silver_dates(
                     storage.delete(spark, old)
             n, bad = stats.get(d, (0, 0))
             results[d] = {"rows": n, "violations": bad}
-        done = utc_now()
-        log_steps(
-            spark,
-            lake,
-            [log_entry(run_id, "silver_transactions", "silver", d, started, done, "SUCCESS", r["rows"]) for d, r in results.items()],
-        )
     finally:
         storage.delete(spark, staging)
         for table_staging in state_staging.values():
             storage.delete(spark, table_staging)
-    failing = {d: r["violations"] for d, r in results.items() if r["violations"]}
-    if failing:
-        total = sum(failing.values())
-        quality.enforce("silver_transactions", total, on_violation, f"with NULL _signed_amount over {len(failing)} date(s)")
     return results
 
 
@@ -387,7 +381,6 @@ def _state_tables(lake: Lake) -> dict:
     """Gold's kept states: table path -> builder from silver rows carrying ``date``."""
     return {
         lake.gold_daily_state: lambda rows: gold.daily_fine(rows, by=[schemas.PARTITION]),
-        lake.gold_weekly_state: lambda rows: gold.weekly_partial(rows, by=[schemas.PARTITION]),
     }
 
 
@@ -434,18 +427,12 @@ def daily_state(spark: SparkSession, lake: Lake) -> DataFrame:
     return gold_state(spark, lake, lake.gold_daily_state)
 
 
-def weekly_state(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The weekly report's per-account-week sums over every silver delivery date."""
-    return gold_state(spark, lake, lake.gold_weekly_state)
-
-
 def _gold_builders(spark: SparkSession, lake: Lake, run_id: str, computed_at: dt.datetime):
     def daily():
         return gold.daily_from_fine(gold.combine_fine(daily_state(spark, lake)), run_id, computed_at)
 
     def weekly():
-        activity = gold.weekly_from_partial(weekly_state(spark, lake))
-        return gold.weekly_summary_from_activity(activity, silver_accounts(spark, lake), run_id, computed_at)
+        return gold.weekly_account_summary(silver_transactions(spark, lake), silver_accounts(spark, lake), run_id, computed_at)
 
     return {"gold_daily_summary": (daily, lake.gold_daily), "gold_weekly_account_summary": (weekly, lake.gold_weekly)}
 
@@ -485,13 +472,21 @@ def run_gold(
 
 # --- whole-lake runs --------------------------------------------------------
 
-def _log_loads(spark, lake, run_id, entity, counts, started) -> None:
+def load_and_log(
+    spark: SparkSession, lake: Lake, entity: str, files: dict[dt.date, list[str]], run_id: str, ingested_at: dt.datetime | None = None
+) -> dict[dt.date, int]:
+    """Load many dates at once, with a log row for each, or one for the whole load if it fails."""
+    started, model = utc_now(), ENTITIES[entity]["model"]
+    try:
+        counts = load_bronze_dates(spark, lake, entity, files, run_id, ingested_at)
+    except Exception as exc:
+        log_step(spark, lake, run_id, model, "bronze", None, started, utc_now(), "FAILED", error_message=f"{type(exc).__name__}: {exc}")
+        raise
     done = utc_now()
-    model = ENTITIES[entity]["model"]
     log_steps(spark, lake, [log_entry(run_id, model, "bronze", d, started, done, "SUCCESS", n) for d, n in sorted(counts.items())])
+    return counts
 
 
-@_batched_log
 def full_lake_build(
     spark: SparkSession,
     lake: Lake,
@@ -500,13 +495,11 @@ def full_lake_build(
     ingested_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Take every landed file through bronze, silver and gold; return the published daily report."""
+    recover_lake(spark, lake)
     instant = computed_at or utc_now()
     load_bronze_codes(spark, lake, run_id, ingested_at)
     for entity in ("accounts", "transactions"):
-        files = landed_files(spark, lake, entity)
-        started = utc_now()
-        counts = load_bronze_dates(spark, lake, entity, files, run_id, ingested_at)
-        _log_loads(spark, lake, run_id, entity, counts, started)
+        load_and_log(spark, lake, entity, landed_files(spark, lake, entity), run_id, ingested_at)
     run_silver_static(spark, lake, run_id, on_violation="report")
     run_silver_dates(spark, lake, landed_files(spark, lake, "transactions"), run_id, on_violation="report")
     run_gold(spark, lake, run_id, instant)
@@ -517,7 +510,6 @@ def _bronze_dates(spark: SparkSession, table: str) -> set[dt.date]:
     return {d for d in (_date_of(n) for n in storage.list_names(spark, table, f"{schemas.PARTITION}=*")) if d}
 
 
-@_batched_log
 def historical_backfill(
     spark: SparkSession,
     lake: Lake,
@@ -534,6 +526,7 @@ def historical_backfill(
     scan per entity; silver partitions of the range are rebuilt in one job;
     silver accounts and gold are rebuilt once at the end.
     """
+    recover_lake(spark, lake)
     if not storage.exists(spark, lake.bronze_codes):
         load_bronze_codes(spark, lake, run_id, ingested_at)
     status = {}
@@ -541,9 +534,7 @@ def historical_backfill(
         files = {d: n for d, n in landed_files(spark, lake, entity).items() if start <= d <= end}
         existing = _bronze_dates(spark, _bronze_table(lake, entity))
         todo = {d: n for d, n in files.items() if d not in existing}
-        started = utc_now()
-        counts = load_bronze_dates(spark, lake, entity, todo, run_id, ingested_at)
-        _log_loads(spark, lake, run_id, entity, counts, started)
+        load_and_log(spark, lake, entity, todo, run_id, ingested_at)
         status[entity] = (set(files), set(todo))
     txn_files, txn_loaded = status["transactions"]
     run_silver_static(spark, lake, run_id, on_violation="report")
@@ -581,11 +572,6 @@ def _partition_counts(spark: SparkSession, table: str, start: dt.date, end: dt.d
 CONTROL_SCHEMA = "delivery_date date, transaction_rows bigint, run_order bigint, replayed boolean, run_id string"
 
 
-def _control(spark: SparkSession, lake: Lake) -> DataFrame:
-    found = read_table(spark, lake.processed_dates)
-    return found if found is not None else spark.createDataFrame([], CONTROL_SCHEMA)
-
-
 def read_watermark(spark: SparkSession, lake: Lake, initial: dt.date | None = None) -> dt.date | None:
     """The stored watermark, or ``initial`` (by default the day before the first delivery)."""
     if storage.exists(spark, lake.watermark):
@@ -601,20 +587,20 @@ def _store_watermark(spark: SparkSession, lake: Lake, day: dt.date) -> None:
     record = json.dumps({"watermark": day.isoformat(), "set_at": utc_now().isoformat()})
     staged = f"{lake.watermark}.{uuid.uuid4().hex[:12]}.tmp"
     storage.write_text(spark, staged, record + "\n")
-    storage._swap_in(spark, staged, lake.watermark)
+    storage.swap_in(spark, staged, lake.watermark)
 
 
-@_batched_log
 def run_incremental(
     spark: SparkSession, lake: Lake, run_id: str, computed_at: dt.datetime | None = None, ingested_at: dt.datetime | None = None
 ) -> dt.date | None:
     """Process the earliest delivery date after the watermark that has a transaction file.
 
-    Loads its transaction and account files into bronze unless already there
-    (a replay never reloads), rebuilds that silver partition and silver
+    Loads its transaction files, and the account files delivered up to then,
+    into bronze unless already there (a replay never reloads), rebuilds that silver partition and silver
     accounts, republishes gold and only then advances the watermark and the
     control table.  Returns the processed date, or None when nothing is new.
     """
+    recover_lake(spark, lake)
     mark = read_watermark(spark, lake)
     txn_files = landed_files(spark, lake, "transactions")
     pending = sorted(d for d in txn_files if mark is None or d > mark)
@@ -623,23 +609,30 @@ def run_incremental(
     day = pending[0]
     if not storage.exists(spark, lake.bronze_codes):
         load_bronze_codes(spark, lake, run_id, ingested_at)
-    for entity in ("transactions", "accounts"):
-        files = landed_files(spark, lake, entity).get(day)
-        leaf = storage.partition_path(_bronze_table(lake, entity), schemas.PARTITION, day.isoformat())
-        if files and not storage.exists(spark, leaf):
-            load_bronze_day(spark, lake, entity, day, run_id, ingested_at)
+    # Account files come on days of their own, too: those up to this date belong to this run, and those
+    # after the last transaction delivery to the last one.
+    account_files = landed_files(spark, lake, "accounts")
+    due = {
+        "transactions": {day: txn_files[day]},
+        "accounts": {d: n for d, n in account_files.items() if d <= day or len(pending) == 1},
+    }
+    for entity, files in due.items():
+        missing = {d: n for d, n in files.items() if d not in _bronze_dates(spark, _bronze_table(lake, entity))}
+        if missing:
+            load_and_log(spark, lake, entity, missing, run_id, ingested_at)
     run_silver_dates(spark, lake, [day], run_id, on_violation="report")
     bronze_leaf = storage.partition_path(lake.bronze_transactions, schemas.PARTITION, day.isoformat())
     bronze_rows = spark.read.schema(BRONZE_TXN_SCHEMA).parquet(bronze_leaf).count()
     update_silver_accounts(spark, lake, run_id)
     run_gold(spark, lake, run_id, computed_at)
-    # The control table has one row per delivery date, so it is small enough to rewrite whole.
-    control = [r.asDict() for r in _control(spark, lake).collect()]
-    previous = next((r for r in control if r["delivery_date"] == day), None)
-    order = previous["run_order"] if previous else max((r["run_order"] for r in control), default=0) + 1
-    kept = [tuple(r[c] for c in ("delivery_date", "transaction_rows", "run_order", "replayed", "run_id")) for r in control if r["delivery_date"] != day]
-    row = (day, bronze_rows, order, previous is not None, run_id)
-    storage.publish(spark.createDataFrame(kept + [row], CONTROL_SCHEMA).coalesce(1), lake.processed_dates)
+    record = f"{lake.processed_dates}/{day}.json"
+    replayed = storage.exists(spark, record)
+    if replayed:
+        order = json.loads(storage.read_first_line(spark, record))["run_order"]
+    else:
+        order = len(storage.list_names(spark, lake.processed_dates, "*.json")) + 1
+    row = {"delivery_date": day, "transaction_rows": bronze_rows, "run_order": order, "replayed": replayed, "run_id": run_id}
+    append_record_file(spark, lake.processed_dates, str(day), [row])
     _store_watermark(spark, lake, day)
     return day
 
@@ -653,7 +646,9 @@ def reset_watermark(spark: SparkSession, lake: Lake, reset_date: dt.date, confir
 
 def processed_dates(spark: SparkSession, lake: Lake) -> DataFrame:
     """The control table: one row per processed delivery date."""
-    return _control(spark, lake)
+    if not storage.exists(spark, lake.processed_dates):
+        return spark.createDataFrame([], CONTROL_SCHEMA)
+    return spark.read.schema(CONTROL_SCHEMA).json(lake.processed_dates)
 
 
 # --- scheduled arrival runs ---------------------------------------------------
@@ -661,7 +656,6 @@ def processed_dates(spark: SparkSession, lake: Lake) -> DataFrame:
 LOADED_SCHEMA = "file_name string, run_date date, delivery_date date, late boolean"
 
 
-@_batched_log
 def scheduled_run(
     spark: SparkSession,
     lake: Lake,
@@ -680,6 +674,7 @@ def scheduled_run(
     came in, and gold is republished if anything was loaded.  Returns the
     names loaded by this run.
     """
+    recover_lake(spark, lake)
     loaded = read_table(spark, lake.loaded_files)
     arrived = arrivals.where(F.col("arrived_at") <= F.lit(run_at)).select("file_name", "entity")
     if loaded is not None:
@@ -700,15 +695,17 @@ def scheduled_run(
         fresh = {d: n for d, n in by_date.items() if not storage.exists(
             spark, storage.partition_path(_bronze_table(lake, entity), schemas.PARTITION, d.isoformat()))}
         extra = {d: n for d, n in by_date.items() if d not in fresh}
-        started = utc_now()
-        counts = load_bronze_dates(spark, lake, entity, fresh, run_id)
+        if fresh:
+            load_and_log(spark, lake, entity, fresh, run_id)
         for d, names in extra.items():
-            counts[d] = add_bronze_files(spark, lake, entity, d, names, run_id)
-        _log_loads(spark, lake, run_id, entity, counts, started)
+            _logged(
+                spark, lake, run_id, ENTITIES[entity]["model"], "bronze", d,
+                lambda d=d, names=names, entity=entity: sum(add_bronze_files(spark, lake, entity, d, names, run_id).values()),
+            )
     if touched["transactions"]:
         run_silver_dates(spark, lake, touched["transactions"], run_id, on_violation="report")
     if touched["accounts"]:
-        update_silver_accounts(spark, lake, run_id)
+        update_silver_accounts(spark, lake, run_id, restate=touched["accounts"])
     run_gold(spark, lake, run_id, computed_at)
     rows = []
     for name, _ in new:
@@ -721,28 +718,32 @@ def scheduled_run(
 
 def add_bronze_files(
     spark: SparkSession, lake: Lake, entity: str, day: dt.date, names: list[str], run_id: str
-) -> int:
-    """Add late files to an existing bronze partition without touching its files.
+) -> dict[str, int]:
+    """Add late files to an existing bronze partition without touching its files; rows per name.
 
-    A file whose name is already in the partition is refused, so each file
-    is landed once.  New part files are staged, then moved in one by one.
+    A file that is already in the partition, from a run that stopped later on,
+    is not landed again.  Each file is written as one part, counted there, and
+    moved in with one rename, so it is in the partition in full or not at all.
     """
     spec = ENTITIES[entity]
     table = _bronze_table(lake, entity)
     leaf = storage.partition_path(table, schemas.PARTITION, day.isoformat())
-    present = {r[0] for r in spark.read.parquet(leaf).select("_source_file").distinct().collect()}
-    clash = sorted(set(names) & present)
-    if clash:
-        raise storage.TargetExists(f"already in {leaf}: {', '.join(clash)}")
-    records = read_csv_records(spark, [lake.landing_file(n) for n in names], fields=spec["fields"], optional_leading=spec["optional"])
-    staging = f"{table.rstrip('/')}/.add-{uuid.uuid4().hex[:12]}"
-    try:
-        written = storage._write_counted(with_lineage(records, run_id, utc_now()), staging)
-        for part in storage.list_names(spark, staging, "part-*"):
-            storage.rename(spark, f"{staging}/{part}", f"{leaf}/{uuid.uuid4().hex[:8]}-{part}")
-    finally:
-        storage.delete(spark, staging)
-    return written
+    there = spark.read.schema("_source_file string").parquet(leaf).where(F.col("_source_file").isin(names))
+    counts = {r[0]: r[1] for r in there.groupBy("_source_file").count().collect()}
+    for name in names:
+        if name in counts:
+            continue
+        records = read_csv_records(spark, [lake.landing_file(name)], fields=spec["fields"], optional_leading=spec["optional"])
+        staging = f"{table.rstrip('/')}/.add-{uuid.uuid4().hex[:12]}"
+        try:
+            written = storage.write_counted(with_lineage(records, run_id, utc_now()).coalesce(1), staging)
+            storage.check_count(staging, spark.read.parquet(staging).count(), written)
+            for part in storage.list_names(spark, staging, "part-*"):
+                storage.rename(spark, f"{staging}/{part}", f"{leaf}/{uuid.uuid4().hex[:8]}-{part}")
+        finally:
+            storage.delete(spark, staging)
+        counts[name] = written
+    return counts
 
 
 def loaded_files(spark: SparkSession, lake: Lake) -> DataFrame:

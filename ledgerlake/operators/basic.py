@@ -32,8 +32,3 @@ def count_map(key: Column, count: Column) -> Column:
     entries = F.collect_list(F.when(key.isNotNull(), F.struct(key.alias("k"), count.alias("v"))))
     return F.map_from_entries(F.array_sort(entries))
 
-
-def map_as_text(m: Column) -> Column:
-    """A map rendered as ``k=v,k=v`` in key order, for display and comparisons."""
-    entries = F.array_sort(F.map_entries(m))
-    return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"].cast("string"))), ",")

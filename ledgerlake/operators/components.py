@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from ledgerlake.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub") -> DataFrame:
     """``(node, component)`` for every node of ``edges``; the component is its smallest node."""
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).where(
         F.col("n").isNotNull() & F.col("h").isNotNull()
     ).distinct().checkpoint(eager=True)
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         hub_min = e.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
         via_hub = e.join(hub_min, "h").groupBy("n").agg(F.min("hl").alias("nl"))
         step = labels.join(via_hub, "n", "left").select("n", F.least("label", F.coalesce("nl", "label")).alias("label"))
@@ -37,7 +37,4 @@ def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub",
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

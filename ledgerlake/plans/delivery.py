@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,51 +48,12 @@ def file_delivery_gaps(
     )
 
 
-_OVERTAKEN_SCHEMA = "file_name string, entity string, delivery_date date, arrived_at timestamp, overtaken_by bigint"
-
-
-def _count_overtaking(group: pd.DataFrame) -> pd.DataFrame:
-    """For one entity and feed: per file, files with a later delivery date that arrived earlier.
-
-    Files are visited in arrival order; a Fenwick tree over delivery-date
-    ranks counts earlier arrivals with a later date in O(n log n).
-    """
-    group = group.sort_values(["arrived_at", "file_name"]).reset_index(drop=True)
-    ranks = group["delivery_date"].rank(method="dense").astype(int).to_numpy()
-    size = int(ranks.max()) if len(ranks) else 0
-    tree = [0] * (size + 1)
-    seen = 0
-    counts = []
-    arrived = group["arrived_at"].to_numpy()
-    i = 0
-    n = len(group)
-    while i < n:
-        # Files arriving at the same instant do not overtake each other.
-        j = i
-        while j < n and arrived[j] == arrived[i]:
-            j += 1
-        for k in range(i, j):
-            r, not_later = ranks[k], 0
-            while r > 0:
-                not_later += tree[r]
-                r -= r & -r
-            counts.append(seen - not_later)
-        for k in range(i, j):
-            r = ranks[k]
-            while r <= size:
-                tree[r] += 1
-                r += r & -r
-            seen += 1
-        i = j
-    group["overtaken_by"] = counts
-    return group[group["overtaken_by"] > 0][["file_name", "entity", "delivery_date", "arrived_at", "overtaken_by"]]
-
-
 def late_file_arrivals(landing_files: DataFrame) -> DataFrame:
     """Dated files that landed after a later-dated file of the same entity and feed.
 
-    Each (entity, feed) group holds one manifest row per delivered file, so
-    its size is bounded by the delivery calendar, not by data volume.
+    ``overtaken_by`` counts those later-dated files.  Files are compared within
+    one entity and feed, whose number of files the delivery calendar bounds.
+    Names without a real date are left out.
     """
     dated = landing_files.where(F.col("entity").isin("transactions", "accounts")).select(
         "file_name",
@@ -102,8 +62,12 @@ def late_file_arrivals(landing_files: DataFrame) -> DataFrame:
         "arrived_at",
         feed_of("file_name").alias("feed"),
     )
-    return dated.groupBy("entity", "feed").applyInPandas(
-        lambda g: _count_overtaking(g.drop(columns=["feed"])), schema=_OVERTAKEN_SCHEMA
+    later = dated.select("entity", "feed", F.col("delivery_date").alias("__date"), F.col("arrived_at").alias("__arrived"))
+    return (
+        dated.join(later, ["entity", "feed"])
+        .where((F.col("__date") > F.col("delivery_date")) & (F.col("__arrived") < F.col("arrived_at")))
+        .groupBy("file_name", "entity", "delivery_date", "arrived_at")
+        .agg(F.count(F.lit(1)).alias("overtaken_by"))
     )
 
 

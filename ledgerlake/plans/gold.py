@@ -130,35 +130,6 @@ def _weekly_measures() -> list:
     ]
 
 
-def weekly_partial(silver: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Resolvable silver rows reduced to the weekly measures' mergeable sums per account-week.
-
-    Counts and exact sums only, so partials of the same account-week (for
-    instance one per delivery date, ``by=["date"]``) add up with
-    :func:`weekly_from_partial` to what :func:`weekly_activity` computes.
-    """
-    return (
-        silver.where(F.col("_is_resolvable"))
-        .withColumn("week_start_date", week_start(F.col("transaction_date")))
-        .groupBy(*(by or []), *WEEK_KEYS)
-        .agg(*_weekly_measures())
-    )
-
-
-def weekly_from_partial(partial: DataFrame, with_net_flow: bool = False) -> DataFrame:
-    """Add up :func:`weekly_partial` rows per account-week and finish the measures."""
-    summed = partial.groupBy(*WEEK_KEYS).agg(
-        F.sum("__purchases").alias("__purchases"),
-        F.sum("__purchase_sum").cast(_DEC_ZERO).alias("__purchase_sum"),
-        F.sum("__purchase_n").alias("__purchase_n"),
-        F.sum("__payments").cast(_DEC_ZERO).alias("__payments"),
-        F.sum("__fees").cast(_DEC_ZERO).alias("__fees"),
-        F.sum("__interest").cast(_DEC_ZERO).alias("__interest"),
-        F.sum("__net").cast(_DEC_ZERO).alias("__net"),
-    )
-    return _finish_weekly(summed, with_net_flow)
-
-
 def weekly_activity(silver: DataFrame, with_net_flow: bool = False) -> DataFrame:
     """Per account and Monday-to-Sunday week of resolvable rows: the weekly measures.
 
@@ -168,10 +139,12 @@ def weekly_activity(silver: DataFrame, with_net_flow: bool = False) -> DataFrame
     partially aggregated on the map side, so a hot account costs one row per
     map task and week, not a hot partition.
     """
-    return _finish_weekly(weekly_partial(silver), with_net_flow)
-
-
-def _finish_weekly(weekly: DataFrame, with_net_flow: bool) -> DataFrame:
+    weekly = (
+        silver.where(F.col("_is_resolvable"))
+        .withColumn("week_start_date", week_start(F.col("transaction_date")))
+        .groupBy(*WEEK_KEYS)
+        .agg(*_weekly_measures())
+    )
     zero = F.lit(0).cast(_DEC_ZERO)
     extra = [F.coalesce(F.col("__net"), zero).cast("double").alias("net_flow")] if with_net_flow else []
     return weekly.select(
@@ -211,14 +184,7 @@ def weekly_account_summary(
     before ``week_end_date``; NULL when none qualifies or that version's
     balance is NULL (no fallback to an older one).
     """
-    return weekly_summary_from_activity(weekly_activity(silver), accounts, run_id, computed_at)
-
-
-def weekly_summary_from_activity(
-    weekly: DataFrame, accounts: DataFrame, run_id: str, computed_at: dt.datetime
-) -> DataFrame:
-    """The weekly report from finished weekly measures: balance lookup and stamps."""
-    with_balance = balance_as_of(weekly, accounts, F.col("week_end_date"), "closing_balance")
+    with_balance = balance_as_of(weekly_activity(silver), accounts, F.col("week_end_date"), "closing_balance")
     return with_balance.select(
         *schemas.WEEKLY_SUMMARY_COLUMNS[:-2],
         *_stamp(run_id, computed_at),

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.fitted import without_summary
 from ledgerlake.functions import exact_money
 from ledgerlake.operators.asof import asof_attach
 from ledgerlake.plans.accounts import clean_status
@@ -116,7 +117,7 @@ def train_risk_model(behaviour: DataFrame, max_iter: int = 50):
             LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=0.01),
         ]
     )
-    return pipeline.fit(labelled)
+    return without_summary(behaviour.sparkSession, pipeline.fit(labelled))
 
 
 def delinquency_risk_scores(silver: DataFrame, accounts: DataFrame) -> DataFrame:

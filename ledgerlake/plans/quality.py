@@ -46,11 +46,6 @@ def indicator_violations(silver_codes: DataFrame) -> DataFrame:
     return silver_codes.agg(F.count_if(ind.isNotNull() & ~ind.isin("DR", "CR")).alias("violations"))
 
 
-def null_signed_amounts(silver: DataFrame) -> DataFrame:
-    """Silver rows per delivery date whose signed amount is NULL."""
-    return silver.groupBy(schemas.PARTITION).agg(F.count_if(F.col("_signed_amount").isNull()).alias("violations"))
-
-
 def silver_fanout_check(bronze: DataFrame, silver: DataFrame, codes: DataFrame, delivery_dates: DataFrame) -> DataFrame:
     """Bronze against silver row counts per delivery date, with records multiplied by repeated codes.
 
@@ -314,11 +309,16 @@ def bronze_row_count_check(bronze_files: DataFrame, expected: DataFrame) -> Data
     )
 
 
+#: Files that an error names.
+NAMED_FILES = 5
+
+
 def enforce_row_counts(report: DataFrame, on_violation: str = "raise") -> int:
-    """Raise naming both counts of the first mismatching files, unless reporting."""
+    """The number of files whose counts differ; with 'raise' any of them is an error that names the first."""
     bad = report.where(~F.col("ok"))
-    shown = bad.limit(5).collect()
-    if shown and on_violation == "raise":
-        detail = "; ".join(f"{r['file_name']}: source={r['source_records']} bronze={r['bronze_rows']}" for r in shown)
-        raise CheckFailed(f"bronze row count mismatch: {detail}")
-    return len(shown)
+    found = bad.count()
+    if found and on_violation == "raise":
+        shown = bad.orderBy("file_name").limit(NAMED_FILES).collect()
+        detail = "; ".join(f"{r['file_name']}: {r['source_records']} delivered, {r['bronze_rows']} in bronze" for r in shown)
+        raise CheckFailed(f"{found} delivered file(s) are not whole in bronze: {detail}")
+    return found

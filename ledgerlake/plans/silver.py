@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.functions import file_date, parse_amount, parse_date, parse_rounded_int, parse_strict_bool
+from ledgerlake.functions import file_date, parse_amount, parse_date, parse_number, parse_rounded_int, parse_strict_bool
 from ledgerlake.operators.basic import bounded_broadcast, keep_last
 
 # The code list is a small reference file; it is broadcast only up to this size.
@@ -51,8 +51,8 @@ def silver_accounts(bronze_accounts: DataFrame) -> DataFrame:
         "account_id",
         "customer_name",
         "account_status",
-        parse_amount("credit_limit").alias("credit_limit"),
-        parse_amount("current_balance").alias("current_balance"),
+        parse_number("credit_limit").alias("credit_limit"),
+        parse_number("current_balance").alias("current_balance"),
         parse_date("open_date").alias("open_date"),
         parse_rounded_int("billing_cycle_start").alias("billing_cycle_start"),
         parse_rounded_int("billing_cycle_end").alias("billing_cycle_end"),

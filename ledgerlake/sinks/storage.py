@@ -97,12 +97,7 @@ def _sibling(path: str, tag: str) -> str:
     return f"{head}/.{leaf}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
-def hidden_name(path: str) -> bool:
-    """Whether the last part of a path is hidden from table scans ('.' or '_' prefix)."""
-    return path.rstrip("/").rpartition("/")[2][:1] in (".", "_")
-
-
-def _write_counted(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> int:
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write."""
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
@@ -112,7 +107,13 @@ def _write_counted(df: DataFrame, path: str, mode: str = "errorifexists", partit
     return int(obs.get["rows"])
 
 
-def _swap_in(spark: SparkSession, staged: str, target: str) -> None:
+def check_count(path: str, found: int, written: int) -> None:
+    """Stop a load whose files do not hold the rows that were written to them."""
+    if found != written:
+        raise AssertionError(f"{path} holds {found} rows, but {written} were written to it")
+
+
+def swap_in(spark: SparkSession, staged: str, target: str) -> None:
     """Move ``staged`` to ``target``, replacing any previous version."""
     backup = None
     if exists(spark, target):
@@ -128,6 +129,19 @@ def _swap_in(spark: SparkSession, staged: str, target: str) -> None:
         delete(spark, backup)
 
 
+def recover(spark: SparkSession, folder: str) -> None:
+    """Finish swaps that stopped half way in ``folder``: put back a version without a successor, drop others.
+
+    Only one job may write to the folder at a time.
+    """
+    for hidden in list_names(spark, folder, ".*.previous-*"):
+        target = f"{folder.rstrip('/')}/{hidden[1:].rpartition('.previous-')[0]}"
+        if exists(spark, target):
+            delete(spark, f"{folder.rstrip('/')}/{hidden}")
+        else:
+            rename(spark, f"{folder.rstrip('/')}/{hidden}", target)
+
+
 def set_aside(spark: SparkSession, path: str) -> str | None:
     """Move ``path`` to a hidden sibling and return that name (None if absent).
 
@@ -151,11 +165,10 @@ def write_once(df: DataFrame, target: str, verify: bool = True) -> int:
         raise TargetExists(f"target path already exists: {target}")
     staged = _sibling(target, "staging")
     try:
-        written = _write_counted(df, staged)
+        written = write_counted(df, staged)
         if verify:
             found = spark.read.schema(df.schema).parquet(staged).count()
-            if found != written:
-                raise AssertionError(f"row count mismatch: parquet={found} expected={written}")
+            check_count(staged, found, written)
         if exists(spark, target):
             raise TargetExists(f"target path already exists: {target}")
         rename(spark, staged, target)
@@ -178,12 +191,12 @@ def publish(
     spark = df.sparkSession
     staged = _sibling(target, "staging")
     try:
-        written = _write_counted(df, staged, partition_by=partition_by)
+        written = write_counted(df, staged, partition_by=partition_by)
         if check is not None:
             check(spark.read.schema(df.schema).parquet(staged))
         if partition_by and not exists(spark, staged):
             spark.createDataFrame([], df.schema).write.partitionBy(*partition_by).parquet(staged)
-        _swap_in(spark, staged, target)
+        swap_in(spark, staged, target)
     finally:
         delete(spark, staged)
     return written
@@ -191,7 +204,7 @@ def publish(
 
 def append(df: DataFrame, target: str) -> int:
     """Append rows to a table (new part files; earlier files are never changed)."""
-    return _write_counted(df, target, mode="append")
+    return write_counted(df, target, mode="append")
 
 
 def partition_path(table: str, column: str, value) -> str:

@@ -4,12 +4,17 @@ Every field stays text: no type inference, no trimming, and an empty or
 absent field becomes ''.  Files are parsed with quoted multi-line records
 (doubled quotes escape a quote), so each file is read whole by one task, in
 record order.  Files with different headers are read per header and stacked
-by column name, so a reordered or added column binds to the right name.
+by column name, so a reordered or added column binds to the right name.  An
+optional column reads as NULL for files that do not carry it.
+
+A record with fewer fields than its header is filled up with ''.  One with more
+would shift its values into the wrong columns, so it stops the load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +24,23 @@ from ledgerlake import schemas
 from ledgerlake.sinks import storage
 
 
+#: Headers read at the same time.
+HEADER_READERS = 16
+
+#: Receives the first field past the header's columns.
+BEYOND = "__beyond"
+
+
 class LineageCollision(ValueError):
     """A delivered header already uses a lineage column name."""
 
 
+def _header(spark: SparkSession, path: str) -> str:
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"there is no delivered file at {path}")
+    return storage.read_first_line(spark, path)
+
+
 def _header_columns(header: str) -> list[str]:
     return header.split(",")
 
@@ -38,22 +56,20 @@ def read_csv_records(
     Payload columns: ``optional_leading`` ones that some header carries,
     then ``fields`` (always present, '' where a file lacks them), then any
     other header column in first-seen order.  Without ``fields`` the union of
-    the headers is used.  Raises FileNotFoundError for a missing path before
-    reading anything.
+    the headers is used.  Optional columns are NULL for files without them.
+    Raises FileNotFoundError for a missing path before reading anything.
     """
     if not paths:
         raise FileNotFoundError("no source files given")
-    for p in paths:
-        if not storage.exists(spark, p):
-            raise FileNotFoundError(f"Source file not found: {p}")
     by_header: dict[str, list[str]] = {}
-    for p in paths:
-        by_header.setdefault(storage.read_first_line(spark, p), []).append(p)
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        for path, header in zip(paths, readers.map(lambda p: _header(spark, p), paths)):
+            by_header.setdefault(header, []).append(path)
     seen: list[str] = []
     for header in by_header:
         for c in _header_columns(header):
             if c in schemas.LINEAGE or c == schemas.ROW_NUMBER:
-                raise LineageCollision(f"Column already exists in source header: {c}")
+                raise LineageCollision(f"the file's header uses the name of a lineage column: {c}")
             if c not in seen:
                 seen.append(c)
     if fields is None:
@@ -61,10 +77,13 @@ def read_csv_records(
     else:
         lead = [c for c in (optional_leading or []) if c in seen]
         payload = lead + list(fields) + [c for c in seen if c not in lead and c not in fields]
-    frames = []
+    filled = set(payload) - set(optional_leading or [])
+    stacked = None
     for header, group in by_header.items():
         cols = _header_columns(header)
-        schema = StructType([StructField(c, StringType(), True) for c in cols])
+        schema = StructType([StructField(c, StringType(), True) for c in [*cols, BEYOND]])
+        source = F.col("_metadata.file_name")
+        too_long = F.raise_error(F.concat(F.lit("a record has more fields than its header in "), source))
         df = (
             spark.read.schema(schema)
             .option("header", True)
@@ -72,19 +91,18 @@ def read_csv_records(
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .csv(group)
-            .select(*[F.col(c) for c in cols], F.col("_metadata.file_name").alias("_source_file"))
+            .select(
+                *[
+                    F.coalesce(F.col(c), F.lit("")).alias(c) if c in cols else F.lit("" if c in filled else None).cast("string").alias(c)
+                    for c in payload
+                ],
+                F.when(F.col(BEYOND).isNotNull(), too_long).otherwise(source).alias("_source_file"),
+            )
             .withColumn("__order", F.monotonically_increasing_id())
         )
-        frames.append(df)
-    stacked = frames[0]
-    for df in frames[1:]:
-        stacked = stacked.unionByName(df, allowMissingColumns=True)
+        stacked = df if stacked is None else stacked.unionByName(df)
     w = Window.partitionBy("_source_file").orderBy("__order")
-    return stacked.select(
-        F.row_number().over(w).cast("bigint").alias(schemas.ROW_NUMBER),
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in stacked.columns else F.lit("").alias(c) for c in payload],
-        "_source_file",
-    )
+    return stacked.select(F.row_number().over(w).cast("bigint").alias(schemas.ROW_NUMBER), *payload, "_source_file")
 
 
 def with_lineage(records: DataFrame, run_id: str, ingested_at: dt.datetime) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.functions import file_date, parse_amount, parse_date, parse_rounded_int
+from ledgerlake.functions import file_date, parse_date, parse_number, parse_rounded_int
 from ledgerlake.jobs import pipeline
 from ledgerlake.jobs.lake import Lake, utc_now
 from ledgerlake.operators.basic import keep_last
@@ -53,10 +53,8 @@ class BronzeIngest:
             leaf = storage.partition_path(lake.bronze_transactions, schemas.PARTITION, day.isoformat())
             if not storage.exists(spark, leaf):
                 n = pipeline.load_bronze_dates(spark, lake, "transactions", {day: [name]}, self.run_id, instant)[day]
-            elif name in {r[0] for r in spark.read.parquet(leaf).select("_source_file").distinct().collect()}:
-                n = spark.read.parquet(leaf).where(F.col("_source_file") == name).count()
             else:
-                n = pipeline.add_bronze_files(spark, lake, "transactions", day, [name], self.run_id)
+                n = pipeline.add_bronze_files(spark, lake, "transactions", day, [name], self.run_id)[name]
             rows.append((name, day, n, batch_id))
         new = spark.createDataFrame(rows, self.SCHEMA)
         self.state.commit(self.state.read().unionByName(new).coalesce(1), batch_id)
@@ -125,10 +123,9 @@ class TransactionDedupStream:
         first = records.withColumn("__k", F.row_number().over(w)).where(F.col("__k") == 1)
         keys_dir = f"{self.root}/keys"
         if storage.list_names(spark, keys_dir, "batch=*"):
-            seen = spark.read.parquet(keys_dir).select("__h1", "__h2")
-            batch_keys = F.broadcast(first.select("__h1", "__h2"))
-            hits = seen.join(batch_keys, ["__h1", "__h2"], "left_semi")
-            first = first.join(F.broadcast(hits), ["__h1", "__h2"], "left_anti")
+            # a batch that stopped before its commit may have left keys; they are not yet seen
+            seen = spark.read.parquet(keys_dir).where(F.col("batch") <= self.state.last_batch())
+            first = first.join(seen, ["__h1", "__h2"], "left_anti")
         passed = first.select(*self.OUT, "__h1", "__h2").checkpoint(eager=True)
         passed.select(*self.OUT).write.mode("overwrite").parquet(f"{self.root}/output/batch={batch_id}")
         passed.select("__h1", "__h2").write.mode("overwrite").parquet(f"{keys_dir}/batch={batch_id}")
@@ -182,8 +179,8 @@ class AccountUpsertStream:
             F.col(schemas.ROW_NUMBER).alias("record_no"),
             "customer_name",
             "account_status",
-            parse_amount("credit_limit").alias("credit_limit"),
-            parse_amount("current_balance").alias("current_balance"),
+            parse_number("credit_limit").alias("credit_limit"),
+            parse_number("current_balance").alias("current_balance"),
             parse_date("open_date").alias("open_date"),
             parse_rounded_int("billing_cycle_start").alias("billing_cycle_start"),
             parse_rounded_int("billing_cycle_end").alias("billing_cycle_end"),

@@ -11,48 +11,41 @@ from ledgerlake.sinks import storage
 
 
 class BatchState:
-    """A table whose versions are folders ``v<batch>``, with a pointer file naming the current one.
+    """A table with a version per micro-batch; the commit file of the highest batch names the current one.
 
-    ``commit`` writes the new version beside the old, then swaps the pointer
-    with a rename; readers always see a whole version.  ``done(batch)`` tells
-    whether a batch was already applied, which makes replays no-ops.
+    ``commit`` writes the new version, then its commit file with one rename.
+    Nothing that an earlier commit needs is touched before that, so a stop at
+    any point leaves a whole version.  ``done(batch)`` tells whether a batch was
+    already applied, which makes replays no-ops.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    @property
-    def _pointer(self) -> str:
-        return f"{self.root}/CURRENT.json"
-
-    def _current(self) -> dict | None:
-        if not storage.exists(self.spark, self._pointer):
-            return None
-        return json.loads(storage.read_first_line(self.spark, self._pointer))
+    def meta(self) -> dict:
+        """The current commit's record; empty before the first."""
+        commits = storage.list_names(self.spark, self.root, "commit-*.json")
+        return json.loads(storage.read_first_line(self.spark, f"{self.root}/{commits[-1]}")) if commits else {}
 
     def last_batch(self) -> int:
-        cur = self._current()
-        return -1 if cur is None else int(cur["batch"])
+        return int(self.meta().get("batch", -1))
 
     def done(self, batch_id: int) -> bool:
         return batch_id <= self.last_batch()
 
     def read(self) -> DataFrame:
-        cur = self._current()
-        if cur is None:
+        current = self.meta()
+        if not current:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{cur['version']}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{current['version']}")
 
     def commit(self, df: DataFrame, batch_id: int, extra: dict | None = None) -> None:
-        old = self._current()
-        version = f"v{batch_id:08d}-{uuid.uuid4().hex[:6]}"
+        old = self.meta()
+        version = f"v{batch_id:012d}-{uuid.uuid4().hex[:6]}"
         df.write.parquet(f"{self.root}/{version}")
-        record = {"batch": batch_id, "version": version, **(extra or {})}
-        staged = f"{self.root}/.pointer-{uuid.uuid4().hex[:8]}"
-        storage.write_text(self.spark, staged, json.dumps(record) + "\n")
-        storage._swap_in(self.spark, staged, self._pointer)
-        if old is not None:
+        staged = f"{self.root}/.commit-{uuid.uuid4().hex[:8]}"
+        storage.write_text(self.spark, staged, json.dumps({"batch": batch_id, "version": version, **(extra or {})}) + "\n")
+        storage.rename(self.spark, staged, f"{self.root}/commit-{batch_id:012d}.json")
+        if old:
             storage.delete(self.spark, f"{self.root}/{old['version']}")
-
-    def meta(self) -> dict:
-        return self._current() or {}
+            storage.delete(self.spark, f"{self.root}/commit-{old['batch']:012d}.json")

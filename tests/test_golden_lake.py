@@ -213,12 +213,11 @@ def test_gold_from_kept_state_equals_a_rebuild_from_silver(spark):
 
     assert _daily_rows(spark.read.parquet(lk.gold_daily)) == _daily_rows(direct())
     assert weekly_matches()
-    for table in (lk.gold_daily_state, lk.gold_weekly_state):
+    for table in [lk.gold_daily_state]:
         assert storage.list_names(spark, table, "date=*") == ["date=2024-01-01", "date=2024-01-07", "date=2024-01-08"]
 
     # A stop between a silver swap and its state leaves that state missing; gold computes it again.
     shutil.rmtree(os.path.join(lk.gold_daily_state, "date=2024-01-08"))
-    shutil.rmtree(os.path.join(lk.gold_weekly_state, "date=2024-01-01"))
     pipeline.run_gold(spark, lk, RUN, AT)
     assert _daily_rows(spark.read.parquet(lk.gold_daily)) == _daily_rows(direct())
     assert weekly_matches()
@@ -234,5 +233,5 @@ def test_gold_from_kept_state_equals_a_rebuild_from_silver(spark):
     assert after == _daily_rows(direct())
     assert weekly_matches()
     assert next(r for r in after if r["transaction_date"] == D(2024, 1, 1))["total_transactions"] == 5
-    for table in (lk.gold_daily_state, lk.gold_weekly_state):
+    for table in [lk.gold_daily_state]:
         assert [n for n in os.listdir(table) if n.startswith(".")] == []
