@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.fitted import without_summary
+
 #: Parts of host names that stand for unwanted sites, and for ordinary ones.
 UNWANTED = [
     "adult-x", "ads-track", "betting-tips", "casino-win", "cheap-pills", "click-ads", "free-bets", "free-porn",
@@ -81,7 +83,8 @@ def _features(urls: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, url: str = "url", label: str = "label") -> LogisticRegressionModel:
     """Fit the model on labelled addresses (1: unwanted)."""
     rows = labelled.select(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), F.col(label).alias("label"))
-    return LogisticRegression(regParam=0.01, maxIter=50, standardization=False).fit(_features(rows))
+    model = LogisticRegression(regParam=0.01, maxIter=50, standardization=False).fit(_features(rows))
+    return without_summary(labelled.sparkSession, model)
 
 
 def rule_for(host: Column, path: Column, rules=RULES) -> Column:
