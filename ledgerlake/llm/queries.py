@@ -15,6 +15,7 @@ from ledgerlake.llm import (
     license_scan,
     near_dup,
     personal_data,
+    repeated_passages,
     source_mix,
     topk_search,
     url_filter,
@@ -136,3 +137,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined(exact), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def repeated_passages_of_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that more than one document holds."""
+    found = repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
