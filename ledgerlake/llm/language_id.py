@@ -140,7 +140,11 @@ def train(
     labelled = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(text, language)
     total, frequencies = document_frequencies(labelled, text)
     idf = np.log((1.0 + total) / (1.0 + frequencies)) + 0.1
-    order = Window.partitionBy(language).orderBy(F.xxhash64(text), text)
+    # of a frequent language, only about twice the texts asked for are put in order
+    share = (F.pmod(F.xxhash64(F.lit(1), text), F.lit(2**40)) / 2.0**40) * F.col("number")
+    numbers = labelled.groupBy(F.col(language).alias("of")).agg(F.count("*").alias("number"))
+    labelled = labelled.join(numbers, F.col(language) == F.col("of")).where(share < 2 * per_language).select(text, language)
+    order = Window.partitionBy(language).orderBy(F.xxhash64(F.lit(1), text), text)
     sample = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
 
     def count(texts):
