@@ -19,8 +19,6 @@ is the same one wherever the passage stands.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -122,6 +120,18 @@ def _sets(texts, wanted):
     return (out,)
 
 
+def _like_first(sets: list[np.ndarray], starts: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets are similar to the first of their group; all groups are decided at once."""
+    group = np.repeat(np.arange(len(starts)), sizes)
+    lengths = np.array([len(s) for s in sets])
+    values = np.concatenate(sets) ^ np.repeat(mixed(group.astype(np.uint64) + np.uint64(1)), lengths)
+    leading = np.repeat(np.isin(np.arange(len(sets)), starts), lengths)
+    of_first = np.sort(values[leading])
+    shared = of_first[np.minimum(np.searchsorted(of_first, values), len(of_first) - 1)] == values
+    common = np.add.reduceat(shared, np.cumsum(lengths) - lengths, dtype=int)
+    return 100 * common >= percent * (lengths + lengths[starts][group] - common)
+
+
 def _compare(percent: int):
     """Groups at each of several hubs, as pairs of a paragraph and its group's smallest hash."""
 
@@ -131,11 +141,14 @@ def _compare(percent: int):
         changed = np.any([c[order][1:] != c[order][:-1] for c in hub[1:]], axis=0)
         prints = hub[0][order]
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].take(order).to_pylist()]
-        first = prints.copy()
-        for start, end in pairwise([0, *(np.flatnonzero(changed) + 1).tolist(), len(prints)]):
-            if end - start > 1:
-                own = similar_groups(sets[start:end], percent, lambda i, others: slice(None))
-                first[start:end] = prints[start:end][own]
+        starts = np.concatenate([[0], np.flatnonzero(changed) + 1])
+        sizes = np.diff(np.append(starts, len(prints)))
+        alike = _like_first(sets, starts, sizes, percent)
+        first = np.where(alike, np.repeat(prints[starts], sizes), prints)
+        # where the first is not like all others, those may still be like each other
+        for k in np.flatnonzero((np.add.reduceat(alike, starts, dtype=int) < sizes) & (sizes > 2)):
+            group = slice(starts[k], starts[k] + sizes[k])
+            first[group] = prints[group][similar_groups(sets[group], percent, lambda i, others: slice(None))]
         linked = first != prints
         both = np.unique(first[linked])
         return pa.table({"print": np.append(prints[linked], both), "first": np.append(first[linked], both)})

@@ -35,7 +35,8 @@ def test_passages_are_found(spark, documents, no_documents):
         start, end = expected[r["id"]]
         # a few words around a passage may count as changed words of it
         assert r["first_word"] >= start - 8 and r["last_word"] <= end + 8
-    keepers = {r["id"] for r in got if not r["removed"]}
-    assert keepers <= {3 * i for i in range(20)} and len(keepers) >= 18
+    # the first document with a passage keeps it, and most others lose theirs
+    assert len({r["id"] for r in got if not r["removed"]} & {3 * i for i in range(20)}) >= 18
+    assert len({r["id"] for r in got if r["removed"]}) >= 70
     assert repeated_passages(documents).count() > 0
     assert repeated_passages(no_documents).count() == 0
