@@ -24,7 +24,7 @@ def with_results(
     """``df``'s rows as struct ``row``, followed by what ``function`` returns for them.
 
     ``function`` gets one list of values per input column and returns one list
-    per field of the DDL ``fields``.  The input's own columns (those named in
+    (or Arrow array) per field of the DDL ``fields``.  The input's own columns (those named in
     ``keep``, or all) stay inside ``row``, so no name of theirs can clash.
     """
     kept = df.columns if keep is None else list(keep)
@@ -39,7 +39,7 @@ def with_results(
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 results = function(*[part.column(i).to_pylist() for i in range(1, part.num_columns)])
-                arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
+                arrays = [values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=names)
 
     return packed.mapInArrow(run, schema)

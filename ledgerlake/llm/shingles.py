@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
-#: A-Z to a-z in UTF-8 bytes; all else stays.
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-
-#: Words whose hashes a worker remembers.
-_REMEMBERED = 1_000_000
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """Hashes of the words between spaces, tabs and line breaks, A-Z in lower case."""
-    words = text.translate(_LOWER).split() if text else []
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+#: A-Z count as a-z; all other bytes of UTF-8 stay.
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def hashed_words(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and last byte of every word between spaces, tabs and line breaks, A-Z in lower case."""
+    letters = np.frombuffer(text or b"", np.uint8)
+    space = np.ones(len(letters) + 2, bool)
+    space[1:-1] = _SPACE[letters]
+    changes = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = changes[::2], changes[1::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64), letters[:0]
+    lengths = np.append(starts[1:], len(letters)) - starts
+    # every byte is mixed with its place in the word, and a word's bytes are added up
+    place = np.arange(starts[0], len(letters)) - np.repeat(starts, lengths)
+    values = mixed((place.astype(np.uint64) * np.uint64(256) + _LOWER[letters[starts[0] :]] + np.uint64(1)) * _FACTOR)
+    values[space[starts[0] + 1 : -1]] = 0
+    return mixed(np.add.reduceat(values, starts - starts[0])), letters[ends - 1]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -49,7 +47,7 @@ def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """The distinct shingles of a text, sorted."""
-    return np.unique(sequence_hashes(word_hashes(text), size))
+    return np.unique(sequence_hashes(hashed_words(text)[0], size))
 
 
 def similar_groups(sets: list[np.ndarray], percent: int, may_match) -> np.ndarray:
@@ -59,9 +57,10 @@ def similar_groups(sets: list[np.ndarray], percent: int, may_match) -> np.ndarra
     others are worth comparing with set ``i``.  A set that joins a group leaves
     the search, so a group of n alike sets costs about n comparisons, not n * n.
     """
-    values, places = np.unique(np.concatenate(sets), return_inverse=True)
-    places = np.split(places, np.cumsum([len(s) for s in sets])[:-1])
+    values, all_places = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    places = np.split(all_places, starts[1:])
     group = np.arange(len(sets))
     rest = np.arange(len(sets))
     held = np.zeros(len(values), np.int64)
@@ -76,7 +75,10 @@ def similar_groups(sets: list[np.ndarray], percent: int, may_match) -> np.ndarra
             if not len(others):
                 continue
             held[places[i]] = 1
-            common = np.array([held[places[j]].sum() for j in others])
+            if len(all_places) < 1000 * len(others):  # many short sets: faster all at once than one by one
+                common = np.add.reduceat(held[all_places], starts)[others]
+            else:
+                common = np.array([held[places[j]].sum() for j in others])
             held[places[i]] = 0
             linked = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
             group[linked] = first
