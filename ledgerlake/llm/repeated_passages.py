@@ -10,7 +10,8 @@ is the same one wherever the passage stands.
    a few MinHash values.  One equal value makes two paragraphs candidates, so the
    bands are as wide as can be and recall is high.
 2. Of all paragraphs with a value, the one of smallest hash is the others' hub.
-   Equal paragraphs count once.
+   Equal paragraphs count once.  A value that a single document holds links
+   nothing, since only text that other documents repeat is wanted.
 3. At each hub, similarity is decided on the full shingle sets, and paragraphs
    chained by links become one component.
 4. A component found in more than one document is repeated text.  The document of
@@ -21,12 +22,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import with_results
-from ledgerlake.llm.shingles import mixed, sequence_hashes, similar_groups
+from ledgerlake.llm.shingles import hashed_words, mixed, sequence_hashes, similar_groups
 from ledgerlake.operators.components import connected_components
 from ledgerlake.session import checkpoint_root, scratch_dir
 
@@ -40,47 +40,32 @@ LEAST_WORDS = 25
 TILE_PARAGRAPHS = 4_000
 
 #: Paragraphs compared in one call, about.
-PARAGRAPHS_PER_CALL = 20_000
+PARAGRAPHS_PER_CALL = 4_000
 
+_VALUES = ["value1", "value2", "value3"]
+_COLUMNS = ["first", "last", "print", *_VALUES]
+_LARGEST = np.uint64(2**64 - 1)
+_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_REMEMBERED = 1_000_000
-
-
-class _Words(dict):
-    """Hash of each word; its lowest bit tells whether a sentence ends there."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        value = xxhash.xxh3_64_intdigest(word)
-        # one word in 64 ends a sentence by its hash, so that texts without punctuation have sentences, too
-        ends = word[-1] in b".!?" or value >> 58 == 0
-        self[word] = value = value >> 1 << 1 | ends
-        return value
-
-
-_WORDS = _Words()
-
 
 def paragraphs(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last word of each paragraph, and the hashes of the text's shingles."""
-    words = text.translate(_LOWER).split() if text else []
-    none = np.zeros(0, np.int64)
+    words, last_bytes = hashed_words(text)
     if len(words) < PARAGRAPH_WORDS:
+        none = np.zeros(0, np.int64)
         return none, none, np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
-    ends = np.flatnonzero(hashes & np.uint64(1))
+    # one word in 64 ends a sentence by its hash, so that texts without punctuation have sentences, too
+    ends = np.flatnonzero(_ENDS_SENTENCE[last_bytes] | (words >> np.uint64(58) == 0))
     starts = np.concatenate([[0], ends + 1])
     starts = starts[starts < len(words) - 1]
-    order = mixed(hashes[starts] * np.uint64(3) + hashes[starts + 1])
+    order = mixed(words[starts] * np.uint64(3) + words[starts + 1])
     if len(starts) > 3:
-        three = np.lib.stride_tricks.sliding_window_view(order, 3)
-        starts = starts[np.unique(three.argmin(axis=1) + np.arange(len(three)))]
+        three = np.stack([order[:-2], order[1:-1], order[2:]])
+        starts = starts[np.unique(three.argmin(axis=0) + np.arange(three.shape[1]))]
     ends = np.append(ends, len(words) - 1)
     last = np.searchsorted(ends, starts + PARAGRAPH_WORDS - 1)
     whole = last < len(ends)
-    return starts[whole], ends[last[whole]], sequence_hashes(hashes, SHINGLE)
+    return starts[whole], ends[last[whole]], sequence_hashes(words, SHINGLE)
 
 
 def _prints(starts: np.ndarray, ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -91,20 +76,16 @@ def _prints(starts: np.ndarray, ends: np.ndarray, shingles: np.ndarray) -> np.nd
 
 def _describe(texts):
     """Every paragraph's words, hash and MinHash values."""
-    out = []
+    numbers, found = [0], [np.zeros((3 + len(_FACTORS), 0), np.int64)]
     for t in texts:
         starts, ends, shingles = paragraphs(t)
-        if not len(starts):
-            out.append([])
-            continue
-        bounds = np.stack([starts, ends - SHINGLE + 2], axis=1).ravel()
-        values = [
-            np.minimum.reduceat(np.append(mixed(shingles * f), np.uint64(2**64 - 1)), bounds)[::2].view(np.int64) for f in _FACTORS
-        ]
-        prints = _prints(starts, ends, shingles)
-        rows = zip(starts.tolist(), ends.tolist(), prints.tolist(), np.stack(values, axis=1).tolist())
-        out.append([{"first": a, "last": b, "print": p, "values": v} for a, b, p, v in rows])
-    return (out,)
+        numbers.append(len(starts))
+        if len(starts):
+            bounds = np.stack([starts, ends - SHINGLE + 2], axis=1).ravel()
+            least = [np.minimum.reduceat(np.append(mixed(shingles * f), _LARGEST), bounds)[::2].view(np.int64) for f in _FACTORS]
+            found.append(np.stack([starts, ends, _prints(starts, ends, shingles), *least]))
+    rows = pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], _COLUMNS)
+    return (pa.ListArray.from_arrays(np.cumsum(numbers, dtype=np.int32), rows),)
 
 
 def _sets(texts, wanted):
@@ -172,16 +153,21 @@ def repeated_passages(
     texts = documents.select(F.col(document_id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     texts = texts.where("id is not null and text is not null")
     stored = scratch_dir(spark, "paragraphs")
-    described = with_results(
-        texts, [F.col("text")], _describe, "p array<struct<first:int,last:int,print:long,values:array<long>>>", ["id"]
-    )
+    fields = ",".join(f"{c}:long" for c in _COLUMNS)
+    described = with_results(texts, [F.col("text")], _describe, f"p array<struct<{fields}>>", ["id"])
     described.select("row.id", F.inline("p")).write.parquet(stored)
     placed = spark.read.parquet(stored)
 
-    classes = placed.groupBy("print").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    keys = placed.select("print", F.posexplode("values").alias("band", "value"))
-    hubs = keys.groupBy("band", "value").agg(F.min("print").alias("hub"), F.max("print").alias("last")).where("hub < last")
-    members = keys.join(hubs, ["band", "value"]).select("hub", "print").distinct().checkpoint()
+    # equal paragraphs have equal values, so one row stands for all of them
+    classes = placed.groupBy("print").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), *[F.min(v).alias(v) for v in _VALUES]
+    ).checkpoint()
+    keys = classes.select("print", "first_id", "last_id", F.explode(F.array(*_VALUES)).alias("value"))
+    # paragraphs of a single document overlap and often share a value, but only links between documents are wanted
+    hubs = keys.groupBy("value").agg(
+        F.min("print").alias("hub"), F.max("print").alias("last"), F.min("first_id").alias("from"), F.max("last_id").alias("to")
+    ).where("hub < last and from < to")
+    members = keys.join(hubs, "value").select("hub", "print", "first_id").distinct().checkpoint()
 
     tiles = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE_PARAGRAPHS).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int")
@@ -189,8 +175,8 @@ def repeated_passages(
         F.sequence(F.lit(0), F.col("tiles") - 1),
         lambda other: F.struct(F.least(other, F.col("tile")).alias("a"), F.greatest(other, F.col("tile")).alias("b")),
     )
-    dealt = members.join(tiles, "hub").withColumn("tile", tile).select("hub", "print", F.inline(pairs))
-    asked = dealt.join(classes, "print").groupBy(F.col("first_id").alias("id"))
+    dealt = members.join(tiles, "hub").withColumn("tile", tile).select("hub", "print", "first_id", F.inline(pairs))
+    asked = dealt.groupBy(F.col("first_id").alias("id"))
     wanted = asked.agg(F.collect_list(F.struct("hub", "a", "b", "print")).alias("wanted")).join(texts, "id")
     found = with_results(
         wanted, [F.col("text"), F.col("wanted")], _sets, "s array<struct<hub:long,a:int,b:int,print:long,shingles:binary>>", []
@@ -200,7 +186,7 @@ def repeated_passages(
     groups = found.select(F.inline("s")).groupBy(calls.alias("call")).applyInArrow(_compare(percent), "print long, first long")
     components = connected_components(groups, "print", "first")
 
-    known = classes.join(components, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    known = classes.drop(*_VALUES).join(components, "print", "left").withColumn("component", F.coalesce("component", "print"))
     across = known.groupBy("component").agg(F.min("first_id").alias("keeper"), F.max("last_id").alias("other")).where("keeper < other")
     repeated = known.join(across, "component").select("print", "component", "keeper")
 
