@@ -22,9 +22,9 @@ def link_edges(account_records: DataFrame, txn_records: DataFrame) -> DataFrame:
     txn_hubs = txn_records.where(F.col("transaction_id").isNotNull() & F.col("account_id").isNotNull()).select(
         F.col("account_id").alias("node"), F.concat(F.lit("txn:"), F.col("transaction_id")).alias("hub")
     )
-    pairs = name_hubs.unionByName(txn_hubs).distinct()
-    shared = pairs.groupBy("hub").agg(F.count(F.lit(1)).alias("__accounts")).where(F.col("__accounts") >= 2)
-    return pairs.join(shared.select("hub"), "hub", "left_semi")
+    pairs = name_hubs.unionByName(txn_hubs)
+    ends = pairs.groupBy("hub").agg(F.min("node").alias("__least"), F.max("node").alias("__greatest"))
+    return pairs.join(ends.where(F.col("__least") < F.col("__greatest")).select("hub"), "hub", "left_semi").distinct()
 
 
 def linked_account_groups(account_records: DataFrame, txn_records: DataFrame) -> DataFrame:
