@@ -42,12 +42,16 @@ TILE_PARAGRAPHS = 4_000
 #: Paragraphs compared in one call, about.
 PARAGRAPHS_PER_CALL = 4_000
 
+#: Groups of up to so many paragraphs are compared together, larger ones one by one.
+FEW = 16
+
 _VALUES = ["value1", "value2", "value3"]
-_COLUMNS = ["first", "last", "print", *_VALUES]
+_PLACE = ["first", "last", "print"]
 _LARGEST = np.uint64(2**64 - 1)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
+
 def paragraphs(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last word of each paragraph, and the hashes of the text's shingles."""
     words, last_bytes = hashed_words(text)
@@ -74,18 +78,33 @@ def _prints(starts: np.ndarray, ends: np.ndarray, shingles: np.ndarray) -> np.nd
     return mixed(total[ends - SHINGLE + 2] - total[starts]).view(np.int64)
 
 
+def _rows(found: list[np.ndarray], names: list[str]) -> pa.ListArray:
+    """One list of structs per text, from a table of numbers per text."""
+    ends = np.cumsum([0, *(f.shape[1] for f in found)], dtype=np.int32)
+    columns = np.concatenate([np.zeros((len(names), 0), np.int64), *found], axis=1)
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(c) for c in columns], names))
+
+
 def _describe(texts):
-    """Every paragraph's words, hash and MinHash values."""
-    numbers, found = [0], [np.zeros((3 + len(_FACTORS), 0), np.int64)]
+    """The hash and the MinHash values of every paragraph."""
+    found = []
     for t in texts:
         starts, ends, shingles = paragraphs(t)
-        numbers.append(len(starts))
+        bounds = np.stack([starts, ends - SHINGLE + 2], axis=1).ravel()
+        rows = [_prints(starts, ends, shingles)] if len(starts) else np.zeros((1 + len(_FACTORS), 0), np.int64)
         if len(starts):
-            bounds = np.stack([starts, ends - SHINGLE + 2], axis=1).ravel()
-            least = [np.minimum.reduceat(np.append(mixed(shingles * f), _LARGEST), bounds)[::2].view(np.int64) for f in _FACTORS]
-            found.append(np.stack([starts, ends, _prints(starts, ends, shingles), *least]))
-    rows = pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], _COLUMNS)
-    return (pa.ListArray.from_arrays(np.cumsum(numbers, dtype=np.int32), rows),)
+            rows += [np.minimum.reduceat(np.append(shingles * f, _LARGEST), bounds)[::2].view(np.int64) for f in _FACTORS]
+        found.append(np.stack(rows))
+    return (_rows(found, ["print", *_VALUES]),)
+
+
+def _place(texts):
+    """The words and the hash of every paragraph."""
+    found = []
+    for t in texts:
+        starts, ends, shingles = paragraphs(t)
+        found.append(np.stack([starts, ends, _prints(starts, ends, shingles) if len(starts) else starts]))
+    return (_rows(found, _PLACE),)
 
 
 def _sets(texts, wanted):
@@ -113,6 +132,23 @@ def _like_first(sets: list[np.ndarray], starts: np.ndarray, sizes: np.ndarray, p
     return 100 * common >= percent * (lengths + lengths[starts][group] - common)
 
 
+def _chained(sets: list[np.ndarray], starts: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of small groups, and for each the first set that links connect it with."""
+    most = sizes.max()
+    linked = np.zeros((len(starts), most, most), bool)
+    for i in range(most):
+        left = np.flatnonzero(sizes > i)
+        group = np.repeat(left, sizes[left] - i)
+        begins = np.cumsum(sizes[left] - i) - (sizes[left] - i)
+        other = np.arange(len(group)) - np.repeat(begins, sizes[left] - i) + i
+        alike = _like_first([sets[p] for p in starts[group] + other], begins, sizes[left] - i, percent)
+        linked[group, i, other] = linked[group, other, i] = alike
+    for _ in range(int(most).bit_length()):  # each time, chains of twice the length are closed
+        linked = linked @ linked
+    group, place = np.nonzero(np.arange(most) < sizes[:, None])
+    return starts[group] + place, starts[group] + linked.argmax(axis=2)[group, place]
+
+
 def _compare(percent: int):
     """Groups at each of several hubs, as pairs of a paragraph and its group's smallest hash."""
 
@@ -127,7 +163,12 @@ def _compare(percent: int):
         alike = _like_first(sets, starts, sizes, percent)
         first = np.where(alike, np.repeat(prints[starts], sizes), prints)
         # where the first is not like all others, those may still be like each other
-        for k in np.flatnonzero((np.add.reduceat(alike, starts, dtype=int) < sizes) & (sizes > 2)):
+        open_groups = (np.add.reduceat(alike, starts, dtype=int) < sizes) & (sizes > 2)
+        few = np.flatnonzero(open_groups & (sizes <= FEW))
+        if len(few):
+            places, of_first = _chained(sets, starts[few], sizes[few], percent)
+            first[places] = prints[of_first]
+        for k in np.flatnonzero(open_groups & (sizes > FEW)):
             group = slice(starts[k], starts[k] + sizes[k])
             first[group] = prints[group][similar_groups(sets[group], percent, lambda i, others: slice(None))]
         linked = first != prints
@@ -137,6 +178,12 @@ def _compare(percent: int):
     return compare
 
 
+def _paragraphs_of(texts: DataFrame, describe, names: list[str]) -> DataFrame:
+    """One row per paragraph: its text's ``id`` and what ``describe`` says of it."""
+    fields = ",".join(f"{c}:long" for c in names)
+    return with_results(texts, [F.col("text")], describe, f"p array<struct<{fields}>>", ["id"]).select("row.id", F.inline("p"))
+
+
 def repeated_passages(
     documents: DataFrame, document_id: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = LEAST_WORDS
 ) -> DataFrame:
@@ -152,22 +199,20 @@ def repeated_passages(
     checkpoint_root(spark)
     texts = documents.select(F.col(document_id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     texts = texts.where("id is not null and text is not null")
-    stored = scratch_dir(spark, "paragraphs")
-    fields = ",".join(f"{c}:long" for c in _COLUMNS)
-    described = with_results(texts, [F.col("text")], _describe, f"p array<struct<{fields}>>", ["id"])
-    described.select("row.id", F.inline("p")).write.parquet(stored)
-    placed = spark.read.parquet(stored)
 
     # equal paragraphs have equal values, so one row stands for all of them
-    classes = placed.groupBy("print").agg(
+    stored = scratch_dir(spark, "paragraphs")
+    _paragraphs_of(texts, _describe, ["print", *_VALUES]).groupBy("print").agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"), *[F.min(v).alias(v) for v in _VALUES]
-    ).checkpoint()
+    ).write.parquet(stored)
+    classes = spark.read.parquet(stored)
     keys = classes.select("print", "first_id", "last_id", F.explode(F.array(*_VALUES)).alias("value"))
-    # paragraphs of a single document overlap and often share a value, but only links between documents are wanted
-    hubs = keys.groupBy("value").agg(
-        F.min("print").alias("hub"), F.max("print").alias("last"), F.min("first_id").alias("from"), F.max("last_id").alias("to")
-    ).where("hub < last and from < to")
-    members = keys.join(hubs, "value").select("hub", "print", "first_id").distinct().checkpoint()
+    # paragraphs of a single document overlap and often share a value, but only links between documents are wanted;
+    # most values end here, so their rows carry no more than this takes
+    shared = keys.groupBy("value").agg(F.min("first_id").alias("from"), F.max("last_id").alias("to")).where("from < to")
+    held = keys.select("value", "print", "first_id").join(shared.select("value"), "value").checkpoint()
+    hubs = held.groupBy("value").agg(F.min("print").alias("hub"), F.max("print").alias("last")).where("hub < last")
+    members = held.join(hubs, "value").select("hub", "print", "first_id").distinct().checkpoint()
 
     tiles = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE_PARAGRAPHS).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int")
@@ -190,7 +235,8 @@ def repeated_passages(
     across = known.groupBy("component").agg(F.min("first_id").alias("keeper"), F.max("last_id").alias("other")).where("keeper < other")
     repeated = known.join(across, "component").select("print", "component", "keeper")
 
-    hits = placed.select("id", "first", "last", "print").join(repeated, "print")
+    # finding the paragraphs' places again takes less than keeping them all
+    hits = _paragraphs_of(texts, _place, _PLACE).join(repeated, "print")
     hits = hits.withColumn("removed", F.col("id") != F.col("keeper"))
     order = Window.partitionBy("id", "removed").orderBy("first", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))

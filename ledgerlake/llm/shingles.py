@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
-#: A-Z count as a-z; all other bytes of UTF-8 stay.
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = np.uint64(0x9E3779B97F4A7C13)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C13, -1, 2**64))
+
+#: A number for every byte of a word.  A-Z count as a-z; all other bytes of UTF-8 stay.
+_BYTES = np.random.default_rng(20240501).integers(1, 2**63, 256, np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_BYTES[_SPACE] = 0
+
+
+@lru_cache(maxsize=2)
+def _powers(factor: np.uint64, bits: int) -> np.ndarray:
+    """The first ``2**bits`` powers of a factor."""
+    powers = np.full(1 << bits, factor)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
 def hashed_words(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -19,12 +33,10 @@ def hashed_words(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = changes[::2], changes[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64), letters[:0]
-    lengths = np.append(starts[1:], len(letters)) - starts
-    # every byte is mixed with its place in the word, and a word's bytes are added up
-    place = np.arange(starts[0], len(letters)) - np.repeat(starts, lengths)
-    values = mixed((place.astype(np.uint64) * np.uint64(256) + _LOWER[letters[starts[0] :]] + np.uint64(1)) * _FACTOR)
-    values[space[starts[0] + 1 : -1]] = 0
-    return mixed(np.add.reduceat(values, starts - starts[0])), letters[ends - 1]
+    # a word is a polynomial of its bytes; dividing by the power at its start makes it the same at every place
+    bits = max(16, len(letters).bit_length())
+    values = _BYTES[letters] * _powers(_FACTOR, bits)[: len(letters)]
+    return mixed(np.add.reduceat(values, starts) * _powers(_INVERSE, bits)[starts]), letters[ends - 1]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

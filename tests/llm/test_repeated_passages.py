@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from ledgerlake.llm.repeated_passages import repeated_passages
+import numpy as np
+
+from ledgerlake.llm.repeated_passages import _chained, repeated_passages
+from ledgerlake.llm.shingles import similar_groups
 from tests.llm.conftest import edited, made_up_words
 
 
@@ -15,6 +18,19 @@ def sentences(rng, n):
     return words
 
 
+def test_small_groups_are_chained_as_large_ones():
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(1, 9, 200)
+    starts = np.cumsum(sizes) - sizes
+    # sets that drift: each is like the next, while the last is not like the first
+    sets = [np.unique(np.append(np.arange(i * 2, i * 2 + 30), rng.integers(0, 1000, rng.integers(0, 6)))).astype(np.uint64) for n in sizes for i in rng.permutation(n)]
+    places, first = _chained(sets, starts, sizes, 80)
+    assert places.tolist() == list(range(len(sets)))
+    expected = [b + similar_groups(sets[b : b + n], 80, lambda i, others: slice(None)) for b, n in zip(starts, sizes)]
+    assert first.tolist() == np.concatenate(expected).tolist()
+    assert len(set(first.tolist())) > len(sizes)
+
+
 def test_passages_are_found(spark, documents, no_documents):
     rng = random.Random(11)
     passages = [sentences(rng, 70) for _ in range(20)]
