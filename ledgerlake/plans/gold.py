@@ -58,7 +58,7 @@ def merge_fine(a: DataFrame, b: DataFrame) -> DataFrame:
     return combine_fine(a.unionByName(b))
 
 
-def daily_summary(silver: DataFrame, run_id: str, computed_at: dt.datetime) -> DataFrame:
+def daily_summary(silver: DataFrame, run_id: str, computed_at: dt.datetime, by: list[str] | None = None) -> DataFrame:
     """One row per transaction date that has a resolvable row.
 
     Resolvable rows with a NULL date form one more row, whose type map is
@@ -69,16 +69,17 @@ def daily_summary(silver: DataFrame, run_id: str, computed_at: dt.datetime) -> D
     Plan: one partial+final aggregate by (date, resolvable, type) shrinks
     silver to a handful of rows per day, then a second tiny aggregate rolls
     them up by date; the period bounds are a window over that result.
+    With ``by``, each value of those columns has days of its own.
     """
-    return daily_from_fine(daily_fine(silver), run_id, computed_at)
+    return daily_from_fine(daily_fine(silver, by), run_id, computed_at, by)
 
 
-def daily_from_fine(fine: DataFrame, run_id: str, computed_at: dt.datetime) -> DataFrame:
+def daily_from_fine(fine: DataFrame, run_id: str, computed_at: dt.datetime, by: list[str] | None = None) -> DataFrame:
     """The daily summary rolled up from its (date, resolvable, type) state."""
     resolvable = F.col("_is_resolvable")
     zero = F.lit(0).cast("bigint")
     daily = (
-        fine.groupBy("transaction_date")
+        fine.groupBy(*(by or []), "transaction_date")
         .agg(
             F.sum(F.when(resolvable, F.col("n"))).alias("total_transactions"),
             F.sum(F.when(resolvable, F.col("signed"))).cast("decimal(38,4)").alias("total_signed_amount"),
@@ -92,6 +93,7 @@ def daily_from_fine(fine: DataFrame, run_id: str, computed_at: dt.datetime) -> D
     dated = F.col("transaction_date").isNotNull()
     everything = Window.partitionBy()
     return daily.select(
+        *(by or []),
         "transaction_date",
         F.col("total_transactions").cast("bigint").alias("total_transactions"),
         "total_signed_amount",

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import delivery_date_of, normalize_name
+from ledgerlake.functions import delivery_date_of, feed_of, normalize_name
 from ledgerlake.landed import LandedTables
 from ledgerlake.operators import sketches
-from ledgerlake.plans import accounts, activity, delivery, gold, links, models, quality
+from ledgerlake.plans import accounts, activity, delivery, gold, links, models, quality, silver
+from ledgerlake.session import scratch_dir
+from ledgerlake.sinks import storage
+from ledgerlake.sources import records
 
 
 def silver_transaction_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +46,17 @@ def gold_weekly_account_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return gold.weekly_account_summary(t.silver_transactions, t.silver_accounts, t.run_id, t.instant)
 
 
+def gold_daily_summary_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary split by sending feed, partner feeds included, as published."""
+    t = LandedTables(spark, tables_dir)
+    partners = records.bronze_transactions(t.table("partner_txn_records"), t.run_id, t.instant)
+    rows = silver.silver_transactions(t.bronze_transactions.unionByName(partners), t.bronze_codes)
+    by_feed = rows.withColumn("feed", feed_of("_source_file"))
+    target = scratch_dir(spark, "gold_daily_summary_by_feed")
+    storage.publish(gold.daily_summary(by_feed, t.run_id, t.instant, by=["feed"]), target)
+    return spark.read.parquet(target)
+
+
 # --- account history -------------------------------------------------------
 
 def credit_utilization_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +100,23 @@ def account_activation_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.account_activation_lag(t.silver_accounts, t.silver_transactions)
 
 
+def average_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average daily balance per account and month."""
+    return accounts.average_daily_balances(LandedTables(spark, tables_dir).silver_accounts)
+
+
+def delinquency_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delinquent share by opening month and age."""
+    return accounts.delinquency_vintages(LandedTables(spark, tables_dir).silver_accounts)
+
+
 # --- transaction activity --------------------------------------------------
 
+def common_point_of_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants whose customers often file chargebacks soon after."""
+    return activity.common_point_of_purchase(LandedTables(spark, tables_dir).silver_transactions)
+
+
 def account_running_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily and running net per account."""
     return activity.account_running_net(LandedTables(spark, tables_dir).silver_transactions)
