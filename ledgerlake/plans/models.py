@@ -153,42 +153,46 @@ def holdout_accuracy(silver: DataFrame, accounts: DataFrame) -> tuple[float, flo
     return row["acc"], max(row["rate"], 1 - row["rate"]), row["n"]
 
 
-def spending_anomaly_flags(silver: DataFrame, threshold: float = 3.5, min_days: int = 5) -> DataFrame:
-    """Account-days whose purchase spend deviates strongly from the account's usual day.
+#: Least deviation, in units of log spend, that counts as an account's usual spread (about 28 %).
+LEAST_DEVIATION = 0.25
+
 
-    The baseline is the account's median daily purchase spend and its median
-    absolute deviation (approximate percentiles, mergeable across partitions);
-    the score is the robust z-score 0.6745 * (spend - median) / MAD.  Accounts
-    with fewer than ``min_days`` purchase days are never flagged.
+def spending_anomaly_flags(silver: DataFrame, threshold: float = 3.5, min_days: int = 5) -> DataFrame:
+    """Account-days whose purchase spend is far above the account's usual day.
+
+    Spend is compared on a log scale, since its usual spread grows with its
+    size.  The baseline is the account's median day (``baseline_median``, in
+    money) and the median absolute deviation from it (``baseline_deviation``, in
+    log units; approximate percentiles, mergeable across partitions).  The
+    score is the robust z-score 0.6745 * difference / deviation, where the
+    deviation is at least ``LEAST_DEVIATION``, so an account that always spends
+    the same can have anomalies, too.  With fewer than ``min_days`` purchase
+    days, ``enough_history`` is false and ``is_anomaly`` NULL.
     """
     money = exact_money("_signed_amount")
-    daily = (
-        silver.where(
-            F.col("_is_resolvable") & F.col("transaction_date").isNotNull() & (F.col("transaction_type") == "PURCHASE")
-        )
-        .groupBy("account_id", "transaction_date")
-        .agg(
-            F.count(F.lit(1)).alias("purchases"),
-            F.coalesce(-F.sum(money), F.lit(0).cast("decimal(38,4)")).cast("double").alias("spend"),
-        )
+    purchases = silver.where(
+        F.col("_is_resolvable") & F.col("transaction_date").isNotNull() & (F.col("transaction_type") == "PURCHASE")
     )
-    base = daily.groupBy("account_id").agg(
-        F.percentile_approx("spend", 0.5, 10000).alias("baseline_median"),
-        F.count(F.lit(1)).alias("days"),
+    daily = purchases.groupBy("account_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(-F.sum(money), F.lit(0).cast("decimal(38,4)")).cast("double").alias("spend"),
     )
-    dev = daily.join(base, "account_id").withColumn("__dev", F.abs(F.col("spend") - F.col("baseline_median")))
-    mad = dev.groupBy("account_id").agg(F.percentile_approx("__dev", 0.5, 10000).alias("baseline_mad"))
-    scored = dev.join(mad, "account_id")
-    score = F.when(
-        F.col("baseline_mad") > 0, 0.6745 * (F.col("spend") - F.col("baseline_median")) / F.col("baseline_mad")
+    daily = daily.withColumn("log_spend", F.log1p(F.greatest("spend", F.lit(0.0))))
+    base = daily.groupBy("account_id").agg(
+        F.percentile_approx("log_spend", 0.5, 10000).alias("log_median"), F.count(F.lit(1)).alias("days")
     )
-    return scored.select(
+    compared = daily.join(base, "account_id").withColumn("difference", F.col("log_spend") - F.col("log_median"))
+    spread = compared.groupBy("account_id").agg(F.percentile_approx(F.abs("difference"), 0.5, 10000).alias("baseline_deviation"))
+    score = 0.6745 * F.col("difference") / F.greatest("baseline_deviation", F.lit(LEAST_DEVIATION))
+    enough = F.col("days") >= min_days
+    return compared.join(spread, "account_id").select(
         "account_id",
         "transaction_date",
         "purchases",
         "spend",
-        "baseline_median",
-        "baseline_mad",
+        F.expm1("log_median").alias("baseline_median"),
+        "baseline_deviation",
         score.alias("score"),
-        (F.coalesce(score > threshold, F.lit(False)) & (F.col("days") >= min_days)).alias("is_anomaly"),
+        enough.alias("enough_history"),
+        F.when(enough, score > threshold).alias("is_anomaly"),
     )

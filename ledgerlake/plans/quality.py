@@ -17,8 +17,6 @@ from ledgerlake.operators.basic import bounded_broadcast
 
 CODE_LIST_ROWS = 100_000
 KNOWN_CHANNELS = ["ONLINE", "IN_STORE", "PHONE", "ATM"]
-# Orphan account ids are broadcast to the transaction scan up to this many.
-ORPHAN_BROADCAST_ROWS = 2_000_000
 
 
 class CheckFailed(AssertionError):
@@ -95,11 +93,17 @@ def _raw(c: str) -> Column:
 
 
 def duplicate_transaction_ids(txn_records: DataFrame) -> DataFrame:
-    """Transaction ids delivered in several records: plain re-sends or reused ids."""
+    """Transaction ids delivered in several records: plain re-sends or reused ids.
+
+    Few ids repeat, so they are found by a count of ids alone; whole records are
+    only compared for those.
+    """
     payload = [_raw(c) for c in schemas.TRANSACTION_FIELDS[1:]]
     file_order = F.struct(delivery_date_of("delivery_file").alias("d"), F.col("delivery_file").alias("f"))
+    repeated = txn_records.groupBy("transaction_id").count().where("count > 1").select("transaction_id")
     return (
-        txn_records.groupBy("transaction_id")
+        txn_records.join(repeated, "transaction_id", "left_semi")
+        .groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_distinct(*payload).alias("distinct_payloads"),
@@ -107,7 +111,6 @@ def duplicate_transaction_ids(txn_records: DataFrame) -> DataFrame:
             F.min(file_order).alias("__first"),
             F.max(file_order).alias("__last"),
         )
-        .where(F.col("records") >= 2)
         .select(
             "transaction_id",
             "records",
@@ -160,13 +163,12 @@ def orphan_account_transactions(txn_records: DataFrame, account_records: DataFra
     """Accounts with transactions that no account delivery ever lists.
 
     Distinct account ids are compared first (map-side de-duplicated), so
-    a hot account is never shuffled row by row; only the orphans' records are
-    then aggregated, with the orphan id list broadcast behind a size check.
+    a hot account costs that comparison one row per task; only the orphans'
+    records are then aggregated.  Adaptive execution picks the joins.
     """
     txn_accounts = txn_records.select("account_id").distinct()
     listed = account_records.select("account_id").distinct()
     orphans = txn_accounts.join(listed, "account_id", "left_anti")
-    orphans = bounded_broadcast(orphans, ORPHAN_BROADCAST_ROWS)
     rows = txn_records.join(orphans, "account_id", "left_semi")
     amount = parse_amount("amount")
     return rows.groupBy("account_id").agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,10 +145,26 @@ def test_risk_scores_cover_every_account_once(spark, sf01):
     assert bad == 0
 
 
-def test_spending_anomaly_scores_follow_the_baseline(spark, sf01):
-    flags = reports.spending_anomaly_flags(spark, sf01).toPandas()
-    assert len(flags) > 0
-    scored = flags[flags["baseline_mad"] > 0]
-    recomputed = 0.6745 * (scored["spend"] - scored["baseline_median"]) / scored["baseline_mad"]
-    assert (abs(recomputed - scored["score"]) < 1e-9).all()
-    assert not flags[flags["is_anomaly"]]["score"].le(3.5).any()
+def test_unusual_spending_is_flagged_and_usual_days_are_not(spark, sf01):
+    rng = random.Random(5)
+    start = dt.date(2024, 1, 1)
+    rows = []
+    # spending made up for this test: day 20 of every account is far above its others
+    for a in range(60):
+        usual, spread = rng.uniform(10, 500), rng.choice([0, 0.3, 0.6])
+        for day in range(40):
+            spend = usual * math.exp(rng.gauss(0, spread)) * (100 if day == 20 else 1)
+            rows.append((f"A{a}", start + dt.timedelta(day), "PURCHASE", -round(spend, 2), True))
+    rows += [("new", start + dt.timedelta(day), "PURCHASE", -(10.0**day), True) for day in range(4)]
+    silver = spark.createDataFrame(
+        rows, "account_id string, transaction_date date, transaction_type string, _signed_amount double, _is_resolvable boolean"
+    )
+    flags = models.spending_anomaly_flags(silver).toPandas()
+    new = flags[flags["account_id"] == "new"]
+    assert len(new) == 4 and new["is_anomaly"].isna().all() and not new["enough_history"].any()
+    known = flags[flags["account_id"] != "new"]
+    planted = known["transaction_date"] == start + dt.timedelta(20)
+    assert known[planted]["is_anomaly"].all()
+    assert known[~planted]["is_anomaly"].mean() < 0.01
+    share = reports.spending_anomaly_flags(spark, sf01).agg(F.avg(F.col("is_anomaly").cast("double"))).first()[0]
+    assert share < 0.03
