@@ -7,9 +7,10 @@ words of the template in that order (prefix filter), have enough words (length
 filter), and have enough words left after the first common one (positional
 filter).  Only blocks that pass are compared in full, so no match is lost.
 
-Blocks are the lines of a text.  A long line is cut into overlapping windows,
-each as long as two of the longest template, so that a notice inside running
-text is compared with its surroundings and not with a whole chapter.
+Blocks are the lines of a text, and the text as a whole, since notices are often
+wrapped over several lines.  What is long is cut into overlapping windows, each as
+long as two of the longest template, so that a notice inside running text is
+compared with its surroundings and not with a whole chapter.
 
 Beside the templates, fixed phrases such as "mit license" are located exactly.
 """
@@ -85,7 +86,8 @@ class TemplateIndex:
             for i, w in enumerate(t[: len(t) - self.needed[k] + 1]):
                 self.prefixes[w].append((k, i))
         self.rare = frozenset(self.prefixes)
-        self.window = 2 * max((len(t) for _, t in self.templates), default=1)
+        # repeated words count: the whole template has to fit into half a window
+        self.window = 2 * max((len(words_of(x.encode())) for _, x in templates), default=1) or 2
 
     def matches(self, block: list[bytes]) -> dict[int, float]:
         """Containment of each template that ``block`` matches."""
@@ -104,9 +106,10 @@ class TemplateIndex:
         return found
 
     def blocks(self, text: bytes):
-        """Lines as lists of words, long ones as overlapping windows."""
-        for line in text.splitlines():
-            words = words_of(line)
+        """Lines and the whole text as lists of words, long ones as overlapping windows."""
+        lines = text.splitlines()
+        for part in [*lines, text] if len(lines) > 1 else lines:
+            words = words_of(part)
             for start in range(0, max(1, len(words) - self.window // 2), self.window // 2):
                 yield words[start : start + self.window]
 

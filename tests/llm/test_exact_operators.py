@@ -145,7 +145,20 @@ def test_license_scan(spark):
                 if share >= 0.8:
                     expected[label] = max(share, expected.get(label, 0))
         assert {t["label"]: t["containment"] for t in got[i]["templates"]} == expected
-    assert got[8]["templates"] and got[0]["templates"] and got[4]["templates"] and not got[3]["templates"]
+    assert got[8]["templates"] and got[0]["templates"] and got[4]["templates"] and got[3]["templates"]
+
+
+def test_wrapped_notices(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    texts = [f"{'before ' * n}\n{notice}\n{'after ' * 40}" for notice in (bsd, mpl) for n in range(40)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["row"]["doc_id"]: {t["label"]: t["containment"] for t in r["templates"]} for r in rows(license_scan.scan_licenses(documents))}
+    assert [got[i].get("bsd") for i in range(40)] == [1.0] * 40
+    assert [got[i].get("mpl") for i in range(40, 80)] == [1.0] * 40
 
 
 # vectors
