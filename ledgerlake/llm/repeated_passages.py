@@ -1,10 +1,10 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs.
 
-Copied passages rarely begin where a line begins, so paragraphs are not taken
-from the layout.  A paragraph starts at a sentence and runs to the end of the
-sentence in which it reaches ``PARAGRAPH_WORDS`` words.  Not every sentence starts
-one: of any three sentences in a row, the one with the smallest hash does, which
-is the same one wherever the passage stands.
+Copied passages rarely begin where a line or a sentence begins, so paragraphs are
+not taken from the layout.  A paragraph is a run of ``PARAGRAPH_WORDS`` words.  Of
+any ``PARAGRAPH_WORDS`` words in a row, the one with the smallest hash starts one,
+which is the same word wherever the passage stands.  So every run of 49 words holds
+a whole paragraph, wherever it is cut, and paragraphs leave no gaps.
 
 1. Each paragraph is a set of word shingles with one hash that identifies it and
    a few MinHash values.  One equal value makes two paragraphs candidates, so the
@@ -48,28 +48,27 @@ FEW = 16
 _VALUES = ["value1", "value2", "value3"]
 _PLACE = ["first", "last", "print"]
 _LARGEST = np.uint64(2**64 - 1)
-_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+_PLACE_BITS = np.uint64(2**32 - 1)
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def paragraphs(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last word of each paragraph, and the hashes of the text's shingles."""
-    words, last_bytes = hashed_words(text)
+    words, _ = hashed_words(text)
     if len(words) < PARAGRAPH_WORDS:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(0, np.uint64)
-    # one word in 64 ends a sentence by its hash, so that texts without punctuation have sentences, too
-    ends = np.flatnonzero(_ENDS_SENTENCE[last_bytes] | (words >> np.uint64(58) == 0))
-    starts = np.concatenate([[0], ends + 1])
-    starts = starts[starts < len(words) - 1]
-    order = mixed(words[starts] * np.uint64(3) + words[starts + 1])
-    if len(starts) > 3:
-        three = np.stack([order[:-2], order[1:-1], order[2:]])
-        starts = starts[np.unique(three.argmin(axis=0) + np.arange(three.shape[1]))]
-    ends = np.append(ends, len(words) - 1)
-    last = np.searchsorted(ends, starts + PARAGRAPH_WORDS - 1)
-    whole = last < len(ends)
-    return starts[whole], ends[last[whole]], sequence_hashes(words, SHINGLE)
+    places = len(words) - PARAGRAPH_WORDS + 1
+    # the place in the lower half tells where the smallest hash stands, and lets the first of equal ones win
+    order = mixed(words[:places] * np.uint64(3) + words[1 : places + 1]) & ~_PLACE_BITS | np.arange(places, dtype=np.uint64)
+    width, within = 1, min(PARAGRAPH_WORDS, places)
+    while width < within:
+        step = min(width, within - width)
+        order = np.minimum(order[:-step], order[step:])
+        width += step
+    starts = (order & _PLACE_BITS).astype(np.int64)
+    starts = starts[np.append(True, starts[1:] != starts[:-1])]
+    return starts, starts + PARAGRAPH_WORDS - 1, sequence_hashes(words, SHINGLE)
 
 
 def _prints(starts: np.ndarray, ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:

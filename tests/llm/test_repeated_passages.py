@@ -56,3 +56,19 @@ def test_passages_are_found(spark, documents, no_documents):
     assert len({r["id"] for r in got if r["removed"]}) >= 70
     assert repeated_passages(documents).count() > 0
     assert repeated_passages(no_documents).count() == 0
+
+
+def test_short_passages_are_found_wherever_they_are_cut(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(300):
+        words = made_up_words(rng, 110)
+        if i % 3:  # without punctuation in every third pair
+            for k in range(rng.randrange(20), 110, rng.randint(17, 20)):
+                words[k] += "."
+        cut = rng.randrange(59)
+        for copy in range(2):
+            around = [made_up_words(rng, rng.randint(0, 80)) for _ in range(2)]
+            rows.append((2 * i + copy, " ".join([*around[0], *words[cut : cut + 51], *around[1]])))
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["id"], r["removed"]) for r in got} == {(i, i % 2 == 1) for i in range(600)}
