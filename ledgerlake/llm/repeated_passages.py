@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, by MinHash banding of paragraphs.
+"""Passages that repeat within or across documents, by MinHash banding of paragraphs.
 
 Copied passages rarely begin where a line or a sentence begins, so paragraphs are
 not taken from the layout.  A paragraph is a run of ``PARAGRAPH_WORDS`` words.  Of
@@ -9,13 +9,13 @@ a whole paragraph, wherever it is cut, and paragraphs leave no gaps.
 1. Each paragraph is a set of word shingles with one hash that identifies it and
    a few MinHash values.  One equal value makes two paragraphs candidates, so the
    bands are as wide as can be and recall is high.
-2. Of all paragraphs with a value, the one of smallest hash is the others' hub.
-   Equal paragraphs count once.  A value that a single document holds links
-   nothing, since only text that other documents repeat is wanted.
-3. At each hub, similarity is decided on the full shingle sets, and paragraphs
-   chained by links become one component.
-4. A component found in more than one document is repeated text.  The document of
-   smallest id keeps it; it can be removed from the others.
+2. Paragraphs of the same document are compared where the document is read.
+3. Of all paragraphs with a value that several documents hold, the one of smallest
+   hash is the others' hub.  Equal paragraphs count once.
+4. At each hub, similarity is decided on the full shingle sets, and paragraphs
+   chained by links, within or across documents, become one component.
+5. A component found in more than one place is repeated text.  The first place, by
+   document id and word, keeps it; it can be removed from the others.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ TILE_PARAGRAPHS = 4_000
 #: Paragraphs compared in one call, about.
 PARAGRAPHS_PER_CALL = 4_000
 
+#: Pairs of paragraphs of the same text that are compared at once.
+PAIRS_AT_ONCE = 10_000
+
 #: Groups of up to so many paragraphs are compared together, larger ones one by one.
 FEW = 16
 
@@ -84,17 +87,71 @@ def _rows(found: list[np.ndarray], names: list[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(c) for c in columns], names))
 
 
+def _minima(starts: np.ndarray, ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """The MinHash values of every paragraph, one row per value."""
+    if not len(starts):
+        return np.zeros((len(_FACTORS), 0), np.int64)
+    bounds = np.stack([starts, ends - SHINGLE + 2], axis=1).ravel()
+    return np.stack([np.minimum.reduceat(np.append(shingles * f, _LARGEST), bounds)[::2].view(np.int64) for f in _FACTORS])
+
+
 def _describe(texts):
-    """The hash and the MinHash values of every paragraph."""
+    """The hash, the first word and the MinHash values of every paragraph."""
     found = []
     for t in texts:
-        starts, ends, shingles = paragraphs(t)
-        bounds = np.stack([starts, ends - SHINGLE + 2], axis=1).ravel()
-        rows = [_prints(starts, ends, shingles)] if len(starts) else np.zeros((1 + len(_FACTORS), 0), np.int64)
-        if len(starts):
-            rows += [np.minimum.reduceat(np.append(shingles * f, _LARGEST), bounds)[::2].view(np.int64) for f in _FACTORS]
-        found.append(np.stack(rows))
-    return (_rows(found, ["print", *_VALUES]),)
+        p = paragraphs(t)
+        found.append(np.concatenate([[_prints(*p), p[0]], _minima(*p)]))
+    return (_rows(found, ["print", "first", *_VALUES]),)
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """How many different numbers each row holds."""
+    rows = np.sort(rows, axis=1)
+    return 1 + (rows[:, 1:] != rows[:, :-1]).sum(axis=1)
+
+
+def _link_within(percent: int):
+    """Links between paragraphs of the same text, as pairs of a paragraph and the smaller hash of the two."""
+
+    def link(texts):
+        found = [paragraphs(t) for t in texts]
+        lengths = np.array([len(shingles) for *_, shingles in found])
+        text = np.repeat(np.arange(len(found)), [len(starts) for starts, *_ in found])
+        if not len(text):
+            return ([[] for _ in texts],)
+        at = np.concatenate([starts for starts, *_ in found]) + (np.cumsum(lengths) - lengths)[text]
+        prints = np.concatenate([_prints(*p) for p in found])
+        own = mixed(text.astype(np.uint64) + np.uint64(1)).view(np.int64)
+        once = np.unique(prints ^ own, return_index=True)[1]
+        minima = np.concatenate([_minima(*p) for p in found], axis=1)[:, once] ^ own[once]
+        at, prints = at[once], prints[once]
+        sets = np.lib.stride_tricks.sliding_window_view(np.concatenate([x for *_, x in found]), PARAGRAPH_WORDS - SHINGLE + 1)
+        pairs, linked = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
+        for value in minima:
+            order = np.argsort(value)
+            value = value[order]
+            begins = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+            sizes = np.diff(np.append(begins, len(value)))
+            for k in np.flatnonzero(sizes > FEW):
+                group = order[begins[k] : begins[k] + sizes[k]]
+                first = similar_groups([np.unique(s) for s in sets[at[group]]], percent, lambda i, others: slice(None))
+                linked.append(np.stack([group, group[first]])[:, first != np.arange(len(group))])
+            few = np.repeat(sizes <= FEW, sizes)
+            for step in range(1, min(FEW, sizes.max())):
+                left = np.flatnonzero(few[step:] & (value[step:] == value[:-step]))
+                a, b = order[left], order[left + step]
+                pairs.append(np.minimum(a, b) * len(at) + np.maximum(a, b))
+        pairs = np.stack(np.divmod(np.unique(np.concatenate(pairs)), len(at)))
+        for start in range(0, pairs.shape[1], PAIRS_AT_ONCE):
+            some = pairs[:, start : start + PAIRS_AT_ONCE]
+            a, b = sets[at[some[0]]], sets[at[some[1]]]
+            either = _distinct(np.concatenate([a, b], axis=1))
+            linked.append(some[:, 100 * (_distinct(a) + _distinct(b) - either) >= percent * either])
+        both = prints[np.concatenate(linked, axis=1)]
+        both = np.stack([both.ravel(), np.tile(both.min(axis=0), 2)])
+        return (_rows([both, *[both[:, :0]] * (len(texts) - 1)], ["print", "first"]),)
+
+    return link
 
 
 def _place(texts):
@@ -102,7 +159,7 @@ def _place(texts):
     found = []
     for t in texts:
         starts, ends, shingles = paragraphs(t)
-        found.append(np.stack([starts, ends, _prints(starts, ends, shingles) if len(starts) else starts]))
+        found.append(np.stack([starts, ends, _prints(starts, ends, shingles)]))
     return (_rows(found, _PLACE),)
 
 
@@ -186,12 +243,12 @@ def _paragraphs_of(texts: DataFrame, describe, names: list[str]) -> DataFrame:
 def repeated_passages(
     documents: DataFrame, document_id: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = LEAST_WORDS
 ) -> DataFrame:
-    """Runs of words that other documents repeat, exactly or with few changes.
+    """Runs of words that stand in several places, exactly or with few changes.
 
     Returns one row per run: ``id`` (the document's, long), ``first_word`` and
     ``last_word`` (counted from 0 between spaces and line breaks), ``component``
-    (the smallest of its paragraphs' components) and ``removed``, false where the
-    document is the one that keeps the text.  Texts that are missing or shorter
+    (the smallest of its paragraphs' components) and ``removed``, false for the
+    first place of the text, by document and word, which keeps it.  Texts that are missing or shorter
     than a paragraph, and rows without an id, have no runs.
     """
     spark = documents.sparkSession
@@ -201,12 +258,16 @@ def repeated_passages(
 
     # equal paragraphs have equal values, so one row stands for all of them
     stored = scratch_dir(spark, "paragraphs")
-    _paragraphs_of(texts, _describe, ["print", *_VALUES]).groupBy("print").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"), *[F.min(v).alias(v) for v in _VALUES]
+    _paragraphs_of(texts, _describe, ["print", "first", *_VALUES]).groupBy("print").agg(
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.min("first").alias("from_word"),
+        F.max("first").alias("to_word"),
+        *[F.min(v).alias(v) for v in _VALUES],
     ).write.parquet(stored)
     classes = spark.read.parquet(stored)
     keys = classes.select("print", "first_id", "last_id", F.explode(F.array(*_VALUES)).alias("value"))
-    # paragraphs of a single document overlap and often share a value, but only links between documents are wanted;
+    # paragraphs of a single document overlap and often share a value, but those are compared where it is read;
     # most values end here, so their rows carry no more than this takes
     shared = keys.groupBy("value").agg(F.min("first_id").alias("from"), F.max("last_id").alias("to")).where("from < to")
     held = keys.select("value", "print", "first_id").join(shared.select("value"), "value").checkpoint()
@@ -228,15 +289,21 @@ def repeated_passages(
     # many small hubs share a task's call; a hub's rows are never parted
     calls = F.pmod(F.xxhash64("hub", "a", "b"), F.lit(max(1, members.count() // PARAGRAPHS_PER_CALL)))
     groups = found.select(F.inline("s")).groupBy(calls.alias("call")).applyInArrow(_compare(percent), "print long, first long")
-    components = connected_components(groups, "print", "first")
+    within = with_results(texts, [F.col("text")], _link_within(percent), "l array<struct<print:long,first:long>>", [])
+    components = connected_components(groups.union(within.select(F.inline("l"))), "print", "first")
 
     known = classes.drop(*_VALUES).join(components, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    across = known.groupBy("component").agg(F.min("first_id").alias("keeper"), F.max("last_id").alias("other")).where("keeper < other")
-    repeated = known.join(across, "component").select("print", "component", "keeper")
+    places = known.groupBy("component").agg(
+        F.min("first_id").alias("keeper"), F.max("last_id").alias("other"), (F.max("to_word") - F.min("from_word")).alias("apart")
+    )
+    # places that overlap are one; words are only compared where all places are in one document
+    several = places.where((F.col("keeper") < F.col("other")) | (F.col("apart") >= PARAGRAPH_WORDS))
+    repeated = known.join(several, "component").select("print", "component", "keeper")
 
     # finding the paragraphs' places again takes less than keeping them all
     hits = _paragraphs_of(texts, _place, _PLACE).join(repeated, "print")
-    hits = hits.withColumn("removed", F.col("id") != F.col("keeper"))
+    kept_to = F.min("last").over(Window.partitionBy("id", "component"))
+    hits = hits.withColumn("removed", (F.col("id") != F.col("keeper")) | (F.col("first") > kept_to))
     order = Window.partitionBy("id", "removed").orderBy("first", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     runs = hits.withColumn("new", F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int"))

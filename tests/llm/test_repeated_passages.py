@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from ledgerlake.llm.repeated_passages import _chained, repeated_passages
+from ledgerlake.llm.repeated_passages import _chained, _link_within, _prints, paragraphs, repeated_passages
 from ledgerlake.llm.shingles import similar_groups
 from tests.llm.conftest import edited, made_up_words
 
@@ -72,3 +72,40 @@ def test_short_passages_are_found_wherever_they_are_cut(spark):
             rows.append((2 * i + copy, " ".join([*around[0], *words[cut : cut + 51], *around[1]])))
     got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["id"], r["removed"]) for r in got} == {(i, i % 2 == 1) for i in range(600)}
+
+
+def test_repeats_within_a_document(spark):
+    rng = random.Random(13)
+    passage = made_up_words(rng, 60)
+    texts, expected = [], []
+    for i, copies in enumerate([30, 3, 0]):
+        words = made_up_words(rng, 100)
+        for _ in range(copies):
+            expected.append((i, len(words)))
+            words += [*passage, *made_up_words(rng, 40)]
+        texts.append((i, " ".join(words)))
+    texts.append((3, "again " * 500))
+    got = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).where("removed")
+    removed = sorted((r["id"], r["first_word"], r["last_word"]) for r in got.collect())
+    # only the very first place keeps the passage
+    assert [i for i, *_ in removed] == [i for i, _ in expected[1:]] + [3]
+    # a few words around a passage may count as changed words of it
+    assert all(start - 8 <= first and last < start + 68 for (_, first, last), (_, start) in zip(removed, expected[1:]))
+    assert removed[-1] == (3, 25, 475)
+
+
+def test_links_within_a_text_are_complete():
+    rng = random.Random(14)
+    passages = [made_up_words(rng, 60) for _ in range(3)]
+    words = [w for i in range(90) for w in edited(rng, passages[i % 3], 2)]
+    texts = [None, " ".join(words).encode(), b"", " ".join(made_up_words(rng, 500)).encode()]
+    linked = {(r["print"], r["first"]) for row in _link_within(80)(texts)[0].to_pylist() for r in row}
+    for text in texts:
+        starts, ends, shingles = paragraphs(text)
+        prints = _prints(starts, ends, shingles).tolist()
+        sets = [set(shingles[a : b - 3].tolist()) for a, b in zip(starts, ends)]
+        alike = {(p, q) for p, s in zip(prints, sets) for q, t in zip(prints, sets) if p != q and len(s & t) >= 0.8 * len(s | t)}
+        # MinHash values may miss a pair now and then, others link it
+        assert len({p for p, _ in alike} - {p for p, _ in linked}) <= 0.02 * len(prints)
+    everything = {p for t in texts for p in _prints(*paragraphs(t)).tolist()}
+    assert linked and {p for link in linked for p in link} <= everything
