@@ -12,10 +12,22 @@ from ledgerlake.llm import decontamination, language_id, near_dup, personal_data
 from ledgerlake.session import scratch_dir
 
 
+#: How far from mere chance (0) to certainty (1) a language must be told.
+LEAST_CERTAINTY = 0.1
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; texts without a letter go."""
-    found = language_id.identify_language(docs, language_id.train(docs))
-    return found.where(F.col("language") != language_id.UNKNOWN).select("row.*")
+    """Keep the documents whose language can be told, and fill in where it is missing; texts without a letter go.
+
+    Where no document has a language to learn from, all texts with a letter stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    chance = 1 / len(model.languages)
+    found = language_id.identify_language(docs, model).where(F.col("language") != language_id.UNKNOWN)
+    told = found.where(F.col("probability") >= chance + LEAST_CERTAINTY * (1 - chance))
+    return told.select(F.col("row").withField("lang", F.coalesce("row.lang", "language")).alias("row")).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

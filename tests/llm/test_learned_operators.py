@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,18 @@ def test_pipeline(spark, sf001):
     kept = mixed.select("doc_id").distinct().count()
     assert 0.4 * documents.count() < kept < documents.count()
     assert not mixed.where("text rlike '[a-z0-9]@[a-z0-9]+[.][a-z]'").count()
+
+
+def test_language_stage(spark, monkeypatch):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [(i, " ".join(WORDS[l].split()[(i * k) % 6] for k in range(1, 9)), l if i % 4 else None) for i in range(80) for l in WORDS]
+    table = spark.createDataFrame([*rows, (80, "12 34", "aa"), (81, "!?", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, table, "").collect()
+    right = {text: l for l in WORDS for text in (r[1] for r in rows) if set(text.split()) <= set(WORDS[l].split())}
+    assert len(kept) >= 0.97 * len(rows) and not {80, 81} & {r["doc_id"] for r in kept}
+    assert sum(r["lang"] == right[r["text"]] for r in kept) >= 0.97 * len(kept)
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == len(rows)
+    unsure = language_id.LanguageModel(["aa", "bb"], np.zeros((language_id.BUCKETS, 2), np.float32))
+    monkeypatch.setattr(language_id, "train", lambda docs: unsure)
+    assert corpus_pipeline.known_language(spark, table, "").count() == 0
