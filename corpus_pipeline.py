@@ -37,9 +37,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark item."""
+    """Drop documents that repeat ten words or more of benchmark items; short answers stand in clean texts, too."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return decontamination.find_benchmark_text(docs, benchmark).where(F.size("places") == 0).select("row.*")
+
+    def passage(place):
+        return place["last"] - place["first"] + 1 >= 10
+
+    return decontamination.find_benchmark_text(docs, benchmark).where(~F.exists("places", passage)).select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

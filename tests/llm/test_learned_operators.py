@@ -146,3 +146,11 @@ def test_language_stage(spark, monkeypatch):
     unsure = language_id.LanguageModel(["aa", "bb"], np.zeros((language_id.BUCKETS, 2), np.float32))
     monkeypatch.setattr(language_id, "train", lambda docs: unsure)
     assert corpus_pipeline.known_language(spark, table, "").count() == 0
+
+
+def test_short_answers_do_not_drop_documents(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("a", "Paris"), ("b", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "We went to Paris."), (2, f"Count: {passage}!"), (3, None)], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path)).collect()} == {1, 3}
