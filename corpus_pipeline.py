@@ -31,9 +31,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, 80 % alike or more."""
-    found = near_dup.near_duplicates(docs, shingle_size=5, percent=80)
-    return docs.join(found.where("id != component").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    """Keep one document of each group of near copies: five-word shingles, 80 % alike or more.
+
+    Rows are told apart by all their columns, since a ``doc_id`` may be missing or used twice.
+    """
+    # the hash passes over missing values, so it is told where they are
+    own = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns], *[F.col(f"`{c}`").isNull() for c in docs.columns])
+    rows = docs.select(own.alias("id"), "text", F.struct("*").alias("row"))
+    found = near_dup.near_duplicates(rows, document_id="id", shingle_size=5, percent=80)
+    return rows.join(found.where("id != component").select("id"), "id", "left_anti").select("row.*").distinct()
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

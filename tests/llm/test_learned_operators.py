@@ -154,3 +154,11 @@ def test_short_answers_do_not_drop_documents(spark, tmp_path):
     spark.createDataFrame([("a", "Paris"), ("b", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "We went to Paris."), (2, f"Count: {passage}!"), (3, None)], "doc_id long, text string")
     assert {r["doc_id"] for r in corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
+def test_near_copies_with_odd_ids(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two + " end"), (2, three), (3, three), (3, "another text"), (4, None), (4, None)]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["text"] or "")[:3] for r in kept) == ["", "a0 ", "ano", "b0 ", "c0 "]
