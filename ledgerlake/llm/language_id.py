@@ -142,7 +142,7 @@ def train(
     idf = np.log((1.0 + total) / (1.0 + frequencies)) + 0.1
     # of a frequent language, only about twice the texts asked for are put in order
     share = (F.pmod(F.xxhash64(F.lit(1), text), F.lit(2**40)) / 2.0**40) * F.col("number")
-    numbers = labelled.groupBy(F.col(language).alias("of")).agg(F.count("*").alias("number"))
+    numbers = labelled.groupBy(F.col(language).alias("of")).agg(F.count_distinct(F.xxhash64(text)).alias("number"))
     # one row per language, far less than the model's own weights for it, so it can go to every task
     labelled = labelled.join(F.broadcast(numbers), F.col(language) == F.col("of")).where(share < 2 * per_language)
     labelled = labelled.select(text, language).distinct()

@@ -189,9 +189,10 @@ def consistent_spans(text: str, found: list[tuple[int, int, int]], weights: np.n
 def train(documents: DataFrame, text: str = "text") -> np.ndarray:
     """Shape weights from the mentions in a bounded, reproducible sample of texts with digits."""
     numeric = documents.select(text).where(F.col(text).rlike("[0-9]{3}"))
+    different = numeric.agg(F.count_distinct(F.xxhash64(text))).first()[0]
     # only about twice the texts asked for are put in order
-    share = F.pmod(F.xxhash64(text), F.lit(2**40)) / 2.0**40 * numeric.count()
-    sample = numeric.where(share < 2 * SAMPLE_DOCUMENTS).orderBy(F.xxhash64(text)).limit(SAMPLE_DOCUMENTS)
+    share = F.pmod(F.xxhash64(text), F.lit(2**40)) / 2.0**40 * different
+    sample = numeric.where(share < 2 * SAMPLE_DOCUMENTS).distinct().orderBy(F.xxhash64(text)).limit(SAMPLE_DOCUMENTS)
 
     def describe(texts):
         rows = [mentions(t, exact_spans(t)) for t in texts]

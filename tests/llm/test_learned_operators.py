@@ -162,3 +162,16 @@ def test_near_copies_with_odd_ids(spark):
     rows = [(1, one), (1, one), (None, two), (None, two + " end"), (2, three), (3, three), (3, "another text"), (4, None), (4, None)]
     kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r["text"] or "")[:3] for r in kept) == ["", "a0 ", "ano", "b0 ", "c0 "]
+
+
+def test_samples_hold_different_texts(spark, monkeypatch):
+    copies = spark.range(60_000).selectExpr("concat('der und nicht ', id % 3) text", "'bb' lang")
+    others = spark.range(50).selectExpr("concat('the with from ', id) text", "'aa' lang")
+    assert language_id.train(copies.union(others), per_language=3).languages == ["aa", "bb"]
+    # made-up numbers: one text with a telephone number many times, and others with an address each
+    texts = spark.range(2_000).selectExpr("if(id < 1950, 'call 555-010-0199', concat('from 10.0.0.', id - 1800)) text")
+    monkeypatch.setattr(personal_data, "SAMPLE_DOCUMENTS", 51)
+    seen = []
+    monkeypatch.setattr(personal_data, "learn_shapes", lambda shapes, kinds: seen.extend(kinds))
+    personal_data.train(texts)
+    assert len(seen) == 51
