@@ -4,14 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-#: Rows handed to the function at once; whole texts of so many rows fit a worker easily.
-ROWS_AT_ONCE = 1024
+#: Rows and bytes of text handed to the function at once; only a single longer text exceeds the latter.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1024, 8 << 20
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts that keep to both bounds."""
+    sizes = np.zeros(batch.num_rows, np.int64)
+    for column in batch.columns:
+        if pa.types.is_binary(column.type) or pa.types.is_string(column.type):
+            sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        elif pa.types.is_list(column.type):
+            sizes += 4 * pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes), 0
+    while start < batch.num_rows:
+        fitting = np.searchsorted(ends, ends[start] - sizes[start] + BYTES_AT_ONCE, "right")
+        stop = max(start + 1, min(int(fitting), start + ROWS_AT_ONCE))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 def with_results(
@@ -36,8 +54,7 @@ def with_results(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in _parts(batch):
                 results = function(*[part.column(i).to_pylist() for i in range(1, part.num_columns)])
                 arrays = [values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=names)

@@ -5,11 +5,14 @@ Each function takes ``(spark, tables_dir)`` and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     chat_perspectives,
+    chunked_bpe,
     decontamination,
     language_id,
     license_scan,
@@ -17,9 +20,11 @@ from ledgerlake.llm import (
     personal_data,
     repeated_passages,
     source_mix,
+    token_alignment,
     topk_search,
     url_filter,
 )
+from ledgerlake.session import scratch_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -143,3 +148,42 @@ def repeated_passages_of_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that more than one document holds."""
     found = repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def _vocabulary(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with a byte-level BPE, and decoded again."""
+    vocabulary = _vocabulary("byte_bpe_50k.json")
+    encoded = chunked_bpe.encode(_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
+    decoded = chunked_bpe.decode(encoded.select("row.doc_id", "ids"), vocabulary)
+    return decoded.select(
+        "row.doc_id",
+        F.size("row.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("row.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens of two tokenizers aligned, with the corpus-wide support of the links."""
+    aligned = token_alignment.align(
+        _table(spark, tables_dir, "documents"),
+        _vocabulary("byte_bpe_50k.json"),
+        _vocabulary("piece_bpe_32k.model"),
+        keep=["doc_id"],
+    )
+    folder = scratch_dir(spark, "alignment")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned.select("row.doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links").write.parquet(folder)
+    supported = token_alignment.link_support(
+        spark.read.parquet(folder).withColumn("n_links", F.size("links").cast("long")),
+        keep=["doc_id", "n_a", "n_b", "groups_sha256", "n_links"],
+    )
+    n_links = F.col("row.n_links")
+    return supported.select(
+        "row.doc_id", "row.n_a", "row.n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "row.groups_sha256"
+    )
