@@ -133,6 +133,12 @@ def read_table(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(table)
 
 
+def read_published(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current version of a table that is replaced as a whole; None before it is first published."""
+    folder = storage.current(spark, table)
+    return None if folder is None else spark.read.parquet(folder)
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -212,5 +218,7 @@ def run_log(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def recover_lake(spark: SparkSession, lake: Lake) -> None:
     """Finish table swaps that a stopped job left half done."""
-    for folder in ("silver", "silver/transactions", "silver/accounts", "gold", "control", "control/processed_dates"):
-        storage.recover(spark, f"{lake.root.rstrip('/')}/{folder}")
+    accounts = storage.current(spark, lake.silver_accounts)
+    for folder in (lake.bronze_transactions, lake.bronze_accounts, lake.silver_transactions, accounts, lake._p("control"), lake.processed_dates):
+        if folder is not None:
+            storage.recover(spark, folder)

@@ -27,6 +27,7 @@ from ledgerlake.jobs.lake import (
     log_step,
     log_steps,
     read_partitioned,
+    read_published,
     read_table,
     recover_lake,
     utc_now,
@@ -34,7 +35,7 @@ from ledgerlake.jobs.lake import (
 from ledgerlake.plans import gold, quality, silver
 from ledgerlake.session import checkpoint_root
 from ledgerlake.sinks import storage
-from ledgerlake.sources.csv_files import read_csv_records, with_lineage
+from ledgerlake.sources.csv_files import headers_of, read_csv_records, with_lineage
 
 FILE_DATE = re.compile(r"(\d{4}-\d{2}-\d{2})")
 
@@ -110,43 +111,63 @@ def load_bronze_dates(
     staging folder; each date's folder is then moved into place.  A date
     whose files are header-only gets an empty partition.  Returns rows per date.
     """
-    spec = ENTITIES[entity]
     table = _bronze_table(lake, entity)
     instant = ingested_at or utc_now()
-    dates = sorted(files_by_date)
-    for d in dates:
+    for d in sorted(files_by_date):
         leaf = storage.partition_path(table, schemas.PARTITION, d.isoformat())
         if storage.exists(spark, leaf):
-            raise storage.TargetExists(f"target path already exists: {leaf}")
-    if not dates:
+            raise storage.TargetExists(f"{leaf} is written only once and is already there")
+    if not files_by_date:
         return {}
+    # A partition has an optional column only if one of its files does, so dates are written in up to two groups.
+    wide = _dates_with_optional_columns(spark, lake, entity, files_by_date)
+    counts: dict[dt.date, int] = {}
+    for dates in ([d for d in files_by_date if d not in wide], [d for d in files_by_date if d in wide]):
+        if dates:
+            counts |= _load_date_group(spark, lake, entity, {d: files_by_date[d] for d in dates}, run_id, instant)
+    return counts
+
+
+def _dates_with_optional_columns(spark: SparkSession, lake: Lake, entity: str, files_by_date: dict[dt.date, list[str]]) -> set[dt.date]:
+    optional = set(ENTITIES[entity]["optional"])
+    if not optional:
+        return set()
+    headers = headers_of(spark, [lake.landing_file(n) for names in files_by_date.values() for n in names])
+    return {_date_of(path.rpartition("/")[2]) for header, paths in headers.items() if optional & set(header.split(",")) for path in paths}
+
+
+def _load_date_group(
+    spark: SparkSession, lake: Lake, entity: str, files_by_date: dict[dt.date, list[str]], run_id: str, instant: dt.datetime
+) -> dict[dt.date, int]:
+    """Write the files' records once, partitioned by date, check them, and move each date into place."""
+    spec, table, dates = ENTITIES[entity], _bronze_table(lake, entity), sorted(files_by_date)
     paths = [lake.landing_file(n) for d in dates for n in files_by_date[d]]
-    records = read_csv_records(spark, paths, fields=spec["fields"], optional_leading=spec["optional"])
-    rows = with_lineage(records, run_id, instant)
-    # The partition value comes from each record's own file name.
-    rows = rows.withColumn(schemas.PARTITION, F.to_date(F.regexp_extract("_source_file", r"(\d{4}-\d{2}-\d{2})", 1)))
+    rows = _with_delivery_date(with_lineage(read_csv_records(spark, paths, spec["fields"], spec["optional"]), run_id, instant))
     staging = f"{table.rstrip('/')}/.load-{uuid.uuid4().hex[:12]}"
     try:
         ingested = storage.write_counted(rows, staging, partition_by=[schemas.PARTITION])
-        counts = {}
+        counts = dict.fromkeys(dates, 0)
         if storage.list_names(spark, staging, f"{schemas.PARTITION}=*"):
             staged = spark.read.schema(rows.schema).parquet(staging)
-            counts = {r[0]: r[1] for r in staged.groupBy(schemas.PARTITION).count().collect()}
+            counts |= {r[0]: r[1] for r in staged.groupBy(schemas.PARTITION).count().collect()}
         storage.check_count(staging, sum(counts.values()), ingested)
-        empty_schema = rows.drop(schemas.PARTITION).schema
         for d in dates:
             leaf = storage.partition_path(table, schemas.PARTITION, d.isoformat())
             src = storage.partition_path(staging, schemas.PARTITION, d.isoformat())
             if storage.exists(spark, src):
                 storage.rename(spark, src, leaf)
             else:
-                storage.write_once(_empty(spark, empty_schema), leaf)
-            counts.setdefault(d, 0)
+                storage.write_once(_empty(spark, rows.drop(schemas.PARTITION).schema), leaf)
         return counts
     finally:
         storage.delete(spark, staging)
 
 
+def _with_delivery_date(rows: DataFrame) -> DataFrame:
+    """Add the partition column, the date in each record's own file name."""
+    return rows.withColumn(schemas.PARTITION, F.to_date(F.regexp_extract("_source_file", r"(\d{4}-\d{2}-\d{2})", 1)))
+
+
 def load_bronze_day(
     spark: SparkSession, lake: Lake, entity: str, target_date: dt.date, run_id: str, ingested_at: dt.datetime | None = None
 ) -> int:
@@ -167,7 +188,9 @@ def load_bronze_codes(spark: SparkSession, lake: Lake, run_id: str, ingested_at:
     def run() -> int:
         path = lake.landing_file(name)
         records = read_csv_records(spark, [path], fields=schemas.CODE_FIELDS)
-        return storage.write_once(with_lineage(records, run_id, ingested_at or utc_now()), lake.bronze_codes)
+        if storage.current(spark, lake.bronze_codes) is not None:
+            raise storage.TargetExists(f"{lake.bronze_codes} is written only once and is already there")
+        return storage.publish(with_lineage(records, run_id, ingested_at or utc_now()), lake.bronze_codes)
 
     return _logged(spark, lake, run_id, "bronze_transaction_codes", "bronze", None, run)
 
@@ -187,7 +210,7 @@ def bronze_accounts(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def bronze_codes(spark: SparkSession, lake: Lake) -> DataFrame:
-    found = read_table(spark, lake.bronze_codes)
+    found = read_published(spark, lake.bronze_codes)
     return found if found is not None else _empty(spark, schemas.bronze_schema(schemas.CODE_FIELDS, partitioned=False))
 
 
@@ -210,7 +233,7 @@ def run_silver_static(spark: SparkSession, lake: Lake, run_id: str, on_violation
             silver.silver_accounts(bronze_accounts(spark, lake)), lake.silver_accounts, partition_by=[ACCOUNT_VERSION]
         ),
     )
-    violations = quality.indicator_violations(spark.read.parquet(lake.silver_codes)).first()["violations"]
+    violations = quality.indicator_violations(read_published(spark, lake.silver_codes)).first()["violations"]
     quality.enforce("silver_transaction_codes", violations, on_violation, "with invalid debit_credit_indicator")
     return {
         "codes_rows": codes_rows,
@@ -225,7 +248,7 @@ ACCOUNT_VERSION = "_record_valid_from"
 
 def silver_accounts(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver account history (stored with one folder per effective date)."""
-    found = read_table(spark, lake.silver_accounts)
+    found = read_published(spark, lake.silver_accounts)
     if found is None:
         return silver.silver_accounts(bronze_accounts(spark, lake).limit(0))
     return found.select(*schemas.SILVER_ACCOUNT_COLUMNS)
@@ -240,7 +263,8 @@ def update_silver_accounts(spark: SparkSession, lake: Lake, run_id: str, restate
     moved into place on its own, so a stopped run leaves whole dates only and
     the next run completes the rest.
     """
-    have = {d for d in (_date_of(n) for n in storage.list_names(spark, lake.silver_accounts, f"{ACCOUNT_VERSION}=*")) if d}
+    table = storage.current(spark, lake.silver_accounts)
+    have = {_date_of(n) for n in storage.list_names(spark, table, f"{ACCOUNT_VERSION}=*")} if table else set()
     landed = _bronze_dates(spark, lake.bronze_accounts)
     new_dates = sorted((landed - have) | (landed & set(restate)))
     if not new_dates:
@@ -248,11 +272,15 @@ def update_silver_accounts(spark: SparkSession, lake: Lake, run_id: str, restate
 
     def build() -> int:
         source = bronze_accounts(spark, lake).where(F.col(schemas.PARTITION).isin(new_dates))
-        staging = f"{lake.silver_accounts.rstrip('/')}/.add-{uuid.uuid4().hex[:12]}"
+        if table is None:
+            return storage.publish(silver.silver_accounts(source), lake.silver_accounts, partition_by=[ACCOUNT_VERSION])
+        staging = f"{table}/.add-{uuid.uuid4().hex[:12]}"
         try:
             written = storage.write_counted(silver.silver_accounts(source), staging, partition_by=[ACCOUNT_VERSION])
-            for name in storage.list_names(spark, staging, f"{ACCOUNT_VERSION}=*"):
-                storage.swap_in(spark, f"{staging}/{name}", f"{lake.silver_accounts.rstrip('/')}/{name}")
+            for d in new_dates:
+                name = f"{ACCOUNT_VERSION}={d.isoformat()}"
+                storage.make_dir(spark, f"{staging}/{name}")  # stays empty for a date without records
+                storage.swap_in(spark, f"{staging}/{name}", f"{table}/{name}")
         finally:
             storage.delete(spark, staging)
         return written
@@ -341,10 +369,9 @@ def _build_silver_dates(spark: SparkSession, lake: Lake, dates: Iterable[dt.date
             # The date's gold states are moved aside before its silver changes and put back after,
             # so a stop in between leaves them missing (recomputed by gold), never stale.
             aside = [storage.set_aside(spark, storage.partition_path(t, schemas.PARTITION, d.isoformat())) for t in state_staging]
-            if storage.exists(spark, src):
-                storage.swap_in(spark, src, leaf)
-            else:
-                storage.publish(_empty(spark, schema), leaf)
+            if not storage.exists(spark, src):
+                storage.write_counted(_empty(spark, schema), src)
+            storage.swap_in(spark, src, leaf)
             for table, table_staging in state_staging.items():
                 _place_state(spark, table_staging, table, d)
             for old in aside:
@@ -443,17 +470,18 @@ def run_gold(
     run_id: str,
     computed_at: dt.datetime | None = None,
     builders: dict | None = None,
+    models: Iterable[str] = GOLD_MODELS,
 ) -> list[dict]:
     """Publish the daily, then the weekly report; stop at the first failure.
 
-    Each report is staged beside the published one and promoted only when
-    finished; a failed report's staging is removed and its published version
-    stays.  Returns this run's log entries.
+    Each report is written beside the published one and promoted only when
+    finished; after a failure the published version stays.  ``models`` can name
+    just one of them.  Returns this run's log entries.
     """
     instant = computed_at or utc_now()
     plan = builders or _gold_builders(spark, lake, run_id, instant)
     entries = []
-    for model in GOLD_MODELS:
+    for model in models:
         build, target = plan[model]
         started = utc_now()
         try:
@@ -493,17 +521,29 @@ def full_lake_build(
     run_id: str,
     computed_at: dt.datetime | None = None,
     ingested_at: dt.datetime | None = None,
+    dates_at_once: int | None = None,
 ) -> DataFrame:
-    """Take every landed file through bronze, silver and gold; return the published daily report."""
+    """Take every landed file through bronze, silver and gold; return the published daily report.
+
+    A build that stopped can be run again: the code list and the delivery dates that it
+    loaded stay as they are, and what it had only half written was never visible.
+    Transaction files are loaded ``dates_at_once`` delivery dates at a time, oldest first
+    (all at once by default); a stop loses no more than one such group.
+    """
     recover_lake(spark, lake)
     instant = computed_at or utc_now()
-    load_bronze_codes(spark, lake, run_id, ingested_at)
-    for entity in ("accounts", "transactions"):
-        load_and_log(spark, lake, entity, landed_files(spark, lake, entity), run_id, ingested_at)
+    if storage.current(spark, lake.bronze_codes) is None:
+        load_bronze_codes(spark, lake, run_id, ingested_at)
+    for entity, size in (("accounts", None), ("transactions", dates_at_once)):
+        loaded = _bronze_dates(spark, _bronze_table(lake, entity))
+        files = {d: n for d, n in sorted(landed_files(spark, lake, entity).items()) if d not in loaded}
+        dates = list(files)
+        for i in range(0, len(dates), size or len(dates) or 1):
+            load_and_log(spark, lake, entity, {d: files[d] for d in dates[i : i + (size or len(dates))]}, run_id, ingested_at)
     run_silver_static(spark, lake, run_id, on_violation="report")
     run_silver_dates(spark, lake, landed_files(spark, lake, "transactions"), run_id, on_violation="report")
     run_gold(spark, lake, run_id, instant)
-    return spark.read.parquet(lake.gold_daily)
+    return read_published(spark, lake.gold_daily)
 
 
 def _bronze_dates(spark: SparkSession, table: str) -> set[dt.date]:
@@ -527,7 +567,7 @@ def historical_backfill(
     silver accounts and gold are rebuilt once at the end.
     """
     recover_lake(spark, lake)
-    if not storage.exists(spark, lake.bronze_codes):
+    if storage.current(spark, lake.bronze_codes) is None:
         load_bronze_codes(spark, lake, run_id, ingested_at)
     status = {}
     for entity in ("transactions", "accounts"):
@@ -607,7 +647,7 @@ def run_incremental(
     if not pending:
         return None
     day = pending[0]
-    if not storage.exists(spark, lake.bronze_codes):
+    if storage.current(spark, lake.bronze_codes) is None:
         load_bronze_codes(spark, lake, run_id, ingested_at)
     # Account files come on days of their own, too: those up to this date belong to this run, and those
     # after the last transaction delivery to the last one.
@@ -683,7 +723,7 @@ def scheduled_run(
     if not new:
         return []
     run_date = run_at.date()
-    if any(e == "transaction_codes" for _, e in new) and not storage.exists(spark, lake.bronze_codes):
+    if any(e == "transaction_codes" for _, e in new) and storage.current(spark, lake.bronze_codes) is None:
         code_file = [n for n, e in new if e == "transaction_codes"][0]
         load_bronze_codes(spark, lake, run_id, name=code_file)
     touched: dict[str, dict[dt.date, list[str]]] = {"transactions": {}, "accounts": {}}
@@ -774,7 +814,7 @@ def merge_weekly_report(
     instant = computed_at or utc_now()
     txns = silver_transactions(spark, lake)
     accounts = silver_accounts(spark, lake)
-    published = read_table(spark, lake.gold_weekly)
+    published = read_published(spark, lake.gold_weekly)
     key = ["account_id", "week_start_date"]
     touched = (
         txns.where(F.col(schemas.PARTITION).isin(new_delivery_dates) & F.col("_is_resolvable"))
@@ -816,7 +856,7 @@ def run_quarantine(spark: SparkSession, lake: Lake, run_id: str) -> dict:
     codes = bronze_codes(spark, lake)
     bad = quality.quarantine_bad_transactions(bronze, codes)
     q_rows = storage.publish(bad, lake.quarantine)
-    keys = spark.read.parquet(lake.quarantine).select("_source_file", schemas.ROW_NUMBER)
+    keys = read_published(spark, lake.quarantine).select("_source_file", schemas.ROW_NUMBER)
     numbered = silver.silver_transactions(bronze, codes, keep_row_number=True)
     clean = numbered.join(keys, ["_source_file", schemas.ROW_NUMBER], "left_anti").drop(schemas.ROW_NUMBER)
     c_rows = storage.publish(clean, lake.silver_clean, partition_by=[schemas.PARTITION])

@@ -1,12 +1,11 @@
 """Parquet writes with publish semantics, through Hadoop's FileSystem API.
 
 A table is a directory of Parquet part files.  Writers never expose a
-half-written directory: data goes to a hidden sibling (a name starting with
-'.', which Spark's partition discovery skips), is verified there, and is then
-moved into place with directory renames.  The previous version is kept under
-another hidden name until the new one is in place.  On object stores whose
-rename is not atomic the same calls still work, but the swap is only as
-atomic as the store's rename.
+half-written directory.  Write-once tables and single partitions go to a hidden
+sibling (a name starting with '.', which Spark's partition discovery skips), are
+verified there, and are then moved into place with directory renames.  Tables that
+are replaced as a whole have two slots and a marker that says which one is
+current (:func:`publish`).
 """
 
 from __future__ import annotations
@@ -100,7 +99,7 @@ def _sibling(path: str, tag: str) -> str:
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -162,7 +161,7 @@ def write_once(df: DataFrame, target: str, verify: bool = True) -> int:
     """
     spark = df.sparkSession
     if exists(spark, target):
-        raise TargetExists(f"target path already exists: {target}")
+        raise TargetExists(f"{target} is written only once and is already there")
     staged = _sibling(target, "staging")
     try:
         written = write_counted(df, staged)
@@ -170,38 +169,63 @@ def write_once(df: DataFrame, target: str, verify: bool = True) -> int:
             found = spark.read.schema(df.schema).parquet(staged).count()
             check_count(staged, found, written)
         if exists(spark, target):
-            raise TargetExists(f"target path already exists: {target}")
+            raise TargetExists(f"{target} is written only once and is already there")
         rename(spark, staged, target)
     finally:
         delete(spark, staged)
     return written
 
 
+#: Markers of a published table, one per version: ``_version-<number>-<slot>``.
+_MARKER = "_version-"
+
+
+def current(spark: SparkSession, table: str) -> str | None:
+    """The folder with the newest whole version of a published table; None before the first."""
+    markers = list_names(spark, table, f"{_MARKER}*")
+    return f"{table.rstrip('/')}/{markers[-1][-1]}" if markers else None
+
+
 def publish(
     df: DataFrame,
     target: str,
     check: Callable[[DataFrame], None] | None = None,
     partition_by: list[str] | None = None,
 ) -> int:
-    """Replace ``target`` with ``df``: write to a hidden staging sibling, check it, then swap.
-
-    ``check`` receives the staged data read back; if it raises, staging is
-    removed and the published version stays as it was.  Returns rows written.
+    """Make ``df`` the newest version of the table ``target``; returns the rows written.
+
+    A table has two slots, ``a`` and ``b``.  The new version is written to the slot
+    that is not current and read back by ``check``.  An empty marker file, created in
+    one step, then makes it current.  Readers who ask :func:`current` therefore find a
+    whole version at any time, and those still reading the previous one keep it until
+    the publish after this.  A stop or a failed check leaves the current version alone.
+    ``df`` may read the current version.
     """
     spark = df.sparkSession
-    staged = _sibling(target, "staging")
-    try:
-        written = write_counted(df, staged, partition_by=partition_by)
-        if check is not None:
-            check(spark.read.schema(df.schema).parquet(staged))
-        if partition_by and not exists(spark, staged):
-            spark.createDataFrame([], df.schema).write.partitionBy(*partition_by).parquet(staged)
-        swap_in(spark, staged, target)
-    finally:
-        delete(spark, staged)
+    markers = list_names(spark, target, f"{_MARKER}*")
+    number, slot = (int(markers[-1][len(_MARKER) : -2]) + 1, "ab"[markers[-1][-1] == "a"]) if markers else (1, "a")
+    folder = f"{target.rstrip('/')}/{slot}"
+    written = write_counted(df, folder, mode="overwrite", partition_by=partition_by)
+    if check is not None:
+        check(spark.read.schema(df.schema).parquet(folder))
+    write_text(spark, f"{target.rstrip('/')}/{_MARKER}{number:010d}-{slot}", "")
     return written
 
 
+def empty_out(spark: SparkSession, folder: str) -> None:
+    """Overwrite a folder of table files with no rows, so that nothing it held can be read again."""
+    if exists(spark, folder):
+        spark.range(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
+def outdated(spark: SparkSession, table: str) -> list[str]:
+    """Folders of a table that readers no longer see: the slot that is not current, and what stopped jobs left."""
+    root, now = table.rstrip("/"), current(spark, table)
+    slots = [f"{root}/{slot}" for slot in "ab" if now is not None and f"{root}/{slot}" != now]
+    inside = [f"{folder}/{name}" for folder in {root, now or root} for name in list_names(spark, folder, ".*-*")]
+    return [folder for folder in slots + inside if exists(spark, folder) and not folder.endswith(".crc")]
+
+
 def append(df: DataFrame, target: str) -> int:
     """Append rows to a table (new part files; earlier files are never changed)."""
     return write_counted(df, target, mode="append")

@@ -9,12 +9,14 @@ optional column reads as NULL for files that do not carry it.
 
 A record with fewer fields than its header is filled up with ''.  One with more
 would shift its values into the wrong columns, so it stops the load.
+:func:`audit_records` finds such records beforehand.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,8 +29,11 @@ from ledgerlake.sinks import storage
 #: Headers read at the same time.
 HEADER_READERS = 16
 
-#: Receives the first field past the header's columns.
-BEYOND = "__beyond"
+#: Receives the text of a record whose number of fields is not the header's.
+UNEVEN = "__uneven"
+
+#: A quoted field, from one separator to the next; its commas separate nothing.
+_QUOTED = r'(?<=^|,)"(?:[^"]|"")*+"(?=,|$)'
 
 
 class LineageCollision(ValueError):
@@ -41,8 +46,58 @@ def _header(spark: SparkSession, path: str) -> str:
     return storage.read_first_line(spark, path)
 
 
-def _header_columns(header: str) -> list[str]:
-    return header.split(",")
+def headers_of(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Header line -> files that have it; raises FileNotFoundError for a missing path and for no paths at all."""
+    if not paths:
+        raise FileNotFoundError("no source files given")
+    by_header: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        for path, header in zip(paths, readers.map(lambda p: _header(spark, p), paths)):
+            by_header.setdefault(header, []).append(path)
+    return by_header
+
+
+def _parsed(spark: SparkSession, columns: list[str], paths: list[str]) -> DataFrame:
+    """Records of files with one header, their file, order, and whether they have too many fields.
+
+    The parser marks records with another number of fields than the header.  Only
+    those few are counted again, since a missing last field and an empty extra one
+    both read as NULL.
+    """
+    schema = StructType([StructField(c, StringType(), True) for c in [*columns, UNEVEN]])
+    separators = F.length(F.regexp_replace(F.regexp_replace(UNEVEN, _QUOTED, ""), "[^,]", ""))
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", UNEVEN)
+        .csv(paths)
+        .withColumn("_source_file", F.col("_metadata.file_name"))
+        .withColumn("__order", F.monotonically_increasing_id())
+        .withColumn("__long", F.coalesce(separators >= len(columns), F.lit(False)))
+    )
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Records with their 1-based place in their file."""
+    in_file = Window.partitionBy("_source_file").orderBy("__order")
+    return records.withColumn(schemas.ROW_NUMBER, F.row_number().over(in_file).cast("bigint"))
+
+
+def audit_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Per file with records: ``file_name``, ``records``, ``long_records`` and ``first_long_record``.
+
+    Long records have more fields than the file's header; the first one's place is NULL without any.
+    """
+    parts = [_parsed(spark, header.split(","), group) for header, group in headers_of(spark, paths).items()]
+    flags = reduce(DataFrame.unionByName, [p.select("_source_file", "__order", "__long") for p in parts])
+    return _numbered(flags).groupBy(F.col("_source_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("__long").alias("long_records"),
+        F.min(F.when(F.col("__long"), F.col(schemas.ROW_NUMBER))).alias("first_long_record"),
+    )
 
 
 def read_csv_records(
@@ -59,50 +114,27 @@ def read_csv_records(
     the headers is used.  Optional columns are NULL for files without them.
     Raises FileNotFoundError for a missing path before reading anything.
     """
-    if not paths:
-        raise FileNotFoundError("no source files given")
-    by_header: dict[str, list[str]] = {}
-    with ThreadPoolExecutor(HEADER_READERS) as readers:
-        for path, header in zip(paths, readers.map(lambda p: _header(spark, p), paths)):
-            by_header.setdefault(header, []).append(path)
-    seen: list[str] = []
-    for header in by_header:
-        for c in _header_columns(header):
-            if c in schemas.LINEAGE or c == schemas.ROW_NUMBER:
-                raise LineageCollision(f"the file's header uses the name of a lineage column: {c}")
-            if c not in seen:
-                seen.append(c)
+    by_header = {tuple(header.split(",")): group for header, group in headers_of(spark, paths).items()}
+    seen = list(dict.fromkeys(c for columns in by_header for c in columns))
+    taken = [c for c in seen if c in schemas.LINEAGE or c == schemas.ROW_NUMBER]
+    if taken:
+        raise LineageCollision(f"the file's header uses the name of a lineage column: {taken[0]}")
     if fields is None:
         payload = seen
     else:
         lead = [c for c in (optional_leading or []) if c in seen]
         payload = lead + list(fields) + [c for c in seen if c not in lead and c not in fields]
     filled = set(payload) - set(optional_leading or [])
-    stacked = None
-    for header, group in by_header.items():
-        cols = _header_columns(header)
-        schema = StructType([StructField(c, StringType(), True) for c in [*cols, BEYOND]])
-        source = F.col("_metadata.file_name")
-        too_long = F.raise_error(F.concat(F.lit("a record has more fields than its header in "), source))
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(group)
-            .select(
-                *[
-                    F.coalesce(F.col(c), F.lit("")).alias(c) if c in cols else F.lit("" if c in filled else None).cast("string").alias(c)
-                    for c in payload
-                ],
-                F.when(F.col(BEYOND).isNotNull(), too_long).otherwise(source).alias("_source_file"),
-            )
-            .withColumn("__order", F.monotonically_increasing_id())
-        )
-        stacked = df if stacked is None else stacked.unionByName(df)
-    w = Window.partitionBy("_source_file").orderBy("__order")
-    return stacked.select(F.row_number().over(w).cast("bigint").alias(schemas.ROW_NUMBER), *payload, "_source_file")
+    too_long = F.raise_error(F.concat(F.lit("a record has more fields than its header in "), F.col("_source_file")))
+    parts = []
+    for columns, group in by_header.items():
+        values = [
+            F.coalesce(F.col(c), F.lit("")).alias(c) if c in columns else F.lit("" if c in filled else None).cast("string").alias(c)
+            for c in payload
+        ]
+        source = F.when(F.col("__long"), too_long).otherwise(F.col("_source_file")).alias("_source_file")
+        parts.append(_parsed(spark, list(columns), group).select(*values, source, "__order"))
+    return _numbered(reduce(DataFrame.unionByName, parts)).select(schemas.ROW_NUMBER, *payload, "_source_file")
 
 
 def with_lineage(records: DataFrame, run_id: str, ingested_at: dt.datetime) -> DataFrame:

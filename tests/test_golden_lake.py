@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from ledgerlake.jobs import pipeline
-from ledgerlake.jobs.lake import Lake, run_log
+from ledgerlake.jobs.lake import Lake, read_published, run_log
 
 D = dt.date
 RUN = "golden-run"
@@ -89,7 +89,7 @@ def test_silver_accounts_versions(spark, lake):
 
 
 def test_silver_codes_flag(spark, lake):
-    rows = spark.read.parquet(lake.silver_codes).orderBy("transaction_code").collect()
+    rows = read_published(spark, lake.silver_codes).orderBy("transaction_code").collect()
     flags = {r["transaction_code"]: r["affects_balance"] for r in rows}
     assert flags == {"PUR": True, "PAY": True, "FEE": True, "INT": False, "REF": None}
 
@@ -106,7 +106,7 @@ def test_silver_transactions(spark, lake):
 
 
 def test_daily_summary(spark, lake):
-    rows = {r["transaction_date"]: r for r in spark.read.parquet(lake.gold_daily).collect()}
+    rows = {r["transaction_date"]: r for r in read_published(spark, lake.gold_daily).collect()}
     assert set(rows) == {D(2024, 1, 1), D(2024, 1, 7), D(2024, 1, 8), None}
     got = {
         d: (
@@ -140,7 +140,7 @@ def test_weekly_summary(spark, lake):
             r["total_interest"],
             r["closing_balance"],
         )
-        for r in spark.read.parquet(lake.gold_weekly).collect()
+        for r in read_published(spark, lake.gold_weekly).collect()
     }
     w1, w2 = D(2024, 1, 1), D(2024, 1, 8)
     assert rows == {
@@ -209,9 +209,9 @@ def test_gold_from_kept_state_equals_a_rebuild_from_silver(spark):
         return gold.weekly_account_summary(pipeline.silver_transactions(spark, lk), pipeline.silver_accounts(spark, lk), RUN, AT)
 
     def weekly_matches():
-        return _weekly_rows(spark.read.parquet(lk.gold_weekly)) == _weekly_rows(direct_weekly())
+        return _weekly_rows(read_published(spark, lk.gold_weekly)) == _weekly_rows(direct_weekly())
 
-    assert _daily_rows(spark.read.parquet(lk.gold_daily)) == _daily_rows(direct())
+    assert _daily_rows(read_published(spark, lk.gold_daily)) == _daily_rows(direct())
     assert weekly_matches()
     for table in [lk.gold_daily_state]:
         assert storage.list_names(spark, table, "date=*") == ["date=2024-01-01", "date=2024-01-07", "date=2024-01-08"]
@@ -219,7 +219,7 @@ def test_gold_from_kept_state_equals_a_rebuild_from_silver(spark):
     # A stop between a silver swap and its state leaves that state missing; gold computes it again.
     shutil.rmtree(os.path.join(lk.gold_daily_state, "date=2024-01-08"))
     pipeline.run_gold(spark, lk, RUN, AT)
-    assert _daily_rows(spark.read.parquet(lk.gold_daily)) == _daily_rows(direct())
+    assert _daily_rows(read_published(spark, lk.gold_daily)) == _daily_rows(direct())
     assert weekly_matches()
     assert "date=2024-01-08" in storage.list_names(spark, lk.gold_daily_state, "date=*")
 
@@ -229,7 +229,7 @@ def test_gold_from_kept_state_equals_a_rebuild_from_silver(spark):
     pipeline.add_bronze_files(spark, lk, "transactions", D(2024, 1, 7), ["transactions_2024-01-07_late.csv"], RUN)
     pipeline.run_silver_dates(spark, lk, [D(2024, 1, 7)], RUN, on_violation="report")
     pipeline.run_gold(spark, lk, RUN, AT)
-    after = _daily_rows(spark.read.parquet(lk.gold_daily))
+    after = _daily_rows(read_published(spark, lk.gold_daily))
     assert after == _daily_rows(direct())
     assert weekly_matches()
     assert next(r for r in after if r["transaction_date"] == D(2024, 1, 1))["total_transactions"] == 5

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import pipeline
-from ledgerlake.jobs.lake import Lake, run_log
+from ledgerlake.jobs.lake import Lake, read_published, run_log
 from ledgerlake.sinks import storage
 from ledgerlake.sources.csv_files import LineageCollision, read_csv_records
 
@@ -84,8 +84,10 @@ def test_publish_keeps_old_table_when_check_fails(spark):
 
     with pytest.raises(AssertionError):
         storage.publish(spark.range(10), target, check=reject)
-    assert spark.read.parquet(target).count() == 3
-    assert [n for n in os.listdir(root) if n != "t" and not n.startswith(".t.crc")] == []
+    assert read_published(spark, target).count() == 3
+    before = read_published(spark, target)
+    storage.publish(before.unionByName(spark.range(1)), target)
+    assert (before.count(), read_published(spark, target).count()) == (3, 4)
 
 
 def test_write_once_refuses_existing_target(spark):
@@ -114,15 +116,13 @@ def test_gold_stops_at_first_failure_and_keeps_previous(spark):
     }
     with pytest.raises(RuntimeError):
         pipeline.run_gold(spark, lake, "second", builders=mixed)
-    assert spark.read.parquet(lake.gold_daily).count() == 7
-    assert spark.read.parquet(lake.gold_weekly).count() == 5
+    assert read_published(spark, lake.gold_daily).count() == 7
+    assert read_published(spark, lake.gold_weekly).count() == 5
     second = {r["model"]: r for r in run_log(spark, lake).collect() if r["run_id"] == "second"}
     assert second["gold_daily_summary"]["status"] == "SUCCESS"
     assert second["gold_weekly_account_summary"]["status"] == "FAILED"
     assert second["gold_weekly_account_summary"]["records_written"] is None
     assert len(second["gold_weekly_account_summary"]["error_message"]) <= 500
-    leftovers = [n for n in os.listdir(os.path.dirname(lake.gold_daily)) if n.startswith(".") and not n.endswith(".crc")]
-    assert leftovers == []
 
 
 def test_silver_day_rebuild_touches_only_its_partition(spark):

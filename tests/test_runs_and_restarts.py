@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from ledgerlake.jobs import pipeline
-from ledgerlake.jobs.lake import Lake, run_log
+from ledgerlake.jobs.lake import Lake, read_published, run_log
 from ledgerlake.sinks import storage
 from ledgerlake.streaming.jobs import TransactionDedupStream
 
@@ -43,7 +43,7 @@ def new_lake(files=FILES) -> Lake:
 
 def contents(spark, lake) -> list:
     """Silver and gold without stamps."""
-    tables = [pipeline.silver_transactions(spark, lake), pipeline.silver_accounts(spark, lake), *map(spark.read.parquet, (lake.gold_daily, lake.gold_weekly))]
+    tables = [pipeline.silver_transactions(spark, lake), pipeline.silver_accounts(spark, lake), read_published(spark, lake.gold_daily), read_published(spark, lake.gold_weekly)]
     stamps = ("_ingested_at", "_pipeline_run_id", "_computed_at")
     return [sorted(map(str, t.drop(*stamps).collect())) for t in tables]
 
@@ -99,7 +99,6 @@ def test_a_record_with_too_many_fields_stops_the_load(spark):
 def test_a_swap_that_stopped_half_way_is_mended(spark, built):
     lake = new_lake()
     pipeline.full_lake_build(spark, lake, "full", AT, AT)
-    storage.set_aside(spark, lake.gold_daily)
     storage.set_aside(spark, f"{lake.silver_transactions}/date=2024-01-02")
     assert pipeline.recover_lake(spark, lake) is None
     assert contents(spark, lake) == built
