@@ -109,6 +109,10 @@ class Lake:
     def loaded_files(self) -> str:
         return self._p("control", "loaded_files")
 
+    @property
+    def file_audit(self) -> str:
+        return self._p("control", "file_audit")
+
     def landing_file(self, name: str) -> str:
         return f"{self.landing.rstrip('/')}/{name}"
 

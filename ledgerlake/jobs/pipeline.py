@@ -55,7 +55,8 @@ ENTITIES = {
 }
 
 
-def _date_of(name: str) -> dt.date | None:
+def delivery_date(name: str) -> dt.date | None:
+    """The date in a file's or partition's name; None without one."""
     m = FILE_DATE.search(name)
     if not m:
         return None
@@ -69,13 +70,13 @@ def landed_files(spark: SparkSession, lake: Lake, entity: str) -> dict[dt.date,
     """Landed CSV file names of an entity, grouped by the delivery date in their name."""
     out: dict[dt.date, list[str]] = {}
     for name in storage.list_names(spark, lake.landing, f"{entity}_*.csv"):
-        d = _date_of(name)
+        d = delivery_date(name)
         if d is not None:
             out.setdefault(d, []).append(name)
     return out
 
 
-def _logged(spark, lake, run_id, model, layer, target_date, fn: Callable[[], int]) -> int:
+def logged(spark, lake, run_id, model, layer, target_date, fn: Callable[[], int]) -> int:
     started = utc_now()
     try:
         n = fn()
@@ -133,7 +134,7 @@ def _dates_with_optional_columns(spark: SparkSession, lake: Lake, entity: str, f
     if not optional:
         return set()
     headers = headers_of(spark, [lake.landing_file(n) for names in files_by_date.values() for n in names])
-    return {_date_of(path.rpartition("/")[2]) for header, paths in headers.items() if optional & set(header.split(",")) for path in paths}
+    return {delivery_date(path.rpartition("/")[2]) for header, paths in headers.items() if optional & set(header.split(",")) for path in paths}
 
 
 def _load_date_group(
@@ -176,12 +177,73 @@ def load_bronze_day(
     if not names:
         raise FileNotFoundError(f"nothing was delivered under {lake.landing_file(f'{entity}_{target_date.isoformat()}_*.csv')}")
     model = ENTITIES[entity]["model"]
-    return _logged(
+    return logged(
         spark, lake, run_id, model, "bronze", target_date,
         lambda: load_bronze_dates(spark, lake, entity, {target_date: names}, run_id, ingested_at)[target_date],
     )
 
 
+def add_files(
+    spark: SparkSession, lake: Lake, entity: str, names: list[str], run_id: str, ingested_at: dt.datetime | None = None
+) -> dict[str, int]:
+    """Add landed files to the bronze partitions of their delivery dates; rows added per file.
+
+    Partitions can hold files of other feeds already: their rows stay as they are.
+    Missing partitions are created.  A file that bronze holds is not added again (its
+    rows carry its name), and counts 0.  All files are read in one scan.  A file's rows lie
+    in one part file, which one rename moves into its partition, so a stop leaves
+    each file there in full or not at all.  Every added file is counted again in bronze.
+    """
+    table = _bronze_table(lake, entity)
+    started, model = utc_now(), ENTITIES[entity]["model"]
+    of_date: dict[dt.date, list[str]] = {}
+    for name in names:
+        of_date.setdefault(delivery_date(name), []).append(name)
+    try:
+        filled = sorted(_bronze_dates(spark, table) & set(of_date))
+        there = set(_rows_of_files(spark, table, filled, names))
+        new = [n for n in names if n not in there]
+        if not new:
+            return dict.fromkeys(names, 0)
+        spec = ENTITIES[entity]
+        records = read_csv_records(spark, [lake.landing_file(n) for n in new], spec["fields"], spec["optional"])
+        rows = _with_delivery_date(with_lineage(records, run_id, ingested_at or utc_now()))
+        staging = f"{table.rstrip('/')}/.add-{uuid.uuid4().hex[:12]}"
+        try:
+            written = storage.write_counted(rows, staging, partition_by=[schemas.PARTITION])
+            staged = _rows_of_files(spark, staging, sorted(_bronze_dates(spark, staging)), new)
+            storage.check_count(staging, sum(staged.values()), written)
+            for d in sorted(of_date):
+                leaf, src = (storage.partition_path(t, schemas.PARTITION, d.isoformat()) for t in (table, staging))
+                storage.make_dir(spark, leaf)
+                for part in storage.list_names(spark, src, "part-*"):
+                    storage.rename(spark, f"{src}/{part}", f"{leaf}/{part}")
+        finally:
+            storage.delete(spark, staging)
+        found = _rows_of_files(spark, table, sorted(of_date), new)
+        for name in new:
+            storage.check_count(f"{table}, from {name},", found.get(name, 0), staged.get(name, 0))
+    except Exception as exc:
+        log_step(spark, lake, run_id, model, "bronze", None, started, utc_now(), "FAILED", error_message=f"{type(exc).__name__}: {exc}")
+        raise
+    done = utc_now()
+    counts = {n: staged.get(n, 0) for n in names}
+    log_steps(
+        spark,
+        lake,
+        [log_entry(run_id, model, "bronze", d, started, done, "SUCCESS", sum(counts[n] for n in group)) for d, group in sorted(of_date.items())],
+    )
+    return counts
+
+
+def _rows_of_files(spark: SparkSession, table: str, dates: list[dt.date], names: list[str]) -> dict[str, int]:
+    """Rows per source file, for those of ``names`` that the partitions of ``dates`` hold."""
+    if not dates:
+        return {}
+    stored = spark.read.schema("_source_file string, date date").parquet(table).where(F.col(schemas.PARTITION).isin(dates))
+    return {r[0]: r[1] for r in stored.where(F.col("_source_file").isin(names)).groupBy("_source_file").count().collect()}
+
+
 def load_bronze_codes(spark: SparkSession, lake: Lake, run_id: str, ingested_at: dt.datetime | None = None, name: str = "transaction_codes.csv") -> int:
     """Land the undated code list once; a second load raises and leaves the first intact."""
 
@@ -192,7 +254,7 @@ def load_bronze_codes(spark: SparkSession, lake: Lake, run_id: str, ingested_at:
             raise storage.TargetExists(f"{lake.bronze_codes} is written only once and is already there")
         return storage.publish(with_lineage(records, run_id, ingested_at or utc_now()), lake.bronze_codes)
 
-    return _logged(spark, lake, run_id, "bronze_transaction_codes", "bronze", None, run)
+    return logged(spark, lake, run_id, "bronze_transaction_codes", "bronze", None, run)
 
 
 BRONZE_TXN_SCHEMA = schemas.bronze_schema(schemas.TRANSACTION_FIELDS)
@@ -223,11 +285,11 @@ def run_silver_static(spark: SparkSession, lake: Lake, run_id: str, on_violation
     code list is still published; with ``on_violation='raise'`` the error
     follows.
     """
-    codes_rows = _logged(
+    codes_rows = logged(
         spark, lake, run_id, "silver_transaction_codes", "silver", None,
         lambda: storage.publish(silver.silver_transaction_codes(bronze_codes(spark, lake)), lake.silver_codes),
     )
-    accounts_rows = _logged(
+    accounts_rows = logged(
         spark, lake, run_id, "silver_accounts", "silver", None,
         lambda: storage.publish(
             silver.silver_accounts(bronze_accounts(spark, lake)), lake.silver_accounts, partition_by=[ACCOUNT_VERSION]
@@ -264,7 +326,7 @@ def update_silver_accounts(spark: SparkSession, lake: Lake, run_id: str, restate
     the next run completes the rest.
     """
     table = storage.current(spark, lake.silver_accounts)
-    have = {_date_of(n) for n in storage.list_names(spark, table, f"{ACCOUNT_VERSION}=*")} if table else set()
+    have = {delivery_date(n) for n in storage.list_names(spark, table, f"{ACCOUNT_VERSION}=*")} if table else set()
     landed = _bronze_dates(spark, lake.bronze_accounts)
     new_dates = sorted((landed - have) | (landed & set(restate)))
     if not new_dates:
@@ -285,7 +347,7 @@ def update_silver_accounts(spark: SparkSession, lake: Lake, run_id: str, restate
             storage.delete(spark, staging)
         return written
 
-    return _logged(spark, lake, run_id, "silver_accounts", "silver", None, build)
+    return logged(spark, lake, run_id, "silver_accounts", "silver", None, build)
 
 
 _SILVER_SCHEMA = []
@@ -430,8 +492,8 @@ def gold_state(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     partitions, in one job.  Gold then reads the state, not all of silver.
     """
     build = _state_tables(lake)[table]
-    silver_dates = sorted({d for d in (_date_of(n) for n in storage.list_names(spark, lake.silver_transactions, f"{schemas.PARTITION}=*")) if d})
-    have = {d for d in (_date_of(n) for n in storage.list_names(spark, table, f"{schemas.PARTITION}=*")) if d}
+    silver_dates = sorted({d for d in (delivery_date(n) for n in storage.list_names(spark, lake.silver_transactions, f"{schemas.PARTITION}=*")) if d})
+    have = {d for d in (delivery_date(n) for n in storage.list_names(spark, table, f"{schemas.PARTITION}=*")) if d}
     missing = [d for d in silver_dates if d not in have]
     if missing:
         staging = f"{table.rstrip('/')}/.fill-{uuid.uuid4().hex[:12]}"
@@ -546,8 +608,13 @@ def full_lake_build(
     return read_published(spark, lake.gold_daily)
 
 
+def bronze_dates(spark: SparkSession, lake: Lake, entity: str) -> set[dt.date]:
+    """Delivery dates that have a bronze partition."""
+    return _bronze_dates(spark, _bronze_table(lake, entity))
+
+
 def _bronze_dates(spark: SparkSession, table: str) -> set[dt.date]:
-    return {d for d in (_date_of(n) for n in storage.list_names(spark, table, f"{schemas.PARTITION}=*")) if d}
+    return {d for d in (delivery_date(n) for n in storage.list_names(spark, table, f"{schemas.PARTITION}=*")) if d}
 
 
 def historical_backfill(
@@ -728,20 +795,12 @@ def scheduled_run(
         load_bronze_codes(spark, lake, run_id, name=code_file)
     touched: dict[str, dict[dt.date, list[str]]] = {"transactions": {}, "accounts": {}}
     for name, entity in new:
-        d = _date_of(name)
+        d = delivery_date(name)
         if entity in touched and d is not None:
             touched[entity].setdefault(d, []).append(name)
     for entity, by_date in touched.items():
-        fresh = {d: n for d, n in by_date.items() if not storage.exists(
-            spark, storage.partition_path(_bronze_table(lake, entity), schemas.PARTITION, d.isoformat()))}
-        extra = {d: n for d, n in by_date.items() if d not in fresh}
-        if fresh:
-            load_and_log(spark, lake, entity, fresh, run_id)
-        for d, names in extra.items():
-            _logged(
-                spark, lake, run_id, ENTITIES[entity]["model"], "bronze", d,
-                lambda d=d, names=names, entity=entity: sum(add_bronze_files(spark, lake, entity, d, names, run_id).values()),
-            )
+        if by_date:
+            add_files(spark, lake, entity, [n for group in by_date.values() for n in group], run_id)
     if touched["transactions"]:
         run_silver_dates(spark, lake, touched["transactions"], run_id, on_violation="report")
     if touched["accounts"]:
@@ -749,43 +808,13 @@ def scheduled_run(
     run_gold(spark, lake, run_id, computed_at)
     rows = []
     for name, _ in new:
-        d = _date_of(name)
+        d = delivery_date(name)
         first = first_run_on_or_after(d) if (first_run_on_or_after and d) else d
         rows.append((name, run_date, d, bool(d is not None and first is not None and run_date > first)))
     storage.append(spark.createDataFrame(rows, LOADED_SCHEMA).coalesce(1), lake.loaded_files)
     return [n for n, _ in new]
 
 
-def add_bronze_files(
-    spark: SparkSession, lake: Lake, entity: str, day: dt.date, names: list[str], run_id: str
-) -> dict[str, int]:
-    """Add late files to an existing bronze partition without touching its files; rows per name.
-
-    A file that is already in the partition, from a run that stopped later on,
-    is not landed again.  Each file is written as one part, counted there, and
-    moved in with one rename, so it is in the partition in full or not at all.
-    """
-    spec = ENTITIES[entity]
-    table = _bronze_table(lake, entity)
-    leaf = storage.partition_path(table, schemas.PARTITION, day.isoformat())
-    there = spark.read.schema("_source_file string").parquet(leaf).where(F.col("_source_file").isin(names))
-    counts = {r[0]: r[1] for r in there.groupBy("_source_file").count().collect()}
-    for name in names:
-        if name in counts:
-            continue
-        records = read_csv_records(spark, [lake.landing_file(name)], fields=spec["fields"], optional_leading=spec["optional"])
-        staging = f"{table.rstrip('/')}/.add-{uuid.uuid4().hex[:12]}"
-        try:
-            written = storage.write_counted(with_lineage(records, run_id, utc_now()).coalesce(1), staging)
-            storage.check_count(staging, spark.read.parquet(staging).count(), written)
-            for part in storage.list_names(spark, staging, "part-*"):
-                storage.rename(spark, f"{staging}/{part}", f"{leaf}/{uuid.uuid4().hex[:8]}-{part}")
-        finally:
-            storage.delete(spark, staging)
-        counts[name] = written
-    return counts
-
-
 def loaded_files(spark: SparkSession, lake: Lake) -> DataFrame:
     found = read_table(spark, lake.loaded_files)
     return found if found is not None else spark.createDataFrame([], LOADED_SCHEMA)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 #: Rows and bytes of text handed to the function at once; only a single longer text exceeds the latter.
-ROWS_AT_ONCE, BYTES_AT_ONCE = 1024, 8 << 20
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1024, 2 << 20
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

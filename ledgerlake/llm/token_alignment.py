@@ -21,7 +21,7 @@ from ledgerlake.llm.batches import with_results
 from ledgerlake.llm.vocabularies import byte_bpe, lengths, piece_bpe
 
 #: Bytes of a lane.  Long texts have many lanes, so no text keeps a batch waiting.
-LANE = 1024
+LANE = 512
 
 #: A link's number is the first tokenizer's id times this, plus the second's.
 SECOND_IDS = 1 << 15

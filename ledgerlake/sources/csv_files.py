@@ -66,6 +66,8 @@ def _parsed(spark: SparkSession, columns: list[str], paths: list[str]) -> DataFr
     """
     schema = StructType([StructField(c, StringType(), True) for c in [*columns, UNEVEN]])
     separators = F.length(F.regexp_replace(F.regexp_replace(UNEVEN, _QUOTED, ""), "[^,]", ""))
+    # Spark refuses to read the mark alone, so a column that is always read stands in where it is missing.
+    even = F.length(F.col(columns[0])) < 0
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -76,7 +78,7 @@ def _parsed(spark: SparkSession, columns: list[str], paths: list[str]) -> DataFr
         .csv(paths)
         .withColumn("_source_file", F.col("_metadata.file_name"))
         .withColumn("__order", F.monotonically_increasing_id())
-        .withColumn("__long", F.coalesce(separators >= len(columns), F.lit(False)))
+        .withColumn("__long", F.coalesce(separators >= len(columns), even, F.lit(False)))
     )
 
 

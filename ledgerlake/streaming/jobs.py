@@ -47,14 +47,10 @@ class BronzeIngest:
         rows = []
         for path in paths:
             name = _name(path)
-            day = pipeline._date_of(name)
+            day = pipeline.delivery_date(name)
             if name in done or day is None:
                 continue
-            leaf = storage.partition_path(lake.bronze_transactions, schemas.PARTITION, day.isoformat())
-            if not storage.exists(spark, leaf):
-                n = pipeline.load_bronze_dates(spark, lake, "transactions", {day: [name]}, self.run_id, instant)[day]
-            else:
-                n = pipeline.add_bronze_files(spark, lake, "transactions", day, [name], self.run_id)[name]
+            n = pipeline.add_files(spark, lake, "transactions", [name], self.run_id, instant)[name]
             rows.append((name, day, n, batch_id))
         new = spark.createDataFrame(rows, self.SCHEMA)
         self.state.commit(self.state.read().unionByName(new).coalesce(1), batch_id)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["txn_records", "account_records", "code_records", "landing_files"]
+TABLES = ["txn_records", "account_records", "code_records", "landing_files", "partner_txn_records", "partner_landing_files"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
