@@ -137,10 +137,15 @@ def read_table(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(table)
 
 
-def read_published(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current version of a table that is replaced as a whole; None before it is first published."""
+def read_published(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """The current version of a table that is replaced as a whole; None before it is first published.
+
+    With a ``schema`` no job is needed to find the columns.
+    """
     folder = storage.current(spark, table)
-    return None if folder is None else spark.read.parquet(folder)
+    if folder is None:
+        return None
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(folder)
 
 
 def utc_now() -> dt.datetime:

@@ -15,6 +15,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -272,8 +273,9 @@ def bronze_accounts(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def bronze_codes(spark: SparkSession, lake: Lake) -> DataFrame:
-    found = read_published(spark, lake.bronze_codes)
-    return found if found is not None else _empty(spark, schemas.bronze_schema(schemas.CODE_FIELDS, partitioned=False))
+    schema = schemas.bronze_schema(schemas.CODE_FIELDS, partitioned=False)
+    found = read_published(spark, lake.bronze_codes, schema)
+    return found if found is not None else _empty(spark, schema)
 
 
 # --- silver ----------------------------------------------------------------
@@ -310,10 +312,9 @@ ACCOUNT_VERSION = "_record_valid_from"
 
 def silver_accounts(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver account history (stored with one folder per effective date)."""
-    found = read_published(spark, lake.silver_accounts)
-    if found is None:
-        return silver.silver_accounts(bronze_accounts(spark, lake).limit(0))
-    return found.select(*schemas.SILVER_ACCOUNT_COLUMNS)
+    schema = silver.silver_accounts(_empty(spark, BRONZE_ACCOUNT_SCHEMA)).schema
+    found = read_published(spark, lake.silver_accounts, schema)
+    return _empty(spark, schema) if found is None else found.select(*schemas.SILVER_ACCOUNT_COLUMNS)
 
 
 def update_silver_accounts(spark: SparkSession, lake: Lake, run_id: str, restate: Iterable[dt.date] = ()) -> int:
@@ -543,11 +544,14 @@ def run_gold(
     instant = computed_at or utc_now()
     plan = builders or _gold_builders(spark, lake, run_id, instant)
     entries = []
+    started = utc_now()
+    # The reports are written side by side and promoted in order.
+    with ThreadPoolExecutor(len(GOLD_MODELS)) as writers:
+        staged = {m: writers.submit(lambda build, target: storage.stage(build(), target), *plan[m]) for m in models}
     for model in models:
-        build, target = plan[model]
-        started = utc_now()
         try:
-            n = storage.publish(build(), target)
+            n, marker = staged[model].result()
+            storage.promote(spark, marker)
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}"
             log_step(spark, lake, run_id, model, "gold", None, started, utc_now(), "FAILED", error_message=message)
@@ -723,13 +727,18 @@ def run_incremental(
         "transactions": {day: txn_files[day]},
         "accounts": {d: n for d, n in account_files.items() if d <= day or len(pending) == 1},
     }
+    loaded: dict[dt.date, int] = {}
     for entity, files in due.items():
-        missing = {d: n for d, n in files.items() if d not in _bronze_dates(spark, _bronze_table(lake, entity))}
+        there = _bronze_dates(spark, _bronze_table(lake, entity))
+        missing = {d: n for d, n in files.items() if d not in there}
         if missing:
-            load_and_log(spark, lake, entity, missing, run_id, ingested_at)
+            counts = load_and_log(spark, lake, entity, missing, run_id, ingested_at)
+            loaded = counts if entity == "transactions" else loaded
     run_silver_dates(spark, lake, [day], run_id, on_violation="report")
-    bronze_leaf = storage.partition_path(lake.bronze_transactions, schemas.PARTITION, day.isoformat())
-    bronze_rows = spark.read.schema(BRONZE_TXN_SCHEMA).parquet(bronze_leaf).count()
+    if day in loaded:
+        bronze_rows = loaded[day]
+    else:
+        bronze_rows = bronze_transactions(spark, lake).where(F.col(schemas.PARTITION) == day).count()
     update_silver_accounts(spark, lake, run_id)
     run_gold(spark, lake, run_id, computed_at)
     record = f"{lake.processed_dates}/{day}.json"

@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions import file_date, parse_amount, parse_date, parse_number, parse_rounded_int, parse_strict_bool
-from ledgerlake.operators.basic import bounded_broadcast, keep_last
-
-# The code list is a small reference file; it is broadcast only up to this size.
-CODE_LIST_BROADCAST_ROWS = 100_000
+from ledgerlake.operators.basic import keep_last
 
 
 def silver_transaction_codes(bronze_codes: DataFrame) -> DataFrame:
@@ -62,13 +59,12 @@ def silver_accounts(bronze_accounts: DataFrame) -> DataFrame:
 
 
 def code_lookup(bronze_codes: DataFrame) -> DataFrame:
-    """The columns of the bronze code list that transactions look up, broadcast when small."""
-    codes = bronze_codes.select(
+    """The columns of the bronze code list that transactions look up; Spark broadcasts its file when it is small."""
+    return bronze_codes.select(
         F.col("transaction_code").alias("__code"),
         F.col("debit_credit_indicator").alias("__indicator"),
         F.col("transaction_type").alias("__type"),
     )
-    return bounded_broadcast(codes, CODE_LIST_BROADCAST_ROWS)
 
 
 def silver_transactions(

@@ -186,6 +186,23 @@ def current(spark: SparkSession, table: str) -> str | None:
     return f"{table.rstrip('/')}/{markers[-1][-1]}" if markers else None
 
 
+def stage(df: DataFrame, target: str, partition_by: list[str] | None = None) -> tuple[int, str]:
+    """Write ``df`` as the next version of the table ``target``, which readers do not see yet.
+
+    Returns the rows written and the marker that :func:`promote` needs.
+    """
+    spark, root = df.sparkSession, target.rstrip("/")
+    markers = list_names(spark, target, f"{_MARKER}*")
+    number, slot = (int(markers[-1][len(_MARKER) : -2]) + 1, "ab"[markers[-1][-1] == "a"]) if markers else (1, "a")
+    written = write_counted(df, f"{root}/{slot}", mode="overwrite", partition_by=partition_by)
+    return written, f"{root}/{_MARKER}{number:010d}-{slot}"
+
+
+def promote(spark: SparkSession, marker: str) -> None:
+    """Make a staged version current, in one step."""
+    write_text(spark, marker, "")
+
+
 def publish(
     df: DataFrame,
     target: str,
@@ -201,14 +218,10 @@ def publish(
     the publish after this.  A stop or a failed check leaves the current version alone.
     ``df`` may read the current version.
     """
-    spark = df.sparkSession
-    markers = list_names(spark, target, f"{_MARKER}*")
-    number, slot = (int(markers[-1][len(_MARKER) : -2]) + 1, "ab"[markers[-1][-1] == "a"]) if markers else (1, "a")
-    folder = f"{target.rstrip('/')}/{slot}"
-    written = write_counted(df, folder, mode="overwrite", partition_by=partition_by)
+    written, marker = stage(df, target, partition_by)
     if check is not None:
-        check(spark.read.schema(df.schema).parquet(folder))
-    write_text(spark, f"{target.rstrip('/')}/{_MARKER}{number:010d}-{slot}", "")
+        check(df.sparkSession.read.schema(df.schema).parquet(f"{target.rstrip('/')}/{marker[-1]}"))
+    promote(df.sparkSession, marker)
     return written
 
 
