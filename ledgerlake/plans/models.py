@@ -18,6 +18,7 @@ from ledgerlake.operators.fitted import without_summary
 from ledgerlake.functions import exact_money
 from ledgerlake.operators.asof import asof_attach
 from ledgerlake.plans.accounts import clean_status
+from ledgerlake.schemas import PARTITION
 
 RISKY_STATUSES = ["DELINQUENT", "SUSPENDED"]
 
@@ -47,7 +48,9 @@ def version_behaviour(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     Each resolvable transaction is attributed to the version in force on its
     date (as-of lookup on distinct account-days), then aggregated per version.
     The label is whether the account's next version is delinquent or suspended
-    (NULL for the current version).
+    (NULL for the current version).  A current version counts as in force up to
+    the last delivery, so its weekly figures compare with those of versions that
+    have ended.
     """
     typ = F.col("transaction_type")
     money = exact_money("_signed_amount").cast("double")
@@ -80,7 +83,9 @@ def version_behaviour(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     joined = versions.join(activity, ["account_id", "valid_from"], "left").fillna(
         0, subset=["purchases", "purchase_spend", "payments", "fees", "interest"]
     )
-    span_end = F.coalesce(F.col("next_valid_from"), F.date_add("valid_from", 7))
+    deliveries = silver.agg(F.max(PARTITION)).first()[0], accounts.agg(F.max("_record_valid_from")).first()[0]
+    last_delivery = F.lit(max((day for day in deliveries if day), default=None)).cast("date")
+    span_end = F.coalesce(F.col("next_valid_from"), last_delivery)
     weeks = F.greatest(F.datediff(span_end, "valid_from") / 7.0, F.lit(1.0))
     limit = F.col("credit_limit")
     return joined.select(

@@ -136,6 +136,35 @@ def test_risk_model_beats_or_ties_majority_on_held_out_accounts(spark, sf01):
     assert acc >= majority - 0.01
 
 
+def test_risk_scores_rank_accounts_by_what_drives_their_risk(spark):
+    rng = random.Random(3)
+    start = dt.date(2024, 1, 1)
+    versions, purchases, strained = [], [], {}
+    # accounts made up for this test: those that use most of their limit fall behind next
+    for a in range(300):
+        name, high = f"A{a}", a % 3 == 0
+        strained[name] = high
+        for k in range(4):
+            used = rng.uniform(0.7, 1.0) if high else rng.uniform(0.0, 0.5)
+            status = "DELINQUENT" if high and k and rng.random() < 0.8 else "ACTIVE"
+            versions.append((name, start + dt.timedelta(28 * k), status, 1000.0, 1000.0 * used))
+        days = [start + dt.timedelta(7 * week) for week in range(16)]
+        purchases += [(name, day, day, "PURCHASE", -20.0, True) for day in days]
+    accounts = spark.createDataFrame(
+        versions, "account_id string, _record_valid_from date, account_status string, credit_limit double, current_balance double"
+    )
+    silver = spark.createDataFrame(
+        purchases,
+        "account_id string, transaction_date date, date date, transaction_type string, _signed_amount double, _is_resolvable boolean",
+    )
+    scores = {r["account_id"]: r["risk_score"] for r in models.delinquency_risk_scores(silver, accounts).collect()}
+    pairs = [(scores[a], scores[b]) for a in scores if strained[a] for b in scores if not strained[b]]
+    assert sum(x > y for x, y in pairs) > 0.95 * len(pairs)
+    # a purchase a week in every version, the current one included
+    weekly = models.version_behaviour(silver, accounts).groupBy(F.col("label").isNull()).agg(F.avg("purchases_per_week"))
+    assert all(0.9 < r[1] < 1.4 for r in weekly.collect())
+
+
 def test_risk_scores_cover_every_account_once(spark, sf01):
     t = LandedTables(spark, sf01)
     scores = reports.delinquency_risk_scores(spark, sf01)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import pipeline
 from ledgerlake.jobs.lake import Lake, read_published, run_log
+from ledgerlake.session import checkpoint_root
 from ledgerlake.sinks import storage
 from ledgerlake.sources.csv_files import LineageCollision, read_csv_records
 
@@ -144,3 +146,21 @@ def test_silver_day_rebuild_touches_only_its_partition(spark):
     day = pipeline.run_silver_day(spark, lake, D(2024, 1, 5), "r3", on_violation="raise")
     assert day.count() == 0
     assert pipeline.silver_transactions(spark, lake).count() == 2
+
+
+def test_local_sessions_take_a_checkpoint_folder_of_their_own():
+    """Spark refuses to change its checkpoint setting in a running session, so the folder alone is set."""
+    folders = []
+
+    def refuse(key, value):
+        raise AssertionError(f"{key} cannot be changed")
+
+    def session(master):
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: folders[-1] if folders else None, setCheckpointDir=folders.append
+        )
+        return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: default, set=refuse))
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session("spark://host:7077"))
+    assert os.path.isdir(checkpoint_root(session("local[2]"))) and len(folders) == 1
