@@ -13,65 +13,68 @@ automaton after the other, so memory stays bounded and nothing is left out.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import repeat
 from math import ceil
 
 import ahocorasick
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import with_results
-from ledgerlake.llm.words import spaced, word_spans, words_of
+from ledgerlake.llm.words import word_spans, words_of
 from ledgerlake.session import checkpoint_root
 
-#: Places: first and last word from 0, and the same place in code points, end exclusive.
-FOUND = "n_words long, places array<struct<first:long,last:long,start:long,end:long>>, items array<string>"
+#: Places: first and last word from 0, the same place in code points, end exclusive, and the
+#: words of the longest single window in it.
+FOUND = "n_words long, places array<struct<first:long,last:long,start:long,end:long,longest:long>>, items array<string>"
 
 
 @lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[str, bytes], ...], window: int):
-    """The automaton of all windows; each leads to its length in bytes and its items."""
-    owners: dict[bytes, set[str]] = {}
+    """Numbers of the items' words, and the automaton of all windows as sequences of them.
+
+    Each window leads to its length and its items.  Words that no item has share
+    number 0, which no window holds.  Numbers instead of characters keep the
+    automaton at no more than ``window`` nodes for each word of the items.
+    """
+    number: dict[bytes, int] = {}
+    owners: dict[tuple[int, ...], set[str]] = {}
     for item, text in items:
-        words = words_of(text)
+        words = [number.setdefault(w, len(number) + 1) for w in words_of(text)]
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            owners.setdefault(spaced(words[i : i + window]), set()).add(item)
-    automaton = ahocorasick.Automaton()
+            owners.setdefault(tuple(words[i : i + window]), set()).add(item)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for key, of in owners.items():
-        automaton.add_word(key.decode("latin-1"), (len(key), of))
+        automaton.add_word(key, (len(key), of))
     automaton.make_automaton()
-    return automaton
+    return number, automaton
 
 
-def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ranges of words, joined where they overlap or touch."""
-    out: list[tuple[int, int]] = []
-    for first, last in sorted(ranges):
+def _merged(ranges: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Ranges of words, joined where they overlap or touch, with the longest window of each."""
+    out: list[tuple[int, int, int]] = []
+    for first, last, longest in sorted(ranges):
         if out and first <= out[-1][1] + 1:
-            out[-1] = (out[-1][0], max(last, out[-1][1]))
+            out[-1] = (out[-1][0], max(last, out[-1][1]), max(longest, out[-1][2]))
         else:
-            out.append((first, last))
+            out.append((first, last, longest))
     return out
 
 
-def _scan(text: bytes | None, before: dict | None, automaton) -> tuple[int, list[dict], list[str]]:
+def _scan(text: bytes | None, before: dict | None, number: dict[bytes, int], automaton) -> tuple[int, list[dict], list[str]]:
     """Number of words, places and items of one document, with those found before."""
     words = words_of(text)
     places, items = (before["places"], set(before["items"])) if before else ([], set())
-    if not words or not len(automaton):
+    if not words or not number:
         return len(words), places, sorted(items)
-    line = spaced(words)
-    ends = [(end, size, of) for end, (size, of) in automaton.iter(line.decode("latin-1"))]
+    ends = list(automaton.iter(tuple(map(number.get, words, repeat(0)))))
     if ends:
-        gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-        stop = np.array([e for e, _, _ in ends])
-        first = np.searchsorted(gaps, stop + 1 - np.array([n for _, n, _ in ends]))
-        last = np.searchsorted(gaps, stop) - 1
-        items = items.union(*{id(of): of for _, _, of in ends}.values())
-        ranges = _merged([*zip(first.tolist(), last.tolist()), *((p["first"], p["last"]) for p in places)])
+        items = items.union(*{id(of): of for _, (_, of) in ends}.values())
+        found = {(end - size + 1, end, size) for end, (size, _) in ends}
+        ranges = _merged([*found, *((p["first"], p["last"], p["longest"]) for p in places)])
         spans = word_spans(text)
         places = [
-            {"first": a, "last": b, "start": int(spans[a][0]), "end": int(spans[b][1])} for a, b in ranges
+            {"first": a, "last": b, "start": int(spans[a][0]), "end": int(spans[b][1]), "longest": n} for a, b, n in ranges
         ]
     return len(words), places, sorted(items)
 
@@ -84,13 +87,13 @@ def find_benchmark_text(
     item_text: str = "text",
     window: int = 10,
     keep: list[str] | None = None,
-    slice_chars: int = 20_000_000,
+    slice_chars: int = 2_000_000,
 ) -> DataFrame:
     """Where documents repeat ``window`` consecutive words of a benchmark item.
 
     An item with fewer words is one window.  Returns per document: ``row`` (its
     columns, or those in ``keep``), ``n_words``, ``places`` (disjoint runs of hit
-    words, with their offsets in the original text) and ``items`` (ids of the
+    words, with their offsets in the original text and their longest window) and ``items`` (ids of the
     items found).  A missing or empty text has no words; items without words
     match nothing; a missing item id is returned as an empty string.
     """
@@ -107,7 +110,7 @@ def find_benchmark_text(
 
         def scan(texts, before=None, shared=shared):
             automaton = _automaton(shared.value, window)
-            rows = [_scan(t, b, automaton) for t, b in zip(texts, before or [None] * len(texts))]
+            rows = [_scan(t, b, *automaton) for t, b in zip(texts, before or [None] * len(texts))]
             return tuple(zip(*rows)) if rows else ((), (), ())
 
         if result is None:

@@ -44,7 +44,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,3}[0-9]){6,}+")
-_SPELLED = re.compile(r"([A-Za-z0-9._%+-]++) ?[(\[]at[)\]] ?([A-Za-z0-9-]++(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]++)++)")
+_SPELLED = re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]++) ?[(\[]at[)\]] ?([A-Za-z0-9-]++(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]++)++)")
 _NAME = re.compile(r"[A-Za-z0-9._%+-]{5,}+")
 
 

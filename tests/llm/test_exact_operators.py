@@ -105,6 +105,22 @@ def test_benchmark_text(spark, documents, slice_chars):
     assert hits >= 4
 
 
+@pytest.mark.parametrize("slice_chars", [10, 10_000])
+def test_short_answers_in_a_row_are_no_passage(spark, slice_chars):
+    documents = spark.createDataFrame([("ha " * 30,), ("ha " + " ".join(map(str, range(12))),)], "text string")
+    benchmark = spark.createDataFrame([("a", "Ha!"), ("b", " ".join(map(str, range(11))))], "item_id string, text string")
+    found = decontamination.find_benchmark_text(documents, benchmark, slice_chars=slice_chars)
+    got = {r["n_words"]: [(p["first"], p["last"], p["longest"]) for p in r["places"]] for r in rows(found)}
+    assert got == {30: [(0, 29, 1)], 13: [(0, 11, 10)]}
+
+
+def test_benchmark_automaton_stays_small():
+    words = np.random.default_rng(1).integers(0, 20_000, 40_000)
+    text = " ".join(f"word{w}" for w in words).encode()
+    _, automaton = decontamination._automaton((("a", text),), 10)
+    assert automaton.get_stats()["total_size"] < 100 * len(text)
+
+
 def test_benchmark_without_rows(documents, no_documents):
     nothing = no_documents.select(F.col("doc_id").alias("item_id"), "text")
     assert not [r for r in rows(decontamination.find_benchmark_text(documents, nothing)) if r["places"]]
@@ -139,15 +155,32 @@ def test_license_scan(spark):
         expected = {}
         index = license_scan.TemplateIndex(license_scan.TEMPLATES, {}, 0.8)
         for block in index.blocks((text or "").encode()):
-            for label, template in license_scan.TEMPLATES:
+            for label, template, name in license_scan.TEMPLATES:
                 wanted = {w.encode() for w in WORD.findall(lower(template))}
                 share = len(wanted & set(block)) / len(wanted)
-                if share >= 0.8:
+                named = " ".join(WORD.findall(lower(name))).encode()
+                if share >= 0.8 and b" " + named + b" " in b" " + b" ".join(block) + b" ":
                     expected[label] = max(share, expected.get(label, 0))
         assert {t["label"]: t["containment"] for t in got[i]["templates"]} == expected
     assert got[8]["templates"] and got[0]["templates"] and got[4]["templates"] and got[3]["templates"]
 
 
+def test_each_notice_gets_its_own_label_only(spark):
+    texts = {notice: {label} for label, notice, _ in license_scan.TEMPLATES}
+    texts |= {
+        "Released under the Apache License": {"apache"},
+        "Licensed under CC BY 4.0": set(),
+        "Licensed under the Creative Commons Attribution License": {"cc-by"},
+        "All kinds of users have reserved their rights": set(),
+        "The doctor has a license to practise in all of the country": set(),
+    }
+    documents = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r["row"]["text"]: {t["label"] for t in r["templates"]} for r in rows(license_scan.scan_licenses(documents))}
+    # the words "Apache License" are a fixed phrase, so the short notice needs no template
+    texts["Released under the Apache License"] = set()
+    assert got == texts
+
+
 def test_wrapped_notices(spark):
     bsd = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:"""

@@ -101,6 +101,33 @@ def test_url_verdicts(spark):
     assert got[9]["verdict"] == "block" and got[10]["verdict"] == "allow"
 
 
+def test_url_model_on_names_it_has_not_seen(spark):
+    # names made up for this test; none stands in the table that the model learns from
+    unwanted = [
+        "casinoroyal", "mega-slots", "pokerstar", "bet-viagra", "xxxtube", "hot-porn", "payday4u", "cheap-cialis",
+        "spam-mail", "adtracker", "lottery-king", "warez-bay", "bestescorts", "roulettewin", "jackpots", "bingo-hall", "replicas24",
+        "sexcams", "keygens", "nudepics", "popunders", "gambling-den", "malwarehost",
+    ]
+    ordinary = [
+        "violin", "swimming", "newspaper", "botany", "castle", "chemistry", "pottery", "football", "airport", "village",
+        "parliament", "sailing", "bookshop", "chess", "theorem", "tailor", "rowing", "puppets", "insurance", "elections",
+        "butterflies", "vineyard", "carpenter", "stadium", "bakers-guild", "handball", "glacier", "opera", "tramway", "beekeeping",
+    ]
+    names = {r["url"].split("://")[1] for r in url_filter.labelled_urls(spark).collect()}
+    assert not [n for n in unwanted + ordinary for host in names if f"{n}." in host]
+    pages = spark.createDataFrame([(f"http://www.{n}.example.com/en/7",) for n in unwanted + ordinary], "url string")
+    judged = url_filter.judge_urls(pages, url_filter.train(url_filter.labelled_urls(spark)))
+    blocked = {r["host"].split(".")[1] for r in judged.where("verdict = 'block'").collect()}
+    assert len(blocked.intersection(unwanted)) >= 0.8 * len(unwanted)
+    assert len(blocked.intersection(ordinary)) <= 0.1 * len(ordinary)
+
+
+def test_long_text_without_spaces_is_read_once():
+    # a search that starts anew at every character would take minutes here
+    assert personal_data.exact_spans("a" * 300_000 + " at") == []
+    assert not list(personal_data._SPELLED.finditer("a" * 300_000 + " at home"))
+
+
 def test_perspectives(spark):
     # a dialogue made up for this test
     turns = [
@@ -145,7 +172,9 @@ def test_language_stage(spark, monkeypatch):
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == len(rows)
     unsure = language_id.LanguageModel(["aa", "bb"], np.zeros((language_id.BUCKETS, 2), np.float32))
     monkeypatch.setattr(language_id, "train", lambda docs: unsure)
-    assert corpus_pipeline.known_language(spark, table, "").count() == 0
+    # a model that cannot tell decides nothing about documents whose language is given
+    left = corpus_pipeline.known_language(spark, table, "").collect()
+    assert {r["doc_id"] for r in left} == {r[0] for r in rows if r[2]} and all(r["lang"] for r in left)
 
 
 def test_short_answers_do_not_drop_documents(spark, tmp_path):
