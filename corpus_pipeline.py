@@ -17,16 +17,17 @@ LEAST_CERTAINTY = 0.1
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told, and fill in where it is missing; texts without a letter go.
+    """Keep the documents whose language is given or can be told, and fill in where it is missing.
 
-    Where no document has a language to learn from, all texts with a letter stay.
+    Missing and empty texts and others without a letter go.  Where no document has a language to learn from, all texts with a letter stay.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     chance = 1 / len(model.languages)
     found = language_id.identify_language(docs, model).where(F.col("language") != language_id.UNKNOWN)
-    told = found.where(F.col("probability") >= chance + LEAST_CERTAINTY * (1 - chance))
+    certain = F.col("probability") >= chance + LEAST_CERTAINTY * (1 - chance)
+    told = found.where(F.col("row.lang").isNotNull() | certain)
     return told.select(F.col("row").withField("lang", F.coalesce("row.lang", "language")).alias("row")).select("row.*")
 
 
@@ -43,17 +44,20 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words or more of benchmark items; short answers stand in clean texts, too."""
+    """Drop documents that repeat ten consecutive words or more of a benchmark item.
+
+    Short answers stand in clean texts, too, even several in a row.  Missing and empty texts stay.
+    """
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
 
     def passage(place):
-        return place["last"] - place["first"] + 1 >= 10
+        return place["longest"] >= 10
 
     return decontamination.find_benchmark_text(docs, benchmark).where(~F.exists("places", passage)).select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
+    """Replace personal data in the texts by its kind; missing and empty texts stay as they are."""
     found = personal_data.find_personal_data(docs, personal_data.train(docs))
     text = personal_data.redact(F.col("row.text"), F.col("spans"))
     changed = found.select(F.col("row").withField("text", text).alias("row"))
@@ -61,7 +65,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's weight asks for, with its copy's number."""
+    """The training mix: each document as often as its source's weight asks for, with its copy's number.
+
+    Missing and empty texts add no words; they are taken like others of their source.
+    """
     mixed = source_mix.mix_sources(docs, weights=[3, 1, 2]).where("copies > 0")
     return mixed.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
