@@ -15,12 +15,14 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
+from ledgerlake.jobs import weeks
 from ledgerlake.jobs.lake import (
     Lake,
     append_record_file,
@@ -517,14 +519,25 @@ def daily_state(spark: SparkSession, lake: Lake) -> DataFrame:
     return gold_state(spark, lake, lake.gold_daily_state)
 
 
-def _gold_builders(spark: SparkSession, lake: Lake, run_id: str, computed_at: dt.datetime):
+def _report_stages(spark: SparkSession, lake: Lake, run_id: str, computed_at: dt.datetime, changed_only: bool, state: Future) -> dict:
+    """Per report, a function that writes its next version unseen and returns the rows written and what makes them current."""
+
     def daily():
-        return gold.daily_from_fine(gold.combine_fine(daily_state(spark, lake)), run_id, computed_at)
+        return _stage_whole(spark, lambda: gold.daily_from_fine(gold.combine_fine(state.result()), run_id, computed_at), lake.gold_daily)
 
     def weekly():
-        return gold.weekly_account_summary(silver_transactions(spark, lake), silver_accounts(spark, lake), run_id, computed_at)
+        accounts = silver_accounts(spark, lake)
+        change = weeks.find_change(weeks.current(spark, lake), state.result(), accounts, everything=not changed_only)
+        rows = change.rows_of_weeks(silver_transactions(spark, lake))
+        written = weeks.stage(lake, gold.weekly_account_summary(rows, accounts, run_id, computed_at), change)
+        return written, lambda: weeks.promote(spark, lake, change)
+
+    return {"gold_daily_summary": daily, "gold_weekly_account_summary": weekly}
+
 
-    return {"gold_daily_summary": (daily, lake.gold_daily), "gold_weekly_account_summary": (weekly, lake.gold_weekly)}
+def _stage_whole(spark: SparkSession, build: Callable[[], DataFrame], target: str) -> tuple[int, Callable[[], None]]:
+    written, marker = storage.stage(build(), target)
+    return written, lambda: storage.promote(spark, marker)
 
 
 def run_gold(
@@ -534,24 +547,29 @@ def run_gold(
     computed_at: dt.datetime | None = None,
     builders: dict | None = None,
     models: Iterable[str] = GOLD_MODELS,
+    changed_only: bool = False,
 ) -> list[dict]:
     """Publish the daily, then the weekly report; stop at the first failure.
 
     Each report is written beside the published one and promoted only when
     finished; after a failure the published version stays.  ``models`` can name
-    just one of them.  Returns this run's log entries.
+    just one of them.  With ``changed_only``, the weekly report keeps all weeks that no
+    delivery has touched since it was published.  Returns this run's log entries.
     """
     instant = computed_at or utc_now()
-    plan = builders or _gold_builders(spark, lake, run_id, instant)
     entries = []
     started = utc_now()
     # The reports are written side by side and promoted in order.
     with ThreadPoolExecutor(len(GOLD_MODELS)) as writers:
-        staged = {m: writers.submit(lambda build, target: storage.stage(build(), target), *plan[m]) for m in models}
+        if builders:
+            stages = {m: partial(_stage_whole, spark, *plan) for m, plan in builders.items()}
+        else:
+            stages = _report_stages(spark, lake, run_id, instant, changed_only, writers.submit(daily_state, spark, lake))
+        staged = {m: writers.submit(stages[m]) for m in models}
     for model in models:
         try:
-            n, marker = staged[model].result()
-            storage.promote(spark, marker)
+            n, promote = staged[model].result()
+            promote()
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}"
             log_step(spark, lake, run_id, model, "gold", None, started, utc_now(), "FAILED", error_message=message)
@@ -740,7 +758,7 @@ def run_incremental(
     else:
         bronze_rows = bronze_transactions(spark, lake).where(F.col(schemas.PARTITION) == day).count()
     update_silver_accounts(spark, lake, run_id)
-    run_gold(spark, lake, run_id, computed_at)
+    run_gold(spark, lake, run_id, computed_at, changed_only=True)
     record = f"{lake.processed_dates}/{day}.json"
     replayed = storage.exists(spark, record)
     if replayed:
@@ -814,7 +832,7 @@ def scheduled_run(
         run_silver_dates(spark, lake, touched["transactions"], run_id, on_violation="report")
     if touched["accounts"]:
         update_silver_accounts(spark, lake, run_id, restate=touched["accounts"])
-    run_gold(spark, lake, run_id, computed_at)
+    run_gold(spark, lake, run_id, computed_at, changed_only=True)
     rows = []
     for name, _ in new:
         d = delivery_date(name)
@@ -831,53 +849,44 @@ def loaded_files(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # --- incremental weekly report ----------------------------------------------------
 
-def merge_weekly_report(
-    spark: SparkSession,
-    lake: Lake,
-    new_delivery_dates: list[dt.date],
-    new_version_dates: list[dt.date],
-    run_id: str,
-    computed_at: dt.datetime | None = None,
-) -> int:
-    """Recompute and upsert only the account-weeks that new deliveries affect.
-
-    Affected: every account-week with a resolvable row delivered on one of
-    ``new_delivery_dates``, and every published week of an account whose
-    week ends on or after a version that became effective on one of
-    ``new_version_dates``.  Those rows are rebuilt from all silver data (only
-    the affected accounts are read), and replace their old rows, matched on
-    ``(account_id, week_start_date)`` with NULL matching NULL; every other row
-    keeps its values and stamps.  The result is published atomically.
+def merge_weekly_report(spark: SparkSession, lake: Lake, run_id: str, computed_at: dt.datetime | None = None) -> int:
+    """Recompute and upsert only the account-weeks that deliveries since the last publish affect.
+
+    Affected: every account-week with a resolvable row of a changed delivery date, and
+    every published week of an account that ends on or after a changed version of
+    the account.  Those rows are rebuilt from all their silver data and replace
+    their old rows; every other row keeps its values and stamps.  Only weeks with an
+    affected row are read and written.  Returns the rows written.
     """
     instant = computed_at or utc_now()
-    txns = silver_transactions(spark, lake)
-    accounts = silver_accounts(spark, lake)
-    published = read_published(spark, lake.gold_weekly)
-    key = ["account_id", "week_start_date"]
-    touched = (
-        txns.where(F.col(schemas.PARTITION).isin(new_delivery_dates) & F.col("_is_resolvable"))
-        .select("account_id", gold.week_start(F.col("transaction_date")).alias("week_start_date"))
-        .distinct()
-    )
-    if published is not None and new_version_dates:
-        changed = accounts.where(F.col(ACCOUNT_VERSION).isin(new_version_dates)).groupBy("account_id").agg(
-            F.min(ACCOUNT_VERSION).alias("__from")
-        )
-        restated = published.join(changed, "account_id").where(F.col("week_end_date") >= F.col("__from")).select(*key)
-        touched = touched.unionByName(restated).distinct()
     checkpoint_root(spark)
-    touched = touched.checkpoint(eager=True)
-    affected_accounts = touched.select("account_id").distinct()
-    scope = txns.join(affected_accounts, "account_id", "left_semi")
-    fresh = gold.weekly_account_summary(scope, accounts.join(affected_accounts, "account_id", "left_semi"), run_id, instant)
-    on = [fresh["account_id"] == touched["account_id"], fresh["week_start_date"].eqNullSafe(touched["week_start_date"])]
-    fresh = fresh.join(touched, on, "left_semi")
-    if published is None:
-        merged = fresh
-    else:
-        keep_on = [published["account_id"] == touched["account_id"], published["week_start_date"].eqNullSafe(touched["week_start_date"])]
-        merged = published.join(touched, keep_on, "left_anti").unionByName(fresh)
-    return storage.publish(merged, lake.gold_weekly)
+
+    def merge() -> int:
+        accounts = silver_accounts(spark, lake)
+        change = weeks.find_change(weeks.current(spark, lake), daily_state(spark, lake), accounts)
+        rows = change.rows_of_weeks(silver_transactions(spark, lake)).withColumn("__week", gold.week_start(F.col("transaction_date")))
+        published = weeks.weekly_report(spark, lake, change.weeks)
+        week = F.col("week_start_date").alias("__week")
+        versions = accounts.where(F.col(ACCOUNT_VERSION).isin(change.accounts)).groupBy("account_id").agg(F.min(ACCOUNT_VERSION).alias("__from"))
+        rebalanced = published.join(versions, "account_id").where(F.col("week_end_date") >= F.col("__from"))
+        # a delivery date that was rebuilt may have lost rows, so all that its weeks held is affected
+        restated = published.where(weeks.week_name(F.col("week_start_date")).isin(sorted(change.restated_weeks)))
+        delivered = rows.where(F.col(schemas.PARTITION).isin(change.deliveries) & F.col("_is_resolvable")).select("account_id", "__week")
+        affected = delivered.union(rebalanced.select("account_id", week)).union(restated.select("account_id", week)).distinct()
+        affected = affected.withColumnsRenamed({"account_id": "__account", "__week": "__affected"}).checkpoint()
+
+        def is_affected(week_column: str) -> Column:
+            return (F.col("account_id") == F.col("__account")) & F.col(week_column).eqNullSafe(F.col("__affected"))
+
+        scope = rows.join(affected, is_affected("__week"), "left_semi")
+        histories = accounts.join(affected, F.col("account_id") == F.col("__account"), "left_semi")
+        fresh = gold.weekly_account_summary(scope, histories, run_id, instant)
+        kept = published.join(affected, is_affected("week_start_date"), "left_anti")
+        written = weeks.stage(lake, kept.unionByName(fresh), change)
+        weeks.promote(spark, lake, change)
+        return written
+
+    return logged(spark, lake, run_id, "gold_weekly_account_summary", "gold", None, merge)
 
 
 # --- quarantine ---------------------------------------------------------------------

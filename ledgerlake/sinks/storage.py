@@ -96,10 +96,15 @@ def _sibling(path: str, tag: str) -> str:
     return f"{head}/.{leaf}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as Parquet and return the rows written, counted during the write."""
+def write_counted(
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None, replace: str = "static"
+) -> int:
+    """Write ``df`` as Parquet and return the rows written, counted during the write.
+
+    Overwriting replaces the whole table, or with ``replace="dynamic"`` only the partitions that ``df`` has rows for.
+    """
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("partitionOverwriteMode", replace)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

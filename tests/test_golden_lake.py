@@ -11,6 +11,7 @@ import pytest
 
 from ledgerlake.jobs import pipeline
 from ledgerlake.jobs.lake import Lake, read_published, run_log
+from ledgerlake.jobs.weeks import weekly_report
 
 D = dt.date
 RUN = "golden-run"
@@ -140,7 +141,7 @@ def test_weekly_summary(spark, lake):
             r["total_interest"],
             r["closing_balance"],
         )
-        for r in read_published(spark, lake.gold_weekly).collect()
+        for r in weekly_report(spark, lake).collect()
     }
     w1, w2 = D(2024, 1, 1), D(2024, 1, 8)
     assert rows == {
@@ -209,7 +210,7 @@ def test_gold_from_kept_state_equals_a_rebuild_from_silver(spark):
         return gold.weekly_account_summary(pipeline.silver_transactions(spark, lk), pipeline.silver_accounts(spark, lk), RUN, AT)
 
     def weekly_matches():
-        return _weekly_rows(read_published(spark, lk.gold_weekly)) == _weekly_rows(direct_weekly())
+        return _weekly_rows(weekly_report(spark, lk)) == _weekly_rows(direct_weekly())
 
     assert _daily_rows(read_published(spark, lk.gold_daily)) == _daily_rows(direct())
     assert weekly_matches()
@@ -226,7 +227,7 @@ def test_gold_from_kept_state_equals_a_rebuild_from_silver(spark):
     # A late file for an already built date: its silver and state are rebuilt together.
     with open(os.path.join(landing, "transactions_2024-01-07_late.csv"), "w", encoding="utf-8") as fh:
         fh.write(FILES["transactions_2024-01-07.csv"].splitlines()[0] + "\nT13,A1,2024-01-01,1.00,PUR,Cafe,ONLINE\n")
-    pipeline.add_bronze_files(spark, lk, "transactions", D(2024, 1, 7), ["transactions_2024-01-07_late.csv"], RUN)
+    pipeline.add_files(spark, lk, "transactions", ["transactions_2024-01-07_late.csv"], RUN)
     pipeline.run_silver_dates(spark, lk, [D(2024, 1, 7)], RUN, on_violation="report")
     pipeline.run_gold(spark, lk, RUN, AT)
     after = _daily_rows(read_published(spark, lk.gold_daily))

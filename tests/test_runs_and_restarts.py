@@ -8,8 +8,9 @@ import tempfile
 
 import pytest
 
-from ledgerlake.jobs import pipeline
+from ledgerlake.jobs import pipeline, weeks
 from ledgerlake.jobs.lake import Lake, read_published, run_log
+from ledgerlake.jobs.weeks import weekly_report
 from ledgerlake.sinks import storage
 from ledgerlake.streaming.jobs import TransactionDedupStream
 
@@ -43,7 +44,7 @@ def new_lake(files=FILES) -> Lake:
 
 def contents(spark, lake) -> list:
     """Silver and gold without stamps."""
-    tables = [pipeline.silver_transactions(spark, lake), pipeline.silver_accounts(spark, lake), read_published(spark, lake.gold_daily), read_published(spark, lake.gold_weekly)]
+    tables = [pipeline.silver_transactions(spark, lake), pipeline.silver_accounts(spark, lake), read_published(spark, lake.gold_daily), weekly_report(spark, lake)]
     stamps = ("_ingested_at", "_pipeline_run_id", "_computed_at")
     return [sorted(map(str, t.drop(*stamps).collect())) for t in tables]
 
@@ -81,6 +82,54 @@ def test_scheduled_runs_restate_late_files_and_continue_after_a_stop(spark, buil
     assert contents(spark, lake) == built
 
 
+def stamps(spark, lake) -> dict:
+    """Which run wrote each row of the weekly report."""
+    return {(r["account_id"], r["week_start_date"]): r["_pipeline_run_id"] for r in weekly_report(spark, lake).collect()}
+
+
+# Made-up deliveries of later weeks: new weeks, and a late purchase of B1 in the first week.
+WEEKS = {
+    "transactions_2024-01-10_000.csv": TXN + "T4,A1,2024-01-10,4.00,PUR,Cafe,ONLINE\nT5,A1,,4.00,PUR,Cafe,ONLINE\n",
+    "transactions_2024-01-17_000.csv": TXN + "T6,A1,2024-01-17,6.00,PUR,Cafe,ONLINE\nT7,B1,2024-01-03,6.00,PUR,Cafe,ONLINE\n",
+}
+
+
+def test_runs_rewrite_only_weeks_that_a_delivery_touches(spark):
+    first, second, third, undated = D(2024, 1, 1), D(2024, 1, 8), D(2024, 1, 15), None
+    lake, whole = new_lake(FILES | WEEKS), new_lake(FILES | WEEKS)
+    for run in ("r1", "r2", "r3", "r4"):
+        pipeline.run_incremental(spark, lake, run)
+    # the third run is due for the account file of the 9th, which changes no week that ended before
+    assert stamps(spark, lake) == {("A1", first): "r4", ("B1", first): "r4", ("A1", second): "r3", ("A1", third): "r4", ("A1", undated): "r3"}
+    pipeline.full_lake_build(spark, whole, "full", AT, AT)
+    assert contents(spark, lake) == contents(spark, whole)
+
+
+def test_merges_rewrite_only_affected_rows_and_can_be_repeated(spark, monkeypatch):
+    first, second, third, undated = D(2024, 1, 1), D(2024, 1, 8), D(2024, 1, 15), None
+    lake, whole = new_lake(FILES | WEEKS), new_lake(FILES | WEEKS)
+    pipeline.load_bronze_codes(spark, lake, "r")
+    for entity in ("transactions", "accounts"):
+        pipeline.load_and_log(spark, lake, entity, pipeline.landed_files(spark, lake, entity), "r")
+    pipeline.update_silver_accounts(spark, lake, "r")
+    pipeline.run_silver_dates(spark, lake, [D(2024, 1, 2), D(2024, 1, 4), D(2024, 1, 10)], "r")
+    pipeline.merge_weekly_report(spark, lake, "one")
+    before = stamps(spark, lake)
+    assert set(before.values()) == {"one"}
+    pipeline.run_silver_dates(spark, lake, [D(2024, 1, 17)], "r")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(weeks, "promote", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.merge_weekly_report(spark, lake, "stopped")
+    assert stamps(spark, lake) == before
+    pipeline.merge_weekly_report(spark, lake, "two")
+    assert stamps(spark, lake) == {("A1", first): "one", ("B1", first): "two", ("A1", second): "one", ("A1", third): "two", ("A1", undated): "one"}
+    assert pipeline.merge_weekly_report(spark, lake, "three") == 0
+    pipeline.full_lake_build(spark, whole, "full", AT, AT)
+    pipeline.run_gold(spark, lake, "daily", models=["gold_daily_summary"])
+    assert contents(spark, lake) == contents(spark, whole)
+
+
 def test_segment_is_null_for_files_without_it(spark):
     lake = new_lake()
     pipeline.load_and_log(spark, lake, "accounts", pipeline.landed_files(spark, lake, "accounts"), "r")
