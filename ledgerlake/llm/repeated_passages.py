@@ -268,11 +268,16 @@ def repeated_passages(
     classes = spark.read.parquet(stored)
     keys = classes.select("print", "first_id", "last_id", F.explode(F.array(*_VALUES)).alias("value"))
     # paragraphs of a single document overlap and often share a value, but those are compared where it is read;
-    # most values end here, so their rows carry no more than this takes
-    shared = keys.groupBy("value").agg(F.min("first_id").alias("from"), F.max("last_id").alias("to")).where("from < to")
-    held = keys.select("value", "print", "first_id").join(shared.select("value"), "value").checkpoint()
-    hubs = held.groupBy("value").agg(F.min("print").alias("hub"), F.max("print").alias("last")).where("hub < last")
-    members = held.join(hubs, "value").select("hub", "print", "first_id").distinct().checkpoint()
+    # most values end here, after the only shuffle of all keys
+    holders = Window.partitionBy("value")
+    held = keys.select(
+        F.min("print").over(holders).alias("hub"),
+        (F.min("print").over(holders) < F.max("print").over(holders)).alias("differ"),
+        (F.min("first_id").over(holders) < F.max("last_id").over(holders)).alias("shared"),
+        "print",
+        "first_id",
+    )
+    members = held.where("differ and shared").select("hub", "print", "first_id").distinct().checkpoint()
 
     tiles = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE_PARAGRAPHS).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int")
