@@ -67,6 +67,27 @@ def test_incremental_runs_load_every_file(spark, built):
     assert contents(spark, lake) == built
 
 
+def test_catching_up_reads_waiting_dates_at_once_and_stops_between_dates(spark, built, monkeypatch):
+    lake, publish, load, loads = new_lake(), pipeline.run_gold, pipeline.load_and_log, []
+    published = []
+
+    def stops_at_second(*args, **kwargs):
+        published.append(1)
+        return publish(*args, **kwargs) if len(published) == 1 else 1 / 0
+
+    monkeypatch.setattr(pipeline, "load_and_log", lambda *a: loads.append((a[2], sorted(a[3]))) or load(*a))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pipeline, "run_gold", stops_at_second)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.catch_up(spark, lake, "r")
+    assert pipeline.read_watermark(spark, lake) == D(2024, 1, 2)
+    assert pipeline.catch_up(spark, lake, "r") == [D(2024, 1, 4)]
+    assert [dates for entity, dates in loads if entity == "transactions"] == [[D(2024, 1, 2), D(2024, 1, 4)]]
+    control = {r["delivery_date"]: (r["transaction_rows"], r["run_order"]) for r in pipeline.processed_dates(spark, lake).collect()}
+    assert control == {D(2024, 1, 2): (2, 1), D(2024, 1, 4): (3, 2)}
+    assert contents(spark, lake) == built
+
+
 def test_scheduled_runs_restate_late_files_and_continue_after_a_stop(spark, built, monkeypatch):
     lake = new_lake()
     rows = [(n, n.split("_2")[0].removesuffix(".csv"), AT + dt.timedelta(days=n in LATE)) for n in FILES]
