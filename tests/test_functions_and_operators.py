@@ -21,6 +21,7 @@ from ledgerlake.functions import (
     parse_strict_bool,
 )
 from ledgerlake.operators.asof import asof_attach, asof_lookup
+from ledgerlake.plans import quality
 
 AMOUNTS = [
     ("123.45", 123.45), ("12", 12.0), (" 7.50 ", 7.5), ("-3", -3.0), ("+4.5", 4.5), ("1e2", 100.0),
@@ -107,3 +108,14 @@ def test_asof_attach_keeps_every_fact_row(spark):
             if vk == k and d is not None and vd <= d and (exp is None or vd > exp[0]):
                 exp = (vd, val)
         assert rows[i] == (None if exp is None else exp[1]), (i, k, d)
+
+
+def test_orphans_are_totals_before_they_are_joined(spark):
+    """Joining the records themselves would gather a busy account's in one task."""
+    rows = [("A", "t1", "1.50"), ("A", "t1", "1.50"), ("A", None, "n/a"), ("B", "t2", "4"), (None, "t3", "5")]
+    records = spark.createDataFrame([("transactions_2024-01-02_000.csv", *r) for r in rows], "delivery_file string, account_id string, transaction_id string, amount string")
+    orphans = quality.orphan_account_transactions(records, spark.createDataFrame([("B",), (None,)], "account_id string"))
+    day = dt.date(2024, 1, 2)
+    assert [tuple(r) for r in orphans.collect()] == [("A", 3, 1, day, day, 3.0)]
+    joined = orphans._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in joined and "LeftSemi" not in joined
