@@ -193,8 +193,8 @@ class AccountUpsertStream:
 class LateDropCounter:
     """Per event date: records accepted and records dropped as later than the watermark.
 
-    Files are taken one at a time in arrival order.  Before each file the
-    watermark is the latest event date of all earlier files minus the allowed
+    Files count one after the other in arrival order, however many a batch has.  Before each
+    file the watermark is the latest event date of all earlier files minus the allowed
     lateness; records with no parsable event date are dropped uncounted.
     """
 
@@ -207,24 +207,26 @@ class LateDropCounter:
     def __call__(self, paths: list[str], batch_id: int) -> None:
         if self.state.done(batch_id):
             return
-        meta = self.state.meta()
-        latest = dt.date.fromisoformat(meta["latest"]) if meta.get("latest") else None
-        counts = self.state.read()
-        for path in paths:
-            events = read_csv_records(self.spark, [path], fields=schemas.TRANSACTION_FIELDS).select(
-                parse_date("transaction_date").alias("transaction_date")
-            ).where(F.col("transaction_date").isNotNull())
-            mark = latest - dt.timedelta(days=self.lateness) if latest else None
-            late = (F.col("transaction_date") < F.lit(mark)) if mark else F.lit(False)
-            per_date = events.groupBy("transaction_date").agg(
-                F.count_if(~late).alias("accepted"), F.count_if(late).alias("dropped_late"), F.max("transaction_date").alias("__m")
-            ).checkpoint(eager=True)
-            file_latest = per_date.agg(F.max("__m")).first()[0]
-            if file_latest is not None and (latest is None or file_latest > latest):
-                latest = file_latest
-            counts = counts.unionByName(per_date.drop("__m")).groupBy("transaction_date").agg(
-                F.sum("accepted").cast("bigint").alias("accepted"), F.sum("dropped_late").cast("bigint").alias("dropped_late")
-            )
+        stored = self.state.meta().get("latest")
+        latest = dt.date.fromisoformat(stored) if stored else None
+        day = F.col("transaction_date")
+        events = read_csv_records(self.spark, paths, fields=schemas.TRANSACTION_FIELDS).select(
+            "_source_file", parse_date("transaction_date").alias("transaction_date")
+        )
+        per_file = events.where(day.isNotNull()).groupBy("_source_file", "transaction_date").count().checkpoint(eager=True)
+        latest_of = dict(map(tuple, per_file.groupBy("_source_file").agg(F.max(day)).collect()))
+        marks = {}
+        for name in map(_name, paths):
+            marks[name] = latest - dt.timedelta(days=self.lateness) if latest else None
+            latest = max(filter(None, (latest, latest_of.get(name))), default=None)
+        mark = F.create_map(*[x for name, m in marks.items() for x in (F.lit(name), F.lit(m).cast("date"))])[F.col("_source_file")]
+        late = F.coalesce(day < mark, F.lit(False))
+        new = per_file.select(
+            "transaction_date", F.when(late, 0).otherwise(F.col("count")).alias("accepted"), F.when(late, F.col("count")).otherwise(0).alias("dropped_late")
+        )
+        counts = self.state.read().unionByName(new).groupBy("transaction_date").agg(
+            F.sum("accepted").cast("bigint").alias("accepted"), F.sum("dropped_late").cast("bigint").alias("dropped_late")
+        )
         self.state.commit(counts.coalesce(1), batch_id, {"latest": latest.isoformat() if latest else None})
 
     def counts(self) -> DataFrame:
