@@ -44,14 +44,10 @@ class BronzeIngest:
         spark, lake = self.spark, self.lake
         instant = utc_now()
         done = {r["file_name"] for r in self.state.read().select("file_name").collect()}
-        rows = []
-        for path in paths:
-            name = _name(path)
-            day = pipeline.delivery_date(name)
-            if name in done or day is None:
-                continue
-            n = pipeline.add_files(spark, lake, "transactions", [name], self.run_id, instant)[name]
-            rows.append((name, day, n, batch_id))
+        days = {name: pipeline.delivery_date(name) for name in map(_name, paths)}
+        names = [name for name, day in days.items() if day is not None and name not in done]
+        added = pipeline.add_files(spark, lake, "transactions", names, self.run_id, instant) if names else {}
+        rows = [(name, days[name], n, batch_id) for name, n in added.items()]
         new = spark.createDataFrame(rows, self.SCHEMA)
         self.state.commit(self.state.read().unionByName(new).coalesce(1), batch_id)
 

@@ -27,3 +27,15 @@ def test_late_records_are_counted_alike_in_one_batch_and_in_many(spark, monkeypa
     counts = sorted(map(tuple, together.counts().collect()))
     assert counts == sorted(map(tuple, single.counts().collect()))
     assert (D(2024, 1, 3), 0, 1) in counts
+
+
+def test_ingest_adds_the_files_of_a_batch_together_and_once(spark):
+    lake = new_lake(FILES | WEEKS)
+    paths = waiting_files(lake)
+    ingest = BronzeIngest(spark, lake, "r", f"{lake.root}/ingest")
+    ingest(paths[:3], 0)
+    assert len(storage.list_names(spark, lake.run_log, "*.json")) == 1
+    ingest(paths, 1)
+    rows = {r["file_name"]: r["records"] for r in ingest.files().collect()}
+    assert rows == {p.rpartition("/")[2]: n for p, n in zip(paths, (2, 2, 1, 2, 2))}
+    assert pipeline.bronze_transactions(spark, lake).count() == 9
