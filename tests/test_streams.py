@@ -39,3 +39,12 @@ def test_ingest_adds_the_files_of_a_batch_together_and_once(spark):
     rows = {r["file_name"]: r["records"] for r in ingest.files().collect()}
     assert rows == {p.rpartition("/")[2]: n for p, n in zip(paths, (2, 2, 1, 2, 2))}
     assert pipeline.bronze_transactions(spark, lake).count() == 9
+
+
+def test_dedup_passes_the_first_copy_of_a_batch_with_many_files(spark):
+    lake = new_lake(FILES | WEEKS)
+    stream = TransactionDedupStream(spark, f"{lake.root}/dedup")
+    stream(waiting_files(lake), 0)
+    passed = {r["transaction_id"]: (r["_source_file"], r["_source_row_number"]) for r in stream.output().collect()}
+    assert sorted(passed) == ["T1", "T2", "T3", "T4", "T5", "T6", "T7"]
+    assert passed["T1"] == ("transactions_2024-01-02_000.csv", 1)
