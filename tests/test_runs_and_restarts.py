@@ -103,6 +103,22 @@ def test_scheduled_runs_restate_late_files_and_continue_after_a_stop(spark, buil
     assert contents(spark, lake) == built
 
 
+def test_scheduled_runs_made_up_together_publish_after_each(spark, built, monkeypatch):
+    """Runs on four days: one without files, and a last one with late files for a date that an earlier run loaded."""
+    lake, scans, read = new_lake(), [], pipeline.read_csv_records
+    day_of = {n: 3 if n in LATE else int(n == "transactions_2024-01-04_000.csv") for n in FILES}
+    rows = [(n, n.split("_2")[0].removesuffix(".csv"), AT + dt.timedelta(days=day)) for n, day in day_of.items()]
+    arrivals = spark.createDataFrame(rows, "file_name string, entity string, arrived_at timestamp")
+    monkeypatch.setattr(pipeline, "read_csv_records", lambda s, paths, *a, **k: scans.append(len(paths)) or read(s, paths, *a, **k))
+    loaded = pipeline.scheduled_runs(spark, lake, [AT + dt.timedelta(days=i) for i in range(4)], arrivals, "r")
+    assert loaded == [sorted(n for n in FILES if day_of[n] == day) for day in range(4)]
+    assert scans == [1, 2, 3, 1, 1]  # codes, both first runs' transactions, accounts; then the late files
+    assert run_log(spark, lake).where("model = 'gold_daily_summary' AND status = 'SUCCESS'").count() == 3
+    noted = {r["file_name"]: (r["run_date"] - AT.date()).days for r in pipeline.loaded_files(spark, lake).collect()}
+    assert noted == day_of
+    assert contents(spark, lake) == built
+
+
 def stamps(spark, lake) -> dict:
     """Which run wrote each row of the weekly report."""
     return {(r["account_id"], r["week_start_date"]): r["_pipeline_run_id"] for r in weekly_report(spark, lake).collect()}
