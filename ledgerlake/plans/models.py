@@ -19,6 +19,7 @@ from ledgerlake.functions import exact_money
 from ledgerlake.operators.asof import asof_attach
 from ledgerlake.plans.accounts import clean_status
 from ledgerlake.schemas import PARTITION
+from ledgerlake.session import scratch_dir
 
 RISKY_STATUSES = ["DELINQUENT", "SUSPENDED"]
 
@@ -107,6 +108,13 @@ def version_behaviour(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def _stored(behaviour: DataFrame) -> DataFrame:
+    """The behaviour written and read again: training passes over it several times, and scoring once more."""
+    folder = scratch_dir(behaviour.sparkSession, "behaviour")
+    behaviour.write.parquet(folder)
+    return behaviour.sparkSession.read.schema(behaviour.schema).parquet(folder)
+
+
 def _holdout(df: DataFrame, share: float = 0.2) -> "F.Column":
     """A stable split by account: the same account always falls on the same side."""
     return (F.pmod(F.xxhash64("account_id"), F.lit(1000)) < int(share * 1000))
@@ -127,7 +135,7 @@ def train_risk_model(behaviour: DataFrame, max_iter: int = 50):
 
 def delinquency_risk_scores(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account: the current version and the modelled chance its next version is delinquent or suspended."""
-    behaviour = version_behaviour(silver, accounts)
+    behaviour = _stored(version_behaviour(silver, accounts))
     model = train_risk_model(behaviour)
     w = Window.partitionBy("account_id").orderBy(F.col("valid_from").desc())
     current = behaviour.withColumn("__k", F.row_number().over(w)).where(F.col("__k") == 1).drop("__k")
@@ -144,7 +152,7 @@ def delinquency_risk_scores(silver: DataFrame, accounts: DataFrame) -> DataFrame
 
 def holdout_accuracy(silver: DataFrame, accounts: DataFrame) -> tuple[float, float, int]:
     """(model accuracy, majority-class accuracy, rows) on the held-out accounts."""
-    behaviour = version_behaviour(silver, accounts)
+    behaviour = _stored(version_behaviour(silver, accounts))
     model = train_risk_model(behaviour)
     test = behaviour.where(F.col("label").isNotNull() & _holdout(behaviour))
     scored = model.transform(test)

@@ -197,3 +197,13 @@ def test_unusual_spending_is_flagged_and_usual_days_are_not(spark, sf01):
     assert known[~planted]["is_anomaly"].mean() < 0.01
     share = reports.spending_anomaly_flags(spark, sf01).agg(F.avg(F.col("is_anomaly").cast("double"))).first()[0]
     assert share < 0.03
+
+
+def test_behaviour_is_worked_out_once_for_training_and_scoring(spark, sf01, monkeypatch):
+    plans = []
+    train = models.train_risk_model
+    monkeypatch.setattr(models, "train_risk_model", lambda b: plans.append(b._jdf.queryExecution().optimizedPlan().toString()) or train(b))
+    scores = reports.delinquency_risk_scores(spark, sf01)
+    plans.append(scores._jdf.queryExecution().optimizedPlan().toString())
+    assert len(plans) == 2
+    assert not any("Join" in p for p in plans)
