@@ -119,3 +119,17 @@ def test_orphans_are_totals_before_they_are_joined(spark):
     assert [tuple(r) for r in orphans.collect()] == [("A", 3, 1, day, day, 3.0)]
     joined = orphans._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in joined and "LeftSemi" not in joined
+
+
+def test_exact_copies_are_grouped_after_the_shuffle_only(spark):
+    # Made-up records for the test; 0.0 and -0.0 are the same amount.
+    rows = [("T1", 0.0, "b.csv", 1), ("T1", -0.0, "a.csv", 2), ("T2", 1.0, "a.csv", 3), (None, None, "a.csv", 4), (None, None, "a.csv", 5)]
+    silver = spark.createDataFrame(rows, "transaction_id string, amount double, _source_file string, _source_row_number bigint").selectExpr(
+        "*", "'A1' account_id", "date'2024-01-01' transaction_date", "'PUR' transaction_code", "'M' merchant_name", "'ATM' channel",
+        "'PURCHASE' transaction_type", "amount _signed_amount", "true _is_resolvable", "date'2024-01-02' date",
+    )
+    found = quality.deduplicated_transactions(silver)
+    got = {(r["transaction_id"], r["first_source_file"], r["first_source_row_number"], r["copies"]) for r in found.collect()}
+    assert got == {("T1", "a.csv", 2, 2), ("T2", "a.csv", 3, 1), (None, "a.csv", 4, 2)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
