@@ -118,9 +118,11 @@ class TransactionDedupStream:
             # a batch that stopped before its commit may have left keys; they are not yet seen
             seen = spark.read.parquet(keys_dir).where(F.col("batch") <= self.state.last_batch())
             first = first.join(seen, ["__h1", "__h2"], "left_anti")
-        passed = first.select(*self.OUT, "__h1", "__h2").checkpoint(eager=True)
-        passed.select(*self.OUT).write.mode("overwrite").parquet(f"{self.root}/output/batch={batch_id}")
-        passed.select("__h1", "__h2").write.mode("overwrite").parquet(f"{keys_dir}/batch={batch_id}")
+        passed, folder = first.select(*self.OUT), f"{self.root}/output/batch={batch_id}"
+        passed.write.mode("overwrite").parquet(folder)
+        # the keys of what was written, so the files are parsed and compared only once
+        written = self._fingerprint(spark.read.schema(passed.schema).parquet(folder))
+        written.select("__h1", "__h2").write.mode("overwrite").parquet(f"{keys_dir}/batch={batch_id}")
         self.state.commit(spark.createDataFrame([(batch_id,)], "batch bigint"), batch_id)
 
     def output(self) -> DataFrame:

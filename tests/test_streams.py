@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerlake.jobs import pipeline
 from ledgerlake.sinks import storage
 from ledgerlake.sources.csv_files import read_csv_records
@@ -48,3 +50,12 @@ def test_dedup_passes_the_first_copy_of_a_batch_with_many_files(spark):
     passed = {r["transaction_id"]: (r["_source_file"], r["_source_row_number"]) for r in stream.output().collect()}
     assert sorted(passed) == ["T1", "T2", "T3", "T4", "T5", "T6", "T7"]
     assert passed["T1"] == ("transactions_2024-01-02_000.csv", 1)
+
+
+def test_dedup_keeps_the_keys_of_what_it_wrote_without_a_copy_of_the_records(spark, monkeypatch):
+    lake = new_lake(FILES | WEEKS)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda *a, **k: pytest.fail("the records were stored once more"))
+    stream = TransactionDedupStream(spark, f"{lake.root}/dedup")
+    for i, path in enumerate(waiting_files(lake) * 2):
+        stream([path], i)
+    assert sorted(r["transaction_id"] for r in stream.output().collect()) == ["T1", "T2", "T3", "T4", "T5", "T6", "T7"]
