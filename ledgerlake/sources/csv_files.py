@@ -15,10 +15,14 @@ would shift its values into the wrong columns, so it stops the load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -82,10 +86,28 @@ def _parsed(spark: SparkSession, columns: list[str], paths: list[str]) -> DataFr
     )
 
 
+def _places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The 1-based place of each record in its file, from the file names and running numbers of one task's records."""
+    file, start = None, 0
+    for files, order in batches:
+        order = order.to_numpy()
+        if len(order):
+            begins = np.append(0, np.flatnonzero(pc.not_equal(files[1:], files[:-1])) + 1)
+            starts = order[begins]
+            if files[0].as_py() == file:
+                starts[0] = start
+            file, start = files[-1].as_py(), starts[-1]
+            order = order - np.repeat(starts, np.diff(np.append(begins, len(order)))) + 1
+        yield pa.array(order, pa.int64())
+
+
 def _numbered(records: DataFrame) -> DataFrame:
-    """Records with their 1-based place in their file."""
-    in_file = Window.partitionBy("_source_file").orderBy("__order")
-    return records.withColumn(schemas.ROW_NUMBER, F.row_number().over(in_file).cast("bigint"))
+    """Records with their 1-based place in their file.
+
+    One task reads all of a file in order, so places are counted there and no record moves.
+    """
+    place = F.arrow_udf(_places, "bigint").asNondeterministic()
+    return records.withColumn(schemas.ROW_NUMBER, place("_source_file", "__order"))
 
 
 def audit_records(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -164,3 +164,21 @@ def test_local_sessions_take_a_checkpoint_folder_of_their_own():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(session("spark://host:7077"))
     assert os.path.isdir(checkpoint_root(session("local[2]"))) and len(folders) == 1
+
+
+def test_records_are_numbered_where_their_file_is_read(spark):
+    # Made-up records for the test; the third file has a header of its own.
+    sizes = {"transactions_2024-01-01_000.csv": 7, "transactions_2024-01-01_001.csv": 1, "transactions_2024-01-02_000.csv": 5}
+    files = {name: HEADER + "".join(f"T{i},A1,2024-01-01,1.00,PUR,M,ONLINE\n" for i in range(1, n + 1)) for name, n in sizes.items()}
+    lake = _landing({**files, "transactions_2024-01-03_000.csv": REORDERED})
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch)
+    spark.conf.set(batch, "3")
+    try:
+        records = read_csv_records(spark, [lake.landing_file(n) for n in [*sizes, "transactions_2024-01-03_000.csv"]])
+        rows = [(r["_source_file"], r["_source_row_number"], r["transaction_id"]) for r in records.collect()]
+    finally:
+        spark.conf.set(batch, usual)
+    expected = [(name, i, f"T{i}") for name, n in sizes.items() for i in range(1, n + 1)]
+    assert sorted(rows) == sorted([*expected, ("transactions_2024-01-03_000.csv", 1, "T5")])
+    assert "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
