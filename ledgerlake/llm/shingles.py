@@ -24,19 +24,32 @@ def _powers(factor: np.uint64, bits: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def hashed_words(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and last byte of every word between spaces, tabs and line breaks, A-Z in lower case."""
-    letters = np.frombuffer(text or b"", np.uint8)
+def _hashed(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word."""
     space = np.ones(len(letters) + 2, bool)
     space[1:-1] = _SPACE[letters]
     changes = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = changes[::2], changes[1::2]
     if not len(starts):
-        return np.zeros(0, np.uint64), letters[:0]
+        return np.zeros(0, np.uint64), starts, ends
     # a word is a polynomial of its bytes; dividing by the power at its start makes it the same at every place
     bits = max(16, len(letters).bit_length())
     values = _BYTES[letters] * _powers(_FACTOR, bits)[: len(letters)]
-    return mixed(np.add.reduceat(values, starts) * _powers(_INVERSE, bits)[starts]), letters[ends - 1]
+    return mixed(np.add.reduceat(values, starts) * _powers(_INVERSE, bits)[starts]), starts, ends
+
+
+def hashed_words(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and last byte of every word between spaces, tabs and line breaks, A-Z in lower case."""
+    letters = np.frombuffer(text or b"", np.uint8)
+    words, _, ends = _hashed(letters)
+    return words, letters[ends - 1]
+
+
+def words_in_a_row(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of several texts one after the other, and where each text's begin, the end included."""
+    joined = b" ".join([t or b"" for t in texts])
+    words, starts, _ = _hashed(np.frombuffer(joined, np.uint8))
+    return words, np.searchsorted(starts, np.cumsum([0, *(len(t or b"") + 1 for t in texts)]))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

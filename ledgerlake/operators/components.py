@@ -1,40 +1,51 @@
 """Connected components of a bipartite node-hub graph.
 
 Nodes (accounts) link through hubs (a shared name, a shared transaction id).
-Labels start as the node itself and repeatedly take the minimum over the
-hubs a node touches; pointer jumping (label of the label) then shortcuts long
-chains, so a component of diameter d settles in about log d rounds.  Every
-round is a pair of joins and min-aggregates (partially aggregated, so a hub
-with very many nodes is combined on the map side), and its result is
+In every round each node is merged into the first node that it shares a hub with,
+in an order that is as good as random, so about half of the linked nodes or more are
+gone, even from long chains.  Only hubs that still link different nodes go on to the next
+round, so all rounds together take little more than the first.  At the end each node
+follows its merges from the last round back to the first.  Aggregates are partial, so
+a hub with very many nodes is combined on the map side.  Each round's results are
 checkpointed to the shared checkpoint folder so lineage stays short and a
 lost executor only repeats the current round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ledgerlake.session import checkpoint_root
 
 
+def _in_mixed_order(edges: DataFrame, node: str) -> Column:
+    """A value per node, different for different nodes, whose order has nothing to do with the nodes' own."""
+    mixed = F.xxhash64(node)  # one to one for a single long
+    return mixed if edges.schema[node].dataType == LongType() else F.concat(F.hex(mixed), F.lit(":"), F.col(node).cast("string"))
+
+
 def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub") -> DataFrame:
     """``(node, component)`` for every node of ``edges``; the component is its smallest node."""
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).where(
-        F.col("n").isNotNull() & F.col("h").isNotNull()
-    ).distinct().checkpoint(eager=True)
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    linked = edges.select(F.col(node).alias("node"), F.col(hub).alias("h")).where("node is not null and h is not null")
+    linked = linked.withColumn("n", _in_mixed_order(linked, "node")).distinct().checkpoint()
+    nodes, merges = linked.select("node", "n").distinct(), []
     while True:
-        hub_min = e.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
-        via_hub = e.join(hub_min, "h").groupBy("n").agg(F.min("hl").alias("nl"))
-        step = labels.join(via_hub, "n", "left").select("n", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        parent = step.select(F.col("n").alias("p"), F.col("label").alias("pl"))
-        jumped = step.join(parent, step["label"] == parent["p"], "left").select(
-            "n", F.least("label", F.coalesce("pl", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        hubs = linked.groupBy("h").agg(F.min("n").alias("to"), F.max("n").alias("other")).where("to < other")
+        linked = linked.join(hubs, "h").select("n", "h", "to").checkpoint()
+        if linked.isEmpty():
+            break
+        merges.append(linked.groupBy("n").agg(F.min("to").alias("to")).checkpoint())
+        linked = linked.select("n", "h").join(merges[-1], "n").select(F.col("to").alias("n"), "h").distinct()
+    merged = nodes.withColumn("to", F.col("n"))
+    if merges:
+        last = merges.pop()
+        while merges:
+            then = last.select(F.col("n").alias("to"), F.col("to").alias("then"))
+            last = merges.pop().join(then, "to", "left").select("n", F.coalesce("then", "to").alias("to"))
+        merged = nodes.join(last, "n", "left").withColumn("to", F.coalesce("to", "n"))
+    merged = merged.select("node", "to").checkpoint()
+    smallest = merged.groupBy("to").agg(F.min("node").alias("component"))
+    return merged.join(smallest, "to").select(F.col("node").alias(node), "component").checkpoint()

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
-from ledgerlake.llm.repeated_passages import _chained, _link_within, _prints, paragraphs, repeated_passages
+from ledgerlake.llm.repeated_passages import _chained, _describe, _link_within, _prints, paragraphs, repeated_passages
 from ledgerlake.llm.shingles import similar_groups
 from tests.llm.conftest import edited, made_up_words
 
@@ -109,3 +110,11 @@ def test_links_within_a_text_are_complete():
         assert len({p for p, _ in alike} - {p for p, _ in linked}) <= 0.02 * len(prints)
     everything = {p for t in texts for p in _prints(*paragraphs(t)).tolist()}
     assert linked and {p for link in linked for p in link} <= everything
+
+
+def test_texts_read_together_have_their_own_paragraphs():
+    rng = random.Random(15)
+    texts = [None, b"", *(" ".join(made_up_words(rng, n)).encode() for n in (24, 25, 26, 48, 49, 50, 300, 3, 80)), b" \n", None]
+    together = _describe(texts)[0].to_pylist()
+    assert together == [_describe([t])[0].to_pylist()[0] for t in texts]
+    assert [bool(p) for p in together] == [len((t or b"").split()) >= 25 for t in texts]
