@@ -118,3 +118,21 @@ def test_texts_read_together_have_their_own_paragraphs():
     together = _describe(texts)[0].to_pylist()
     assert together == [_describe([t])[0].to_pylist()[0] for t in texts]
     assert [bool(p) for p in together] == [len((t or b"").split()) >= 25 for t in texts]
+
+
+def test_shuffles_of_ended_jobs_are_removed(spark, documents):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().endswith(".data")}
+
+    documents.count()  # the table's own shuffle stays
+    before = shuffled()
+    found = repeated_passages(documents)
+    for _ in range(50):  # they are removed in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert found.count() > 0
